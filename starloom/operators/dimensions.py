@@ -6,6 +6,8 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from starloom.functions.dates import calendar_labels, calendar_parts, date_spine, date_spine_between
 from starloom.functions.keys import date_key, surrogate_key
@@ -24,6 +26,14 @@ DIM_DATE_COLUMNS = ["date_sk", "date_day", "year", "quarter", "month", "month_na
 FACT_COLUMNS = ["trade_bk", "account_sk", "security_sk", "date_sk", "trade_type", "quantity",
                 "price", "gross_amount", "trade_timestamp"]
 
+FACT_SCHEMA = StructType([
+    StructField("trade_bk", LongType()), StructField("account_sk", StringType()),
+    StructField("security_sk", StringType()), StructField("date_sk", IntegerType()),
+    StructField("trade_type", StringType()), StructField("quantity", IntegerType()),
+    StructField("price", DoubleType()), StructField("gross_amount", DoubleType()),
+    StructField("trade_timestamp", TimestampNTZType()),
+])
+
 CALENDAR_START = _dt.date(2020, 1, 1)
 CALENDAR_END = _dt.date(2028, 1, 1)  # exclusive
 

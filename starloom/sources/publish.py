@@ -19,6 +19,7 @@ before the commit is still reading.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,13 +108,15 @@ class PublishedTable:
             raise
 
     def publish(self, df: DataFrame, partition_by: str | None = None,
-                meta: dict | None = None) -> Version:
+                meta: dict | None = None, finalize: Callable[[], dict] | None = None) -> Version:
         """Write ``df`` as the whole new version.
 
         With ``partition_by`` the data is written one folder per value and the
         manifest lists those folders, so later merges can replace single
         partitions.  The partition column is dropped from the files, so it
-        must be derivable from the other columns.
+        must be derivable from the other columns.  ``finalize`` is called
+        after the data is written and before the commit; what it returns is
+        merged into the manifest (for figures observed during the write).
         """
         storage.mkdirs(self.spark, self.root)
         n = self._next_number()
@@ -124,10 +127,11 @@ class PublishedTable:
                            if p.startswith(partition_by + "="))
         else:
             parts = [folder]
-        return self._commit(n, parts, meta or {})
+        return self._commit(n, parts, {**(meta or {}), **(finalize() if finalize else {})})
 
     def publish_partitions(self, df: DataFrame, partition_by: str, replaced: set[str],
-                           base: Version, meta: dict | None = None) -> Version:
+                           base: Version, meta: dict | None = None,
+                           finalize: Callable[[], dict] | None = None) -> Version:
         """Replace some partitions of ``base`` and keep the others.
 
         ``df`` holds the complete new content of every partition named in
@@ -141,7 +145,12 @@ class PublishedTable:
         new_parts = [f"{folder}/{p}" for p in storage.list_names(self.spark, folder)
                      if p.startswith(partition_by + "=")]
         kept = [p for p in base.parts if p.rstrip("/").rsplit("/", 1)[-1] not in replaced]
-        return self._commit(n, sorted(kept + new_parts), meta or {})
+        return self._commit(n, sorted(kept + new_parts), {**(meta or {}), **(finalize() if finalize else {})})
+
+    def recommit(self, base: Version, meta: dict) -> Version:
+        """Commit a new version with the same data and new manifest figures."""
+        storage.mkdirs(self.spark, self.root)
+        return self._commit(self._next_number(), list(base.parts), meta)
 
 
 def materialize_table(df: DataFrame, root: str, partition_by: str | None = None,
