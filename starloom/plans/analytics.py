@@ -583,3 +583,13 @@ select t.trade_id, t.trade_type, s.ticker, t.quantity, t.price, make_timestamp(t
 from trades t join securities s on s.security_id = t.security_id
 order by t.trade_timestamp desc nulls last, t.trade_id asc limit 5
 """
+
+
+def sample_accounts_by_age(spark: SparkSession, source_dir: str, k: int = 50_000, seed: int = 42,
+                           as_of: str = "2026-06-30") -> DataFrame:
+    """Exactly ``k`` accounts drawn with replacement, weighted by age in days plus one."""
+    from starloom.operators.sampling import weighted_sample
+
+    acc = table(spark, source_dir, "accounts")
+    age = F.datediff(F.lit(_dt.date.fromisoformat(as_of)), F.col("opened_date")) + 1
+    return weighted_sample(spark, acc, "account_id", age, k, seed)

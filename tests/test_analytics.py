@@ -32,3 +32,43 @@ CASES = [
 def test_report_matches_sql(spark, data_dir, job, sql, which):
     d = f"{data_dir}/{which}"
     assert_matches(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_monthly_active_customers_within_5_percent(spark, data_dir, which):
+    from tests.compare import duck
+
+    d = f"{data_dir}/{which}"
+    got = {r.month: (r.customers, r.trades) for r in A.approx_monthly_active_customers(spark, d).collect()}
+    exact = {m: (c, t) for m, c, t in duck(d).execute(A.MONTHLY_ACTIVE_CUSTOMERS_SQL).fetchall()}
+    assert set(got) == set(exact)
+    for m, (c, t) in exact.items():
+        assert got[m][1] == t
+        assert abs(got[m][0] - c) <= 0.05 * c, (m, got[m][0], c)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_approx_price_quantiles_rank_error(spark, data_dir, which):
+    import math
+
+    from tests.compare import duck
+
+    d = f"{data_dir}/{which}"
+    got = {r.security_id: r for r in A.approx_price_quantiles(spark, d).collect()}
+    con = duck(d)
+    prices = {}
+    for sid, p in con.execute("select security_id, price from trades "
+                              "where security_id is not null and price is not null").fetchall():
+        prices.setdefault(sid, []).append(p)
+    assert set(got) == set(prices)
+    for sid, ps in prices.items():
+        ps.sort()
+        n = len(ps)
+        row = got[sid]
+        assert row.trades == n
+        for q, v in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+            target = math.ceil(q * n)
+            assert v in ps
+            lo = ps.index(v) + 1
+            hi = n - ps[::-1].index(v)
+            assert lo - 0.01 * n - 1e-9 <= target <= hi + 0.01 * n + 1e-9, (sid, q, v)
