@@ -22,17 +22,17 @@ class KeyLookup:
 def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFrame:
     """One left equi-join per dimension; orphans stay with a NULL key.
 
-    Each dimension is reduced to one row per business key first, so a fact row
-    never multiplies.  The reduction is clustered on the join key, so the join
-    reuses its partitioning.  Spark chooses broadcast or sort-merge from the
-    dimension's measured size, and adaptive execution splits a business key
-    that carries a large share of the fact.
+    Each dimension is reduced to its distinct (business key, surrogate key)
+    pairs first (a hash aggregate), so a repeated dimension row never
+    multiplies a fact row; the surrogate keys here are functions of the
+    business key, so there is one pair per key.  Spark chooses broadcast or
+    sort-merge from the dimension's measured size, and adaptive execution
+    splits a business key that carries a large share of the fact.
     """
     out = fact
     for lk in lookups:
         keys = (lk.dim.where(F.col(lk.dim_bk).isNotNull())
-                .groupBy(lk.dim_bk).agg(F.min(lk.dim_sk).alias("__sk"))
-                .withColumnRenamed(lk.dim_bk, "__bk"))
+                .select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")).distinct())
         out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
                .drop("__bk").withColumnRenamed("__sk", lk.out_col))
     return out

@@ -86,14 +86,16 @@ def version_in_force(events: DataFrame, versions: DataFrame, key: str, event_dat
     version_cols = version_cols or [c for c in versions.columns if c != key]
     last_event = events.select(F.max(F.col(event_date)).alias("m")).scalar()
     v = versions.select(key, *set(version_cols) | {valid_from, valid_to})
-    vt = F.col(valid_to)
-    last_day = F.least(F.date_sub(vt, 1), last_event)
+    # Last day a version must be listed for: the day before it ends, but no
+    # later than the last event (open versions would otherwise run to 9999).
+    v = v.withColumn("__last_day", F.least(F.date_sub(F.col(valid_to), 1), last_event))
     first_m = month_chunk(valid_from)
-    last_m = (F.year(last_day) * 12 + F.month(last_day)).cast("long")
+    last_m = month_chunk("__last_day")
     v = v.withColumn(
         "__bucket",
         F.explode(F.when(last_m >= first_m, F.sequence(first_m, last_m)).otherwise(F.array()))
     )
+    v = v.drop("__last_day")
     ev = events.withColumn("__bucket", month_chunk(event_date))
     vv = v.select(*[F.col(c).alias(f"__v_{c}") for c in v.columns])
     cond = ((ev[key] == vv[f"__v_{key}"]) & (ev["__bucket"] == vv["__v___bucket"])

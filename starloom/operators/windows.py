@@ -13,25 +13,31 @@ chunk sit between those of the previous and the next chunk.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds)
+# Chunk number given to rows whose leading order value is NULL: such rows
+# sort first in ascending order, so their chunk must come first as well.
+_NULL_CHUNK = -(1 << 62)
+
+
+def _split_null_keys(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows whose keys are all non-NULL, and the rest (which take the plain path)."""
+    cond = None
+    for k in keys:
+        c = F.col(k).isNotNull()
+        cond = c if cond is None else (cond & c)
+    return df.where(cond), df.where(~cond)
 
 
 def _attach_summary(df: DataFrame, summary: DataFrame, cols: list[str]) -> DataFrame:
-    """Left-join a per-(key, chunk) summary back onto the rows, nulls matching nulls."""
-    renamed = summary.select(*[F.col(c).alias(f"__s_{c}") for c in cols],
-                             *[c for c in summary.columns if c not in cols])
-    cond = reduce(lambda a, b: a & b,
-                  [df[c].eqNullSafe(renamed[f"__s_{c}"]) for c in cols])
-    out = df.join(renamed, cond, "left")
-    return out.drop(*[f"__s_{c}" for c in cols])
+    """Left-join a per-(key, chunk) summary back onto the rows.
+
+    A plain equi-join on the window's own partition columns, so the rows are
+    not shuffled a second time.
+    """
+    return df.join(summary, on=cols, how="left")
 
 
 def neighbour_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
@@ -39,34 +45,47 @@ def neighbour_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
                        direction: str = "next") -> DataFrame:
     """Add struct column ``out`` holding ``carry`` columns of the next (or previous) row.
 
-    Rows are ordered by ``order_cols`` within ``keys``; the first (last) row
-    gets NULL.  Equivalent to ``lead``/``lag`` of a struct over
-    ``Window.partitionBy(keys).orderBy(order_cols)``, without putting a hot
-    key in one task.
+    Rows are ordered by ``order_cols`` (ascending, NULLs first) within
+    ``keys``; the last (first) row gets NULL.  Equivalent to ``lead``/``lag``
+    of a struct over ``Window.partitionBy(keys).orderBy(order_cols)``, without
+    putting a hot key in one task.  Rows with a NULL key are few by nature and
+    take a plain window.
     """
     if direction not in ("next", "previous"):
         raise ValueError("direction is 'next' or 'previous'")
-    part = keys + ["__chunk"]
-    rows = df.withColumn("__chunk", chunk)
-    w = Window.partitionBy(*part).orderBy(*order_cols)
     payload = F.struct(*[F.col(c) for c in carry])
-    step = F.lead(payload).over(w) if direction == "next" else F.lag(payload).over(w)
-    rows = rows.withColumn("__within", step)
+    main, rest = _split_null_keys(df, keys)
+
+    plain_w = Window.partitionBy(*keys).orderBy(*order_cols)
+    plain = rest.withColumn(out, F.lead(payload).over(plain_w) if direction == "next"
+                            else F.lag(payload).over(plain_w))
 
-    # First (or last) row of every chunk, ordered on the order columns.
-    edge_struct = F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"__c_{c}") for c in carry])
-    edge = F.min(edge_struct) if direction == "next" else F.max(edge_struct)
-    summary = rows.groupBy(*part).agg(edge.alias("__edge"))
+    part = keys + ["__chunk"]
+    rows = main.withColumn("__chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK)))
+    w = Window.partitionBy(*part).orderBy(*order_cols)
+    rows = rows.withColumn("__within", F.lead(payload).over(w) if direction == "next"
+                           else F.lag(payload).over(w))
+
+    # First (or last) row of every chunk in the order, carrying its values.
+    if carry == order_cols[:1]:
+        # The carried value is the leading order column: a plain min or max.
+        c0 = order_cols[0]
+        edge = (F.min(c0) if direction == "next" else F.max(c0))
+        summary = rows.groupBy(*part).agg(F.struct(edge.alias(c0)).alias("__edge"))
+    else:
+        edge_struct = F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_cols)],
+                               *[F.col(c) for c in carry])
+        edge = F.min(edge_struct) if direction == "next" else F.max(edge_struct)
+        summary = rows.groupBy(*part).agg(edge.alias("__edge"))
+        summary = summary.select(*part, F.struct(*[F.col(f"__edge.{c}").alias(c) for c in carry])
+                                 .alias("__edge"))
     cw = Window.partitionBy(*keys).orderBy("__chunk")
-    neighbour = (F.lead("__edge").over(cw) if direction == "next"
-                 else F.lag("__edge").over(cw))
-    summary = summary.select(*part, neighbour.alias("__n")).select(
-        *part,
-        F.when(F.col("__n").isNotNull(),
-               F.struct(*[F.col(f"__n.__c_{c}").alias(c) for c in carry])).alias("__adj"))
+    neighbour = F.lead("__edge").over(cw) if direction == "next" else F.lag("__edge").over(cw)
+    summary = summary.select(*part, neighbour.alias("__adj"))
     joined = _attach_summary(rows, summary, part)
-    return joined.withColumn(out, F.coalesce(F.col("__within"), F.col("__adj"))).drop(
+    chunked = joined.withColumn(out, F.coalesce(F.col("__within"), F.col("__adj"))).drop(
         "__within", "__adj", "__chunk")
+    return chunked.unionByName(plain)
 
 
 def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value: str,
@@ -77,8 +96,11 @@ def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value:
     sum is computed inside each ``(key, chunk)`` and offset by the totals of
     the earlier chunks of the key, which come from a per-chunk summary.
     """
+    main, rest = _split_null_keys(df, keys)
+    plain = rest.withColumn(out, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order_cols)))
+
     part = keys + ["__chunk"]
-    rows = df.withColumn("__chunk", chunk)
+    rows = main.withColumn("__chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK)))
     w = Window.partitionBy(*part).orderBy(*order_cols)  # default frame: RANGE up to peers
     rows = rows.withColumn("__within", F.sum(value).over(w))
     totals = rows.groupBy(*part).agg(F.sum(value).alias("__chunk_total"))
@@ -87,8 +109,9 @@ def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value:
     offsets = totals.select(*part, F.coalesce(F.sum("__chunk_total").over(cw), F.lit(0))
                             .alias("__offset"))
     joined = _attach_summary(rows, offsets, part)
-    return joined.withColumn(out, F.col("__within") + F.coalesce(F.col("__offset"), F.lit(0))).drop(
+    chunked = joined.withColumn(out, F.col("__within") + F.coalesce(F.col("__offset"), F.lit(0))).drop(
         "__within", "__offset", "__chunk")
+    return chunked.unionByName(plain)
 
 
 def hour_chunk(ts: str) -> Column:

@@ -98,6 +98,11 @@ class PublishedTable:
         return Version(n, parts, meta)
 
     def _write(self, df: DataFrame, folder: str, partition_by: str | None) -> None:
+        if partition_by:
+            # Group rows of a partition into few tasks; adaptive execution
+            # splits a large partition and merges small ones, so each folder
+            # gets files of a sensible size instead of one per task.
+            df = df.hint("rebalance", partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
