@@ -593,3 +593,31 @@ def sample_accounts_by_age(spark: SparkSession, source_dir: str, k: int = 50_000
     acc = table(spark, source_dir, "accounts")
     age = F.datediff(F.lit(_dt.date.fromisoformat(as_of)), F.col("opened_date")) + 1
     return weighted_sample(spark, acc, "account_id", age, k, seed)
+
+
+def positions_as_of(spark: SparkSession, source_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Net units per account and security from trades up to the end of ``as_of``.
+
+    Same rules as net positions (exact BUY and SELL, non-null keys and
+    quantity), restricted to trades with a time on or before the day; zero
+    positions are kept so a reader can tell flat from never traded.
+    """
+    day = _dt.date.fromisoformat(as_of)
+    t = _buy_sell(trades_timed(spark, source_dir)).where(
+        F.col("account_id").isNotNull() & F.col("security_id").isNotNull()
+        & F.col("quantity").isNotNull() & (F.col("trade_date") <= F.lit(day)))
+    return t.groupBy("account_id", "security_id").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum(signed_quantity().cast("long")).alias("net_quantity"),
+        F.max("ts").alias("last_trade"))
+
+
+POSITIONS_AS_OF_SQL = """
+select account_id, security_id, count(*) as trades,
+       sum(case trade_type when 'BUY' then quantity else -quantity end)::bigint as net_quantity,
+       max(make_timestamp(trade_timestamp)) as last_trade
+from trades
+where account_id is not null and security_id is not null and quantity is not null
+  and trade_type in ('BUY', 'SELL') and cast(make_timestamp(trade_timestamp) as date) <= date '2025-12-31'
+group by 1, 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StructField, StructType,
                                TimestampNTZType)
@@ -227,3 +227,49 @@ g as (select trade_bk, sum(i) as i, sum(f) as f from a
 select trade_bk, sum(i)::bigint as incremental_rows, sum(f)::bigint as full_rows from g
 group by trade_bk having max(case when i <> f then 1 else 0 end) = 1
 """)
+
+
+def trade_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every feed row that changes a trade already known, against its previous image.
+
+    The raw trades row is image 0 of a trade (when a trade ID repeats in the
+    raw table, its greatest row stands in); each feed batch adds an image.
+    One row per feed row with a previous image: the price and time before and
+    after, and whether each changed.  This is what the high-water mark may
+    have skipped and a full refresh would apply.
+    """
+    t = table(spark, source_dir, "trades")
+    base = (t.select("trade_id", "price",
+                     trade_time("trade_timestamp", t.schema["trade_timestamp"].dataType).alias("ts"))
+            .groupBy("trade_id").agg(F.max(F.struct("ts", "price")).alias("v"))
+            .select("trade_id", F.lit(0).alias("batch_id"), F.col("v.price").alias("price"),
+                    F.col("v.ts").alias("ts")))
+    f = table(spark, source_dir, "trade_increments").select(
+        "trade_id", "batch_id", "price", F.col("trade_timestamp").alias("ts"))
+    images = base.unionByName(f).where(F.col("trade_id").isNotNull())
+    # A trade has one raw image and at most one per batch, so its window is small.
+    w = Window.partitionBy("trade_id").orderBy("batch_id")
+    prev = images.select("*", F.lag(F.struct("price", "ts")).over(w).alias("p"))
+    out = prev.where((F.col("batch_id") > 0) & F.col("p").isNotNull())
+    return out.select(
+        "trade_id", F.col("batch_id").cast("int"),
+        F.col("p.price").alias("price_before"), F.col("price").alias("price_after"),
+        F.col("p.ts").alias("time_before"), F.col("ts").alias("time_after"),
+        (~F.col("price").eqNullSafe(F.col("p.price"))).alias("price_changed"),
+        (~F.col("ts").eqNullSafe(F.col("p.ts"))).alias("time_changed"))
+
+
+TRADE_CORRECTIONS_SQL = """
+with base as (
+  select trade_id, 0 as batch_id, arg_max(price, (make_timestamp(trade_timestamp), price)) as price,
+         max(make_timestamp(trade_timestamp)) as ts
+  from trades group by trade_id),
+images as (select * from base union all
+           select trade_id, batch_id, price, trade_timestamp from trade_increments),
+p as (select *, lag(price) over w as pp, lag(ts) over w as pt, row_number() over w as rn
+      from images where trade_id is not null window w as (partition by trade_id order by batch_id))
+select trade_id, cast(batch_id as integer) as batch_id, pp as price_before, price as price_after,
+       pt as time_before, ts as time_after,
+       price is distinct from pp as price_changed, ts is distinct from pt as time_changed
+from p where batch_id > 0 and rn > 1
+"""

@@ -24,6 +24,7 @@ CASES = [
     (A.price_outliers, A.PRICE_OUTLIERS_SQL),
     (A.account_running_position, A.ACCOUNT_RUNNING_POSITION_SQL),
     (A.recent_trades, A.RECENT_TRADES_SQL),
+    (A.positions_as_of, A.POSITIONS_AS_OF_SQL),
 ]
 
 

@@ -11,6 +11,7 @@ CASES = [
     (I.current_trades, I.CURRENT_TRADES_SQL),
     (I.fact_trades_full_refresh, I.FACT_TRADES_FULL_REFRESH_SQL),
     (I.reconcile_incremental_with_full, I.RECONCILE_INCREMENTAL_WITH_FULL_SQL),
+    (I.trade_corrections, I.TRADE_CORRECTIONS_SQL),
 ]
 
 
