@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import dimensions as dims
 from starloom.operators import quality as Q
+from starloom.operators.scd import OPEN_END
 from starloom.operators.windows import month_chunk, neighbour_in_order
 from starloom.plans import marts
 from starloom.plans.common import table, trades_timed
@@ -99,7 +100,7 @@ def check_scd2_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_bk", "valid_from", "valid_to", "is_current")
     nxt = neighbour_in_order(dc, ["customer_bk"], ["valid_from", "valid_to"], ["valid_from"],
                              month_chunk("valid_from"), "__next")
-    open_end = F.lit(dims.CALENDAR_END.replace(year=9999, month=12, day=31))
+    open_end = F.lit(OPEN_END).cast("date")
     broken = F.when(F.col("__next").isNull(), F.col("valid_to") != open_end).otherwise(
         F.col("valid_to") != F.col("__next").getField("valid_from"))
     out = nxt.groupBy("customer_bk").agg(

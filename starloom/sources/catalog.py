@@ -6,7 +6,6 @@ files, a landing zone, a catalog table) without touching the models.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,12 +63,3 @@ def read_tables(spark: SparkSession, sources: Sources | Mapping[str, str] | str,
                 names=OPERATIONAL_TABLES) -> dict[str, DataFrame]:
     """Scan several sources at once."""
     return {n: source_scan(spark, sources, n) for n in names}
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for checks done from Python."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
