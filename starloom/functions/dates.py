@@ -20,14 +20,37 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def ntz_literal(value: _dt.datetime | str | None) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal of a wall-clock time.
+
+    ``F.lit`` of a Python datetime gives a zoned timestamp, which compares
+    with ``TIMESTAMP_NTZ`` columns through the session zone; a cast from text
+    does not.
+    """
+    if value is None:
+        return F.lit(None).cast(TimestampNTZType())
+    text = value if isinstance(value, str) else value.isoformat(sep=" ", timespec="microseconds")
+    return F.lit(text).cast(TimestampNTZType())
+
+
 def epoch_micros_to_timestamp(col: Column | str) -> Column:
     """Epoch microseconds (no zone) to ``TIMESTAMP_NTZ``; NULL stays NULL."""
     return F.timestamp_add("MICROSECOND", _c(col).cast("long"), F.expr(_EPOCH))
 
 
 def timestamp_to_epoch_micros(col: Column | str) -> Column:
-    """``TIMESTAMP_NTZ`` to epoch microseconds, the raw layer's form."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _c(col).cast(TimestampNTZType()))
+    """``TIMESTAMP_NTZ`` to epoch microseconds, the raw layer's form.
+
+    Built from the wall-clock fields (days since 1970-01-01, hour, minute and
+    fractional second).  ``timestamp_diff`` would pass through the session
+    zone and shift times that fall in a daylight-saving gap.
+    """
+    ts = _c(col).cast(TimestampNTZType())
+    days = F.datediff(ts.cast("date"), F.lit(_dt.date(1970, 1, 1))).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)  # decimal seconds with microseconds
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
 
 
 def trade_time(col: Column | str, dtype: DataType | None = None) -> Column:

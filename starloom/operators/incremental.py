@@ -23,6 +23,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import ntz_literal
 from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades
 from starloom.operators.merge import DuplicateKeyError
 from starloom.sources.publish import PublishedTable, Version
@@ -115,7 +116,7 @@ class IncrementalFactLoad:
             raise RuntimeError("the target has no committed version; build it first")
         mark = _ts_parse(base.meta.get("mark"))
         ts = F.col("trade_timestamp")
-        keep = F.coalesce(ts > F.lit(mark), F.lit(False)) if mark is not None else F.lit(False)
+        keep = F.coalesce(ts > ntz_literal(mark), F.lit(False)) if mark is not None else F.lit(False)
         month = (F.year("trade_date") * 100 + F.month("trade_date")).cast("int")
 
         # One pass over the batch: sizes, duplicate test, new mark, months touched.
@@ -173,7 +174,7 @@ class IncrementalFactLoad:
         known = target.select(F.col("trade_bk").alias("__k")).where(F.col("__k").isNotNull()).distinct()
         out = (skipped.join(known, F.col("trade_id") == F.col("__k"), "left")
                .select("trade_id", F.lit(batch_id).cast("int").alias("batch_id"), "trade_timestamp",
-                       F.lit(mark).cast("timestamp_ntz").alias("mark"),
+                       ntz_literal(mark).alias("mark"),
                        F.col("__k").isNotNull().alias("known")))
         # The folder belongs to this batch of this load; a retry after a stop
         # rewrites it before the batch commits.

@@ -6,10 +6,12 @@ case, spaces and dirt so that the checks downstream can see it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import trade_time
+from starloom.functions.dates import ntz_literal, trade_time
 from starloom.functions.measures import gross_amount
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "date_of_birth", "email",
@@ -74,4 +76,5 @@ def newer_than_mark(df: DataFrame, ts: str, mark) -> DataFrame:
     """
     if mark is None:
         return df.where(F.lit(False))
-    return df.where(F.col(ts) > F.lit(mark))
+    bound = ntz_literal(mark) if isinstance(mark, _dt.datetime) else F.lit(mark)
+    return df.where(F.col(ts) > bound)

@@ -115,9 +115,13 @@ def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value:
 
 
 def hour_chunk(ts: str) -> Column:
-    """Hours since the epoch of a ``TIMESTAMP_NTZ`` column: a chunk for trade times."""
-    return F.floor(F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
-                                   F.col(ts))).cast("long")
+    """Hours since the epoch of a ``TIMESTAMP_NTZ`` column: a chunk for trade times.
+
+    Computed from the wall-clock fields, so it never depends on the session zone.
+    """
+    from starloom.functions.dates import timestamp_to_epoch_micros
+
+    return F.floor(timestamp_to_epoch_micros(ts) / F.lit(3_600_000_000)).cast("long")
 
 
 def month_chunk(date: str) -> Column:

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_label
+from starloom.functions.dates import month_label, ntz_literal
 from starloom.functions.keys import date_key
 from starloom.functions.measures import gross_amount, signed_quantity
 from starloom.operators.windows import hour_chunk, lower_median, running_total
@@ -79,12 +79,12 @@ group by a.account_id, a.opened_date
 def dormant_accounts(spark: SparkSession, source_dir: str,
                      cutoff: str = "2026-01-01 00:00:00") -> DataFrame:
     """Active accounts with no trade at or after ``cutoff``; last trade time, if any."""
-    cut = _dt.datetime.fromisoformat(cutoff)
+    cut = ntz_literal(_dt.datetime.fromisoformat(cutoff))
     t = trades_timed(spark, source_dir).where(F.col("ts").isNotNull())
     per_acc = t.groupBy("account_id").agg(F.max("ts").alias("last_trade"))
     acc = table(spark, source_dir, "accounts").where(F.col("account_status") == "Active")
     out = acc.join(per_acc, "account_id", "left")
-    return out.where(F.col("last_trade").isNull() | (F.col("last_trade") < F.lit(cut))).select(
+    return out.where(F.col("last_trade").isNull() | (F.col("last_trade") < cut)).select(
         "account_id", "customer_id", "last_trade")
 
 

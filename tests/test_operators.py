@@ -45,6 +45,24 @@ def test_epoch_micros_keep_microseconds_and_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
 
 
+def test_timestamp_to_micros_ignores_session_zone_in_dst_gap(spark):
+    from starloom.functions.dates import timestamp_to_epoch_micros
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        wall = [dt.datetime(2024, 3, 10, 2, 30, 0, 123456), dt.datetime(2024, 11, 3, 1, 30),
+                dt.datetime(1969, 12, 31, 23, 59, 59, 500000)]
+        df = spark.createDataFrame([(w,) for w in wall], "ts timestamp_ntz")
+        got = [r.m for r in df.select(timestamp_to_epoch_micros("ts").alias("m")).collect()]
+        want = [(w - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1) for w in wall]
+        assert got == want
+        back = [r.t for r in df.select(epoch_micros_to_timestamp(timestamp_to_epoch_micros("ts")).alias("t")).collect()]
+        assert back == wall
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+
+
 def test_calendar_parts_and_labels(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 15),), (dt.date(2024, 3, 17),)], "date_day date")
     rows = calendar_labels(calendar_parts(df)).withColumn("k", date_key("date_day")).collect()
