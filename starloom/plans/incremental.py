@@ -135,12 +135,14 @@ def fact_trades_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_incremental_with_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trades whose fact rows differ between the incremental load and a full refresh.
 
-    Both sides are grouped per trade and full row, so each trade's multiset
-    of rows is compared without bringing any trade's rows together in Python.
+    Both sides are first counted per full row: partial aggregation collapses
+    repeated copies on every task before the shuffle, so even a trade with
+    very many identical rows costs one row per distinct image.  The second
+    aggregation compares the two counts per trade.
     """
     inc = fact_trades_incremental(spark, source_dir).withColumn("__inc", F.lit(1)).withColumn("__full", F.lit(0))
     full = fact_trades_full_refresh(spark, source_dir).withColumn("__inc", F.lit(0)).withColumn("__full", F.lit(1))
-    both = inc.unionByName(full).repartition("trade_bk")
+    both = inc.unionByName(full)
     cols = [c for c in inc.columns if not c.startswith("__")]
     per_row = both.groupBy(*cols).agg(F.sum("__inc").alias("i"), F.sum("__full").alias("f"))
     per_trade = per_row.groupBy("trade_bk").agg(
