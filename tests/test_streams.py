@@ -52,3 +52,32 @@ def test_upsert_restart_neither_loses_nor_repeats(spark, small_dir):
         spark.read.parquet(f"{small_dir}/trade_increments.parquet").select(*feeds.FEED_COLUMNS))
     assert out.count() == expected.count()
     assert out.select(*feeds.FEED_COLUMNS).exceptAll(expected.select(*feeds.FEED_COLUMNS)).count() == 0
+
+
+def test_validation_restart_does_not_repeat_rows(spark, small_dir):
+    from starloom.plans.streams import _tag_feed
+
+    root = tempfile.mkdtemp(prefix="validate-")
+    acc = spark.read.parquet(f"{small_dir}/accounts.parquet")
+    sec = spark.read.parquet(f"{small_dir}/securities.parquet")
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [1, 2, 3])
+    feeds.validate_stream(spark, f"{root}/feed", acc, sec, f"{root}/out", f"{root}/ck", _tag_feed,
+                          max_files_per_trigger=1)
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [4, 5, 6])
+    valid, quarantine = feeds.validate_stream(spark, f"{root}/feed", acc, sec, f"{root}/out", f"{root}/ck",
+                                              _tag_feed, max_files_per_trigger=1)
+    total = spark.read.parquet(f"{small_dir}/trade_increments.parquet").count()
+    assert valid.count() + quarantine.count() == total
+    assert quarantine.groupBy("trade_id", "batch_id").count().where("count > 1").count() == 0
+
+
+def test_batch_totals_over_several_files_match_sql(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="totals-")
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [3, 1, 2, 6, 4, 5])
+    sec = spark.read.parquet(f"{small_dir}/securities.parquet")
+    out = feeds.batch_totals(spark, f"{root}/feed", sec, f"{root}/totals", f"{root}/ck", max_files_per_trigger=2)
+    from tests.compare import duck
+
+    want = duck(small_dir).execute(S.STREAM_BATCH_TOTALS_SQL).fetchall()
+    ok, msg = rows_equal([tuple(r) for r in out.collect()], want, out.columns)
+    assert ok, msg
