@@ -205,28 +205,13 @@ def check_raw_duplicate_trades(spark: SparkSession, source_dir: str) -> DataFram
 def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per source table, observed trade time range, and tracked customer changes."""
     from starloom.functions.dates import trade_time
+    from starloom.operators.profiling import summarize_tables
     from starloom.sources.schemas import OPERATIONAL_TABLES
 
-    parts = []
-    for name in OPERATIONAL_TABLES:
-        df = table(spark, source_dir, name)
-        if name in ("trades", "trade_increments"):
-            ts = trade_time("trade_timestamp", df.schema["trade_timestamp"].dataType)
-            part = df.agg(F.count(F.lit(1)).alias("rows"), F.min(ts).alias("first_trade_time"),
-                          F.max(ts).alias("last_trade_time"))
-        else:
-            part = df.agg(F.count(F.lit(1)).alias("rows"),
-                          F.lit(None).cast("timestamp_ntz").alias("first_trade_time"),
-                          F.lit(None).cast("timestamp_ntz").alias("last_trade_time"))
-        parts.append(part.select(F.lit(name).alias("table_name"), "*"))
-    counts = reduce(lambda a, b: a.unionByName(b), parts)
-    tracked = counts.agg(
-        (F.sum(F.when(F.col("table_name") == "customer_history", F.col("rows")))
-         - F.sum(F.when(F.col("table_name") == "customers", F.col("rows")))).alias("rows")
-    ).select(F.lit("tracked_changes").alias("table_name"), "rows",
-             F.lit(None).cast("timestamp_ntz").alias("first_trade_time"),
-             F.lit(None).cast("timestamp_ntz").alias("last_trade_time"))
-    return counts.unionByName(tracked)
+    tables = {name: table(spark, source_dir, name) for name in OPERATIONAL_TABLES}
+    times = {name: trade_time("trade_timestamp", tables[name].schema["trade_timestamp"].dataType)
+             for name in ("trades", "trade_increments")}
+    return summarize_tables(tables, times, tracked=("customer_history", "customers"))
 
 
 # Reference SQL for the checks (DuckDB dialect).
