@@ -214,7 +214,7 @@ def table_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return summarize_tables(tables, times, tracked=("customer_history", "customers"))
 
 
-# Reference SQL for the checks (DuckDB dialect).
+# Result SQL for the checks (DuckDB dialect).
 
 _MARTS_SQL = """
 with dim_account as (select md5(cast(account_id as varchar)) as account_sk, account_id as account_bk,

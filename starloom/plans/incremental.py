@@ -151,7 +151,7 @@ def reconcile_incremental_with_full(spark: SparkSession, source_dir: str) -> Dat
     return per_trade.where(F.col("__diff") == 1).drop("__diff")
 
 
-# Reference SQL (DuckDB).  The mark met by batch b is the greatest time over
+# Result SQL (DuckDB).  The mark met by batch b is the greatest time over
 # trades and all earlier batches: every earlier row beyond the mark was
 # loaded, and nothing earlier than the mark can move it.
 

@@ -86,7 +86,7 @@ def dim_date_for_trade_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return dims.dim_date_between(bounds, "start", "last")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# Result SQL (DuckDB dialect, tables registered as views under their names),
 # used by the tests to state each result independently of the Spark code.
 
 DIM_ACCOUNT_SQL = """

@@ -105,7 +105,7 @@ def extract_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.extract_audit(spark, {n: f"{out}/{n}" for n in OPERATIONAL_TABLES})
 
 
-# Reference SQL (DuckDB).
+# Result SQL (DuckDB).
 _COUNTS = """
 select 'customers' as table_name, count(*) as rows{c1} from customers
 union all select 'customer_history', count(*){c2} from customer_history
