@@ -147,7 +147,8 @@ class IncrementalFactLoad:
         months = {None if m == -1 else m for m in stats["months"]} | {r[PARTITION] for r in hits}
 
         if skipped_sink is not None:
-            self._write_skipped(staged_batch.where(~keep), target, batch_id, mark, skipped_sink)
+            self._write_skipped(staged_batch.where(~keep), received - kept_n, target, batch_id, mark,
+                                skipped_sink)
 
         mark_after = max([m for m in (mark, stats["kept_max"]) if m is not None], default=None)
         audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
@@ -170,8 +171,16 @@ class IncrementalFactLoad:
         self.table.publish_partitions(_with_month(content), PARTITION, names, base, meta)
         return audit
 
-    def _write_skipped(self, skipped: DataFrame, target: DataFrame, batch_id: int, mark, sink: str):
-        known = target.select(F.col("trade_bk").alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    def _write_skipped(self, skipped: DataFrame, skipped_n: int, target: DataFrame, batch_id: int,
+                       mark, sink: str):
+        # Which skipped IDs the target holds: the target's key column is
+        # semi-joined with the skipped IDs (broadcast when few, by count),
+        # so only matching keys leave the scan.
+        ids = skipped.where(F.col("trade_id").isNotNull()).select(F.col("trade_id").alias("__k")).distinct()
+        if skipped_n <= BROADCAST_KEYS_LIMIT:
+            ids = F.broadcast(ids)
+        known = (target.select(F.col("trade_bk").alias("__k"))
+                 .join(ids, "__k", "left_semi").distinct())
         out = (skipped.join(known, F.col("trade_id") == F.col("__k"), "left")
                .select("trade_id", F.lit(batch_id).cast("int").alias("batch_id"), "trade_timestamp",
                        ntz_literal(mark).alias("mark"),
