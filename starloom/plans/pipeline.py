@@ -70,6 +70,24 @@ def build_warehouse(spark: SparkSession, sources, out: str, calendar=(dims.CALEN
     return spark.createDataFrame([(m, counts[m]) for m in MARTS], schema)
 
 
+def read_warehouse(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The committed version of each stored mart under ``out``, by mart name.
+
+    Pass the result to :func:`starloom.operators.quality.quality_report` to
+    check a stored warehouse without rebuilding it.
+    """
+    from starloom.operators.dimensions import FACT_SCHEMA
+
+    marts = {}
+    for name in MARTS:
+        t = PublishedTable(spark, f"{out.rstrip('/')}/{name}", FACT_SCHEMA if name == "fact_trades" else None)
+        df = t.read()
+        if df is None:
+            raise FileNotFoundError(f"no stored {name} under {out}")
+        marts[name] = df
+    return marts
+
+
 def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the warehouse from the raw tables in ``source_dir`` into a fresh folder."""
     return build_warehouse(spark, source_dir, storage.new_run_folder(spark, "warehouse"))
