@@ -34,28 +34,36 @@ def _coprime_step(k: int, seed: int) -> int:
     return a
 
 
+# The prefix sum over key ranges runs as one ordered pass; the range width is
+# chosen so that there are never more ranges than this.
+MAX_RANGES = 100_000
+
+
 def weighted_sample(spark: SparkSession, df: DataFrame, key: str, weight: Column | str, k: int,
-                    seed: int = 42, range_width: int = 1 << 16) -> DataFrame:
+                    seed: int = 42) -> DataFrame:
     """Exactly ``k`` rows ``(draw, key)`` drawn with replacement in proportion to ``weight``.
 
-    Rows whose weight is NULL or below 1 are never drawn.  ``range_width``
-    sets how many consecutive key values share one prefix-sum range.
+    Rows whose weight is NULL or below 1 are never drawn.  Keys must be
+    integers; each row is one candidate (a repeated key is drawn as often as
+    its rows' weights say).
     """
     w = F.col(weight) if isinstance(weight, str) else weight
     rows = df.select(F.col(key).alias("k"), F.floor(w).cast("long").alias("w")).where(
         F.col("w").isNotNull() & (F.col("w") >= 1) & F.col("k").isNotNull())
-    rows = rows.withColumn("rng", F.floor(F.col("k") / F.lit(range_width)).cast("long"))
-    within = Window.partitionBy("rng").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
+    stats = rows.agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n"),
+                     F.sum("w").alias("W")).first()
+    total = int(stats["W"] or 0)
+    if total == 0 or k <= 0:
+        return spark.createDataFrame([], f"draw int, {key} bigint")
+    lo, hi, n_rows = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
+    width = max(1, -(-(hi - lo + 1) // MAX_RANGES))
+    rows = rows.withColumn("rng", F.floor((F.col("k") - F.lit(lo)) / F.lit(width)).cast("long"))
+    within = Window.partitionBy("rng").orderBy("k", "w").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("off", F.coalesce(F.sum("w").over(within), F.lit(0)))
     ranges = rows.groupBy("rng").agg(F.sum("w").alias("tot"))
-    # One row per key range: small enough for a single ordered pass.
+    # At most MAX_RANGES rows: small enough for a single ordered pass.
     before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("base", F.coalesce(F.sum("tot").over(before), F.lit(0)))
-    total_row = ranges.agg(F.sum("tot").alias("W"), F.count(F.lit(1)).alias("n")).first()
-    total = int(total_row["W"] or 0)
-    if total == 0 or k <= 0:
-        return spark.createDataFrame([], f"draw int, {key} bigint")
-    n_rows = rows.count()
     bucket = max(1, total // max(n_rows, 1))
 
     intervals = rows.join(ranges.select("rng", "base"), "rng").select(
