@@ -18,6 +18,7 @@ restarts from the last committed version.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import ntz_literal
 from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades
 from starloom.operators.merge import DuplicateKeyError
+from starloom.sources import storage
 from starloom.sources.publish import PublishedTable, Version
 
 PARTITION = "trade_month"
@@ -191,10 +193,6 @@ class IncrementalFactLoad:
 
     def audits(self) -> list[dict]:
         """Audits of the committed batch versions, oldest first."""
-        import json
-
-        from starloom.sources import storage
-
         committed, _ = self.table._numbers()
         out = []
         for n in committed:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.operators import dimensions as dims
+from starloom.operators.dimensions import FACT_SCHEMA
 from starloom.operators.incremental import IncrementalFactLoad
 from starloom.operators.staging import (stage_accounts, stage_customer_history, stage_customers,
                                         stage_securities, stage_trades)
@@ -50,8 +51,6 @@ def build_warehouse(spark: SparkSession, sources, out: str, calendar=(dims.CALEN
     stored = {}
     for name, df in models.items():
         t = PublishedTable(spark, f"{out.rstrip('/')}/{name}", df.schema)
-        from pyspark.sql import Observation
-
         obs = Observation(f"rows_{name}")
         v = t.publish(df.observe(obs, F.count(F.lit(1)).alias("rows")),
                       finalize=lambda o=obs: {"rows": int(o.get["rows"])})
@@ -76,8 +75,6 @@ def read_warehouse(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     Pass the result to :func:`starloom.operators.quality.quality_report` to
     check a stored warehouse without rebuilding it.
     """
-    from starloom.operators.dimensions import FACT_SCHEMA
-
     marts = {}
     for name in MARTS:
         t = PublishedTable(spark, f"{out.rstrip('/')}/{name}", FACT_SCHEMA if name == "fact_trades" else None)
