@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.sources import storage
 from starloom.sources.schemas import OPERATIONAL_TABLES
 
 
@@ -48,14 +49,18 @@ def source_scan(spark: SparkSession, sources: Sources | Mapping[str, str] | str,
     """Read the raw table bound to ``name``.
 
     ``sources`` may be a :class:`Sources`, a plain mapping, or a folder that
-    holds ``<name>.parquet``.  Parquet scans are lazy, so later filters and
-    projections reach the reader.
+    holds ``<name>.parquet`` (or a ``<name>/`` folder, as the typed raw load
+    writes it).  Parquet scans are lazy, so later filters and projections
+    reach the reader.
     """
     if isinstance(sources, str):
         sources = Sources.folder(sources)
     loc = sources[name]
     if loc.startswith("table:"):
         return spark.table(loc[len("table:"):])
+    if loc.endswith(".parquet") and not storage.exists(spark, loc) \
+            and storage.exists(spark, loc[: -len(".parquet")]):
+        loc = loc[: -len(".parquet")]
     return spark.read.parquet(loc)
 
 
