@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.incremental import IncrementalFactLoad
 from starloom.operators.staging import stage_trades
@@ -58,6 +59,18 @@ def stream_fact_trades_incremental(spark: SparkSession, source_dir: str) -> Data
     return loader.read()
 
 
+def stream_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed lateness per batch, computed as a stream with a watermark on extraction time."""
+    root = storage.new_run_folder(spark, "stream_lateness")
+    out = feeds.lateness_stream(spark, feed_path(source_dir), f"{root}/out", f"{root}/_checkpoint")
+    if out is None:
+        return spark.createDataFrame(
+            [], "batch_id int, rows bigint, late_rows bigint, max_lag_days int, null_times bigint")
+    return out.groupBy("batch_id").agg(
+        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"),
+        F.max("max_lag_days").alias("max_lag_days"), F.sum("null_times").alias("null_times"))
+
+
 STREAM_TRADE_INCREMENTS_UPSERT_SQL = """
 select trade_id, account_id, security_id, trade_type, quantity, price, trade_timestamp, batch_id
 from trade_increments

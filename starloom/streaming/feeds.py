@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.functions.dates import timestamp_to_epoch_micros
 from starloom.operators.staging import stage_trade_increments
 from starloom.sources.publish import PublishedTable
 from starloom.sources.schemas import TRADE_INCREMENTS
@@ -171,3 +172,47 @@ def fact_stream(spark: SparkSession, feed_path: str, loader, checkpoint: str,
     q = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
+
+
+def lateness_stream(spark: SparkSession, feed_path: str, out_root: str, checkpoint: str,
+                    first_batch_month: str = "2026-07-01", delay: str = "1 day",
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per feed batch: rows, rows dated before the batch's month, worst lag, null times.
+
+    Grouped by batch and extraction time with a watermark on ``extracted_at``
+    in update mode: each trigger emits the current figures of the batches it
+    changed, and a batch's state is dropped once a later extract moves the
+    watermark ``delay`` past it (rows of that batch arriving after that are
+    ignored).  The result holds each batch's figures from its latest trigger.
+    Batch ``b`` covers the month ``b - 1`` months after ``first_batch_month``.
+    """
+    import datetime as _dt
+
+    # Watermarks need a zoned timestamp: read the extraction wall clock as a
+    # UTC instant, which does not depend on the session zone.
+    stream = (feed_stream(spark, feed_path, max_files_per_trigger)
+              .withColumn("__extracted", F.timestamp_micros(timestamp_to_epoch_micros("extracted_at")))
+              .withWatermark("__extracted", delay))
+    month_start = F.add_months(F.lit(_dt.date.fromisoformat(first_batch_month)), F.col("batch_id") - 1)
+    d = F.col("trade_timestamp").cast("date")
+    late = d < month_start
+    per_batch = stream.groupBy("batch_id", "__extracted").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(late, 1)).alias("late_rows"),
+        F.max(F.when(late, F.datediff(month_start, d))).alias("max_lag_days"),
+        F.count(F.when(F.col("trade_timestamp").isNull(), 1)).alias("null_times"))
+
+    def write(df: DataFrame, epoch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
+
+    q = (per_batch.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(q)
+    try:
+        updates = spark.read.parquet(out_root)
+    except Exception:
+        return None
+    cols = ["rows", "late_rows", "max_lag_days", "null_times"]
+    latest = updates.groupBy("batch_id", "__extracted").agg(
+        F.max_by(F.struct(*cols), "epoch").alias("v"))
+    return latest.select("batch_id", *[F.col(f"v.{c}").alias(c) for c in cols])

@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.plans import analytics as A
 from starloom.plans import incremental as I
 from starloom.plans import streams as S
 from starloom.streaming import feeds
@@ -13,6 +14,7 @@ CASES = [
     (S.stream_batch_totals, S.STREAM_BATCH_TOTALS_SQL),
     (S.stream_trade_validation, S.STREAM_TRADE_VALIDATION_SQL),
     (S.stream_fact_trades_incremental, I.FACT_TRADES_INCREMENTAL_SQL),
+    (S.stream_feed_lateness, A.FEED_LATENESS_BY_BATCH_SQL),
 ]
 
 
@@ -81,3 +83,19 @@ def test_batch_totals_over_several_files_match_sql(spark, small_dir):
     want = duck(small_dir).execute(S.STREAM_BATCH_TOTALS_SQL).fetchall()
     ok, msg = rows_equal([tuple(r) for r in out.collect()], want, out.columns)
     assert ok, msg
+
+
+def test_lateness_stream_in_order_and_closed_batches_ignore_stragglers(spark, small_dir):
+    from tests.compare import duck
+
+    root = tempfile.mkdtemp(prefix="late-")
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [1, 2, 3, 4, 5, 6])
+    out = feeds.lateness_stream(spark, f"{root}/feed", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+    want = duck(small_dir).execute(A.FEED_LATENESS_BY_BATCH_SQL).fetchall()
+    ok, msg = rows_equal([tuple(r) for r in out.collect()], want, out.columns)
+    assert ok, msg
+    # Copies of batch 1 arriving after later extracts moved the watermark are dropped.
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [1])
+    again = feeds.lateness_stream(spark, f"{root}/feed", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
+    rows = {r.batch_id: r.rows for r in again.collect()}
+    assert rows == {b: n for b, n, *_ in want}
