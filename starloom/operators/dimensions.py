@@ -99,11 +99,12 @@ def fact_trades(staged_trades: DataFrame, dim_acc: DataFrame, dim_sec: DataFrame
     """Trade fact: one row per staged trade, with looked-up account and security keys.
 
     ``date_sk`` is computed from the trade date, not looked up.  Orphan trades
-    keep NULL keys; nothing is dropped or repaired.
+    keep NULL keys; nothing is dropped or repaired.  Both dimensions hash
+    their business key, so only the business keys are looked up.
     """
     keyed = lookup_surrogate_keys(staged_trades, [
-        KeyLookup("account_id", dim_acc, "account_bk", "account_sk", "account_sk"),
-        KeyLookup("security_id", dim_sec, "security_bk", "security_sk", "security_sk"),
+        KeyLookup("account_id", dim_acc, "account_bk", "account_sk", "account_sk", derive=surrogate_key),
+        KeyLookup("security_id", dim_sec, "security_bk", "security_sk", "security_sk", derive=surrogate_key),
     ])
     return keyed.select(
         F.col("trade_id").alias("trade_bk"),

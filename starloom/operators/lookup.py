@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
 class KeyLookup:
-    """Replace ``fact_col`` by ``out_col`` looked up as ``dim_bk -> dim_sk`` in ``dim``."""
+    """Replace ``fact_col`` by ``out_col`` looked up as ``dim_bk -> dim_sk`` in ``dim``.
+
+    When the dimension's surrogate key is a function of its business key
+    (``derive``), only the business keys are looked up and the key is
+    computed for the rows that match.
+    """
 
     fact_col: str
     dim: DataFrame
     dim_bk: str
     dim_sk: str
     out_col: str
+    derive: Callable[[Column], Column] | None = None
 
 
 def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFrame:
@@ -31,8 +38,16 @@ def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFram
     """
     out = fact
     for lk in lookups:
-        keys = (lk.dim.where(F.col(lk.dim_bk).isNotNull())
-                .select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")).distinct())
+        present = lk.dim.where(F.col(lk.dim_bk).isNotNull())
+        if lk.derive is not None:
+            # Distinct business keys: a hash aggregate on the key alone, whose
+            # output is already partitioned the way the join needs it.
+            keys = present.select(F.col(lk.dim_bk).alias("__bk")).distinct()
+            out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
+                   .withColumn(lk.out_col, F.when(F.col("__bk").isNotNull(), lk.derive(F.col(lk.fact_col))))
+                   .drop("__bk"))
+            continue
+        keys = present.select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")).distinct()
         out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
                .drop("__bk").withColumnRenamed("__sk", lk.out_col))
     return out

@@ -200,3 +200,17 @@ def test_month_chunk_is_monotonic(spark):
     df = spark.createDataFrame([(dt.date(2023, 12, 31),), (dt.date(2024, 1, 1),)], "d date")
     a, b = [r.c for r in df.select(month_chunk("d").alias("c")).collect()]
     assert b == a + 1
+
+
+def test_lookup_with_derived_key_equals_lookup_of_stored_key(spark):
+    from starloom.operators.lookup import KeyLookup, lookup_surrogate_keys
+
+    fact = spark.createDataFrame([(1,), (2,), (None,), (1,)], "account_id bigint")
+    dim = spark.createDataFrame([(1,), (1,), (3,)], "account_bk bigint").withColumn(
+        "account_sk", surrogate_key("account_bk"))
+    a = lookup_surrogate_keys(fact, [KeyLookup("account_id", dim, "account_bk", "account_sk", "sk")])
+    b = lookup_surrogate_keys(fact, [KeyLookup("account_id", dim, "account_bk", "account_sk", "sk",
+                                               derive=surrogate_key)])
+    rows_a = sorted((r.account_id or -1, r.sk or "") for r in a.collect())
+    rows_b = sorted((r.account_id or -1, r.sk or "") for r in b.collect())
+    assert rows_a == rows_b and len(rows_a) == 4
