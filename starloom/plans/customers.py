@@ -12,6 +12,7 @@ from starloom.functions.measures import gross_amount
 from starloom.operators import dimensions as dims
 from starloom.operators.scd import latest_version, scd2_intervals, version_changes, version_in_force
 from starloom.operators.staging import stage_trades
+from starloom.operators.windows import month_chunk, neighbour_in_order
 from starloom.plans.common import table, trades_timed
 
 HISTORY = ["customer_history_id", "customer_id", "email", "address_line", "city", "postcode", "valid_from"]
@@ -228,3 +229,29 @@ select f.trade_id as trade_bk, a.account_id as account_bk, a.customer_id as cust
 from f left join accounts a on a.account_id = f.account_id
 left join securities s on s.security_id = f.security_id
 """
+
+
+def customer_city_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every change of city between a customer's consecutive contact versions.
+
+    Versions are ordered by valid_from, then history id.  Cities are compared
+    trimmed and upper-cased (a missing city counts as a value of its own); one
+    row per version whose city differs from its predecessor's, with both
+    cities as stored.
+    """
+    h = table(spark, source_dir, "customer_history").select(*HISTORY)
+    prev = neighbour_in_order(h, ["customer_id"], ["valid_from", "customer_history_id"], ["city"],
+                              month_chunk("valid_from"), "__prev", direction="previous")
+    city_now = F.upper(F.trim(F.col("city")))
+    city_before = F.upper(F.trim(F.col("__prev.city")))
+    moved = prev.where(F.col("__prev").isNotNull() & ~city_now.eqNullSafe(city_before))
+    return moved.select("customer_id", "customer_history_id", "valid_from",
+                        F.col("__prev.city").alias("from_city"), F.col("city").alias("to_city"))
+
+
+CUSTOMER_CITY_MOVES_SQL = """
+with h as (select *, lag(city) over w as prev_city, row_number() over w as rn
+           from customer_history window w as (partition by customer_id order by valid_from, customer_history_id))
+select customer_id, customer_history_id, valid_from, prev_city as from_city, city as to_city
+from h where rn > 1 and upper(trim(city)) is distinct from upper(trim(prev_city))
+"""

@@ -12,6 +12,7 @@ CASES = [
     (C.trades_with_customer_version, C.TRADES_WITH_CUSTOMER_VERSION_SQL),
     (C.gross_by_city_at_trade_time, C.GROSS_BY_CITY_AT_TRADE_TIME_SQL),
     (C.trades_star_view, C.TRADES_STAR_VIEW_SQL),
+    (C.customer_city_moves, C.CUSTOMER_CITY_MOVES_SQL),
 ]
 
 
