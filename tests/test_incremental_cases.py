@@ -128,3 +128,33 @@ def test_empty_target_loads_everything(spark):
     I.run_incremental_load(spark, d, loader)
     # An empty target counts as a first run: trades load, then the batch meets the new mark.
     assert _rows(loader.read()) == [(1, 10.0, MARK)]
+
+
+def test_batch_rewrites_only_the_months_it_touches(spark):
+    trades = [(1, 10.0, dt.datetime(2026, 1, 5)), (2, 20.0, dt.datetime(2026, 2, 5)),
+              (3, 30.0, dt.datetime(2026, 3, 5)), (4, 40.0, MARK)]
+    # Batch 1: a new trade in July and a correction that moves trade 2 out of February.
+    feed = [(5, 50.0, dt.datetime(2026, 7, 1), 1), (2, 21.0, dt.datetime(2026, 7, 2), 1)]
+    d = _source(spark, trades, feed)
+    from starloom.sources import storage
+
+    root = storage.new_run_folder(spark, "parts")
+    loader = I.fact_loader(spark, d, root)
+    from starloom.operators.staging import stage_trades
+    from starloom.plans.common import table
+
+    first = loader.full_build(stage_trades(table(spark, d, "trades")), kind="first")
+    I.run_incremental_load(spark, d, loader)
+    after = loader.current()
+
+    def by_month(parts):
+        return {p.rsplit("/", 1)[-1]: p.rsplit("/", 2)[-2] for p in parts}
+
+    before_m, after_m = by_month(first.parts), by_month(after.parts)
+    # January and March are untouched: the new version points at the first build's folders.
+    assert after_m["trade_month=202601"] == before_m["trade_month=202601"]
+    assert after_m["trade_month=202603"] == before_m["trade_month=202603"]
+    # February lost its only row and disappears; July is new.
+    assert "trade_month=202602" not in after_m
+    assert after_m["trade_month=202607"] != before_m.get("trade_month=202607")
+    assert after.meta["rows"] == 5
