@@ -134,19 +134,22 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     """Exact lower median of ``value`` per key: the ceil(n/2)-th smallest, repeats counted.
 
     Values are first counted per key and distinct value (partial aggregation
-    collapses repeats before any shuffle), then a cumulative count over each
-    key's distinct values finds the middle.  A hot key costs one row per
-    distinct value, not one per input row.
+    collapses repeats before any shuffle).  The cumulative count over each
+    key's distinct values is a chunked running total (chunks are whole units
+    of the value, which keep the order), so a key with very many distinct
+    values is still spread over many tasks.  The median is the smallest value
+    whose cumulative count reaches half the key's rows.
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")))
-    w = Window.partitionBy(*keys).orderBy(value)
-    wk = Window.partitionBy(*keys)
-    ranked = counts.select(
-        *keys, value,
-        F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__cum"),
-        F.sum("__n").over(wk).alias("__total"),
-    )
+    cum = running_total(counts, keys, [value], "__n", F.floor(F.col(value)).cast("long"), "__cum")
+    totals = counts.groupBy(*keys).agg(F.sum("__n").alias("__total")).select(
+        *[F.col(k).alias(f"__t_{k}") for k in keys], "__total")
+    same_key = None
+    for k in keys:
+        c = cum[k].eqNullSafe(totals[f"__t_{k}"])
+        same_key = c if same_key is None else (same_key & c)
+    ranked = cum.join(totals, same_key).drop(*[f"__t_{k}" for k in keys])
     target = F.ceil(F.col("__total") / F.lit(2))
     return (ranked.where(F.col("__cum") >= target)
             .groupBy(*keys).agg(F.min(value).alias(out), F.max("__total").alias("n")))

@@ -127,10 +127,10 @@ def test_neighbour_matches_lead_and_lag(spark, direction):
 
 def test_lower_median_brute_force(spark):
     rnd = random.Random(5)
-    rows = [(rnd.choice(["a", "b", "c"]), float(rnd.randrange(0, 20))) for _ in range(501)]
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.randrange(-300, 2000) / 100) for _ in range(501)]
     df = spark.createDataFrame(rows + [("a", None)], "g string, p double")
     got = {r.g: r.median for r in lower_median(df, ["g"], "p").collect()}
-    for g in "abc":
+    for g in ["a", "b", "c", None]:
         vals = sorted(p for k, p in rows if k == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
 
