@@ -19,8 +19,13 @@ RECOMMENDED = {
 }
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "starloom") -> SparkSession:
-    """A local session with the recommended settings and the web UI off."""
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "starloom",
+                  **conf: str) -> SparkSession:
+    """A local session with the recommended settings and the web UI off.
+
+    ``conf`` adds settings, with dots written as double underscores
+    (``spark__sql__warehouse__dir="/tmp/wh"``).
+    """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -31,6 +36,8 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "sta
     )
     for k, v in RECOMMENDED.items():
         builder = builder.config(k, v)
+    for k, v in conf.items():
+        builder = builder.config(k.replace("__", "."), v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

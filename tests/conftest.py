@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -12,7 +13,8 @@ if ROOT not in sys.path:
 def spark():
     from starloom.session import local_session
 
-    s = local_session(cores="4", shuffle_partitions=4, app="starloom-tests")
+    s = local_session(cores="4", shuffle_partitions=4, app="starloom-tests",
+                      spark__sql__warehouse__dir=tempfile.mkdtemp(prefix="warehouse-"))
     yield s
     s.stop()
 
