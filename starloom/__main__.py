@@ -39,7 +39,8 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(prog="starloom", description=__doc__.split("\n\n")[0])
+    parser = argparse.ArgumentParser(prog="starloom", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("extract")
     p.add_argument("--source", required=True)
