@@ -106,9 +106,13 @@ class IncrementalFactLoad:
                                   meta={"kind": kind, "audit": None}, finalize=figures)
 
     def apply_batch(self, staged_batch: DataFrame, batch_id: int,
-                    skipped_sink: str | None = None) -> BatchAudit:
+                    skipped_sink: str | None = None, mark: str | None = None,
+                    meta: dict | None = None) -> BatchAudit:
         """Apply one batch of staged feed rows and return its audit.
 
+        Rows count from ``mark`` (text, as the manifest has it) or else from
+        the target's own mark.  ``meta`` adds entries to the manifest.
+
         Raises :class:`DuplicateKeyError`, leaving the target untouched, when a
         trade_id repeats among the kept rows.  With ``skipped_sink`` the rows
         the mark skipped are written there under ``batch_id=<n>``.
@@ -116,7 +120,8 @@ class IncrementalFactLoad:
         base = self.current()
         if base is None:
             raise RuntimeError("the target has no committed version; build it first")
-        mark = _ts_parse(base.meta.get("mark"))
+        reached = _ts_parse(base.meta.get("mark"))
+        mark = _ts_parse(mark) if mark is not None else reached
         ts = F.col("trade_timestamp")
         keep = F.coalesce(ts > ntz_literal(mark), F.lit(False)) if mark is not None else F.lit(False)
         month = (F.year("trade_date") * 100 + F.month("trade_date")).cast("int")
@@ -152,9 +157,9 @@ class IncrementalFactLoad:
             self._write_skipped(staged_batch.where(~keep), received - kept_n, target, batch_id, mark,
                                 skipped_sink)
 
-        mark_after = max([m for m in (mark, stats["kept_max"]) if m is not None], default=None)
+        mark_after = max([m for m in (reached, stats["kept_max"]) if m is not None], default=None)
         audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
-        meta = {"kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
+        meta = {**(meta or {}), "kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
                 "mark": _ts_text(mark_after),
                 "audit": {**asdict(audit), "mark_before": _ts_text(mark), "mark_after": _ts_text(mark_after)}}
         if not months:

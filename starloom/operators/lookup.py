@@ -26,13 +26,24 @@ class KeyLookup:
     derive: Callable[[Column], Column] | None = None
 
 
+def one_per_key(df: DataFrame, key: str, *values: Column) -> DataFrame:
+    """One row per ``key`` with the aggregated ``values``, for a join with a skewed table.
+
+    An aggregation on the key alone would leave its rows already placed for the
+    join, and adaptive execution only splits a hot key if both sides are
+    shuffled for the join itself.  So the rows are aggregated under the key and
+    a number derived from it.
+    """
+    spread = F.pmod(F.hash(key), F.lit(1024)).alias("__spread")
+    return df.groupBy(key, spread).agg(F.lit(True).alias("__found"), *values).drop("__spread")
+
+
 def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFrame:
     """One left equi-join per dimension; orphans stay with a NULL key.
 
-    Each dimension is reduced to its distinct (business key, surrogate key)
-    pairs first (a hash aggregate), so a repeated dimension row never
-    multiplies a fact row; the surrogate keys here are functions of the
-    business key, so there is one pair per key.  Spark chooses broadcast or
+    Each dimension is reduced to one row per business key first, so a repeated
+    dimension row never multiplies a fact row; the surrogate keys here are
+    functions of the business key, so there is one per key.  Spark chooses broadcast or
     sort-merge from the dimension's measured size, and adaptive execution
     splits a business key that carries a large share of the fact.
     """
@@ -40,14 +51,13 @@ def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFram
     for lk in lookups:
         present = lk.dim.where(F.col(lk.dim_bk).isNotNull())
         if lk.derive is not None:
-            # Distinct business keys: a hash aggregate on the key alone, whose
-            # output is already partitioned the way the join needs it.
-            keys = present.select(F.col(lk.dim_bk).alias("__bk")).distinct()
+            keys = one_per_key(present.select(F.col(lk.dim_bk).alias("__bk")), "__bk").drop("__found")
             out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
                    .withColumn(lk.out_col, F.when(F.col("__bk").isNotNull(), lk.derive(F.col(lk.fact_col))))
                    .drop("__bk"))
             continue
-        keys = present.select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")).distinct()
+        keys = one_per_key(present.select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")),
+                           "__bk", F.max("__sk").alias("__sk")).drop("__found")
         out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
                .drop("__bk").withColumnRenamed("__sk", lk.out_col))
     return out

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.windows import month_chunk, neighbour_in_order
@@ -76,31 +76,33 @@ def version_in_force(events: DataFrame, versions: DataFrame, key: str, event_dat
                      version_cols: list[str] | None = None) -> DataFrame:
     """Left-join each event to the version of its key in force on ``event_date``.
 
-    A version covers ``[valid_from, valid_to)``.  This is a range join: each
-    version is listed once per calendar month it covers (up to the last event
-    month), events are matched on key and month, and the interval test picks
-    the one covering version.  Each event meets only the few versions of its
-    own month, never all versions of its key.  Events with no key, no date or
-    no covering version keep NULL version columns.
+    A version covers ``[valid_from, valid_to)``.  Events and versions of a key
+    are put in date order and the latest version is carried forward: within a
+    month by a window, and from month to month through one summary row each.
+    No row is multiplied, and a key with many events is spread over its
+    months.  Events with no key, no date or no covering version keep NULL
+    version columns.
     """
     version_cols = version_cols or [c for c in versions.columns if c != key]
-    last_event = events.select(F.max(F.col(event_date)).alias("m")).scalar()
-    v = versions.select(key, *set(version_cols) | {valid_from, valid_to})
-    # Last day a version must be listed for: the day before it ends, but no
-    # later than the last event (open versions would otherwise run to 9999).
-    v = v.withColumn("__last_day", F.least(F.date_sub(F.col(valid_to), 1), last_event))
-    first_m = month_chunk(valid_from)
-    last_m = month_chunk("__last_day")
-    v = v.withColumn(
-        "__bucket",
-        F.explode(F.when(last_m >= first_m, F.sequence(first_m, last_m)).otherwise(F.array()))
-    )
-    v = v.drop("__last_day")
-    ev = events.withColumn("__bucket", month_chunk(event_date))
-    vv = v.select(*[F.col(c).alias(f"__v_{c}") for c in v.columns])
-    cond = ((ev[key] == vv[f"__v_{key}"]) & (ev["__bucket"] == vv["__v___bucket"])
-            & (vv[f"__v_{valid_from}"] <= ev[event_date]) & (ev[event_date] < vv[f"__v_{valid_to}"]))
-    joined = ev.join(vv, cond, "left")
-    out = joined.select(*[c for c in events.columns],
-                        *[F.col(f"__v_{c}").alias(c) for c in version_cols])
-    return out
+    kept = list(dict.fromkeys([valid_to, *version_cols]))
+    version = F.struct(F.col(valid_from).alias("__from"), *[F.col(c) for c in kept])
+    v = versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).select(
+        F.col(key).alias("__key"), F.col(valid_from).alias("__date"), version.alias("__version"))
+    e = events.select(F.col(key).alias("__key"), F.col(event_date).alias("__date"), F.struct(*events.columns).alias("__event"))
+    dated = F.col("__key").isNotNull() & F.col("__date").isNotNull()
+    both = e.where(dated).unionByName(v, allowMissingColumns=True).withColumn("__month", month_chunk("__date"))
+    # Versions that start on a day come before its events, the one that lasts longest last.
+    in_order = Window.partitionBy("__key", "__month").orderBy(
+        "__date", F.col("__event").isNotNull(), f"__version.{valid_to}")
+    earlier = Window.partitionBy("__key").orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (both.groupBy("__key", "__month")
+              .agg(F.max_by("__version", F.when(F.col("__version").isNotNull(),
+                                                F.struct("__date", f"__version.{valid_to}"))).alias("__last"))
+              .select("__key", "__month", F.last("__last", ignorenulls=True).over(earlier).alias("__before")))
+    found = (both.withColumn("__here", F.last("__version", ignorenulls=True).over(in_order))
+             .where(F.col("__event").isNotNull()).join(months, ["__key", "__month"])
+             .withColumn("__version", F.coalesce("__here", "__before")))
+    in_force = F.when(F.col("__date") < F.col(f"__version.{valid_to}"), F.col("__version"))
+    out = found.select("__event", in_force.alias("__version")).unionByName(
+        e.where(~dated).select("__event"), allowMissingColumns=True)
+    return out.select("__event.*", *[F.col(f"__version.{c}").alias(c) for c in version_cols])

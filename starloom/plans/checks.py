@@ -12,6 +12,7 @@ from starloom.functions.dates import trade_time
 from starloom.operators import dimensions as dims
 from starloom.operators import quality as Q
 from starloom.operators.profiling import summarize_tables
+from starloom.operators.lookup import one_per_key
 from starloom.operators.scd import OPEN_END
 from starloom.operators.windows import month_chunk, neighbour_in_order
 from starloom.plans import marts
@@ -122,9 +123,8 @@ CALENDAR_UNTIL = _dt.date(2028, 1, 1)
 def _reasons(t: DataFrame, acc: DataFrame, sec: DataFrame, dup_ids: DataFrame | None,
              ts: str = "ts") -> DataFrame:
     """Tag each trade with the first rule it breaks (``reason``), NULL when it passes."""
-    acc_keys = acc.groupBy("account_id").agg(F.min("opened_date").alias("__opened"),
-                                             F.lit(True).alias("__acc"))
-    sec_keys = sec.select("security_id").distinct().withColumn("__sec", F.lit(True))
+    acc_keys = one_per_key(acc, "account_id", F.min("opened_date").alias("__opened")).withColumnRenamed("__found", "__acc")
+    sec_keys = one_per_key(sec, "security_id").withColumnRenamed("__found", "__sec")
     x = t.join(acc_keys, "account_id", "left").join(sec_keys, "security_id", "left")
     if dup_ids is not None:
         x = x.join(dup_ids.withColumn("__dup", F.lit(True)), "trade_id", "left")

@@ -38,8 +38,9 @@ def customer_snapshot_as_of(spark: SparkSession, source_dir: str, as_of: str = "
     day = _dt.date.fromisoformat(as_of)
     h = table(spark, source_dir, "customer_history").select(*HISTORY).where(F.col("valid_from") <= F.lit(day))
     latest = latest_version(h, ["customer_id"], ["valid_from", "customer_history_id"])
-    static = (table(spark, source_dir, "customers")
-              .select("customer_id", "first_name", "last_name", "date_of_birth").distinct())
+    # Whole rows: copies collapse, rows that differ anywhere stay apart.
+    static = (table(spark, source_dir, "customers").distinct()
+              .select("customer_id", "first_name", "last_name", "date_of_birth"))
     out = latest.join(static, "customer_id", "left")
     return out.select("customer_id", "customer_history_id", "valid_from", *CONTACT,
                       "first_name", "last_name", "date_of_birth")
@@ -49,7 +50,7 @@ CUSTOMER_SNAPSHOT_AS_OF_SQL = """
 with v as (
   select * from customer_history where valid_from <= date '2024-12-31'
   qualify row_number() over (partition by customer_id order by valid_from desc, customer_history_id desc) = 1),
-s as (select distinct customer_id, first_name, last_name, date_of_birth from customers)
+s as (select distinct * from customers)
 select v.customer_id, v.customer_history_id, v.valid_from, v.email, v.address_line, v.city, v.postcode,
        s.first_name, s.last_name, s.date_of_birth
 from v left join s using (customer_id)

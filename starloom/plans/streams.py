@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.incremental import IncrementalFactLoad
 from starloom.operators.staging import stage_trades
@@ -11,25 +10,33 @@ from starloom.plans.checks import _reasons
 from starloom.plans.common import table
 from starloom.plans.incremental import fact_loader
 from starloom.sources import storage
+from starloom.sources.catalog import locate
 from starloom.streaming import feeds
 
 
-def feed_path(source_dir: str) -> str:
-    """The feed file as a glob, which the file stream source accepts."""
-    return f"{source_dir.rstrip('/')}/trade_increments.parque[t]"
+def feed_path(spark: SparkSession, source_dir: str) -> str:
+    """Where the feed lies, found as the batch jobs find it; a missing feed is an error.
+
+    The file stream source accepts folders and globs, so a single file is
+    named by a glob that fits only it.
+    """
+    loc = locate(spark, source_dir, "trade_increments")
+    if not storage.exists(spark, loc):
+        raise FileNotFoundError(f"no trade_increments table in {source_dir}")
+    return f"{loc[:-1]}[{loc[-1]}]" if storage.is_file(spark, loc) else loc
 
 
 def stream_trade_increments_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the feed into a table of each trade's newest image."""
     root = storage.new_run_folder(spark, "stream_upsert")
-    out = feeds.upsert_latest_images(spark, feed_path(source_dir), f"{root}/latest", f"{root}/_checkpoint")
+    out = feeds.upsert_latest_images(spark, feed_path(spark, source_dir), f"{root}/latest", f"{root}/_checkpoint")
     return out.select(*feeds.FEED_COLUMNS)
 
 
 def stream_batch_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running totals of the feed per batch and currency."""
     root = storage.new_run_folder(spark, "stream_totals")
-    return feeds.batch_totals(spark, feed_path(source_dir), table(spark, source_dir, "securities"),
+    return feeds.batch_totals(spark, feed_path(spark, source_dir), table(spark, source_dir, "securities"),
                               f"{root}/totals", f"{root}/_checkpoint")
 
 
@@ -42,7 +49,7 @@ def stream_trade_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate the feed as a stream; return the quarantined rows with their reason."""
     root = storage.new_run_folder(spark, "stream_validation")
     _, quarantine = feeds.validate_stream(
-        spark, feed_path(source_dir), table(spark, source_dir, "accounts"),
+        spark, feed_path(spark, source_dir), table(spark, source_dir, "accounts"),
         table(spark, source_dir, "securities"), f"{root}/out", f"{root}/_checkpoint", _tag_feed)
     if quarantine is None:
         return spark.createDataFrame([], "trade_id bigint, batch_id int, reason string")
@@ -55,20 +62,14 @@ def stream_fact_trades_incremental(spark: SparkSession, source_dir: str) -> Data
     loader = fact_loader(spark, source_dir, root)
     if IncrementalFactLoad.is_empty(loader.current()):
         loader.full_build(stage_trades(table(spark, source_dir, "trades")), kind="first")
-    feeds.fact_stream(spark, feed_path(source_dir), loader, f"{root}/_checkpoint")
+    feeds.fact_stream(spark, feed_path(spark, source_dir), loader, f"{root}/_checkpoint")
     return loader.read()
 
 
 def stream_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Feed lateness per batch, computed as a stream with a watermark on extraction time."""
+    """Feed lateness per batch, computed as a stream."""
     root = storage.new_run_folder(spark, "stream_lateness")
-    out = feeds.lateness_stream(spark, feed_path(source_dir), f"{root}/out", f"{root}/_checkpoint")
-    if out is None:
-        return spark.createDataFrame(
-            [], "batch_id int, rows bigint, late_rows bigint, max_lag_days int, null_times bigint")
-    return out.groupBy("batch_id").agg(
-        F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"),
-        F.max("max_lag_days").alias("max_lag_days"), F.sum("null_times").alias("null_times"))
+    return feeds.lateness_stream(spark, feed_path(spark, source_dir), f"{root}/out", f"{root}/_checkpoint")
 
 
 STREAM_TRADE_INCREMENTS_UPSERT_SQL = """

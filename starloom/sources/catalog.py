@@ -53,15 +53,21 @@ def source_scan(spark: SparkSession, sources: Sources | Mapping[str, str] | str,
     writes it).  Parquet scans are lazy, so later filters and projections
     reach the reader.
     """
+    loc = locate(spark, sources, name)
+    if loc.startswith("table:"):
+        return spark.table(loc[len("table:"):])
+    return spark.read.parquet(loc)
+
+
+def locate(spark: SparkSession, sources: Sources | Mapping[str, str] | str, name: str) -> str:
+    """Where the table bound to ``name`` lies: ``<name>.parquet`` or else the ``<name>/`` folder."""
     if isinstance(sources, str):
         sources = Sources.folder(sources)
     loc = sources[name]
-    if loc.startswith("table:"):
-        return spark.table(loc[len("table:"):])
     if loc.endswith(".parquet") and not storage.exists(spark, loc) \
             and storage.exists(spark, loc[: -len(".parquet")]):
         loc = loc[: -len(".parquet")]
-    return spark.read.parquet(loc)
+    return loc
 
 
 def read_tables(spark: SparkSession, sources: Sources | Mapping[str, str] | str,

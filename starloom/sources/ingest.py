@@ -35,6 +35,7 @@ class MissingColumnError(ValueError):
 def replace_folder(spark: SparkSession, df: DataFrame, target: str) -> str:
     """Write ``df`` as Parquet at ``target``, replacing its previous content only on success."""
     parent, name = target.rstrip("/").rsplit("/", 1)
+    _restore(spark, target)
     token = uuid.uuid4().hex[:12]
     staging = f"{parent}/_staging/{name}-{token}"
     try:
@@ -42,15 +43,39 @@ def replace_folder(spark: SparkSession, df: DataFrame, target: str) -> str:
     except Exception:
         storage.delete_own(spark, staging)
         raise
-    if storage.exists(spark, target):
+    aside = f"{parent}/_superseded/{name}-{token}"
+    had_content = storage.exists(spark, target)
+    if had_content:
         storage.mkdirs(spark, f"{parent}/_superseded")
-        if not storage.rename(spark, target, f"{parent}/_superseded/{name}-{token}"):
+        if not storage.rename(spark, target, aside):
             raise OSError(f"could not move the previous {target} aside")
-    if not storage.rename(spark, staging, target):
+    try:
+        published = storage.rename(spark, staging, target)
+    except Exception:
+        published = False
+    if not published:
+        if had_content:
+            storage.rename(spark, aside, target)
+        storage.delete_own(spark, staging)
         raise OSError(f"could not publish {target}")
     return target
 
 
+def _restore(spark: SparkSession, target: str) -> None:
+    """Bring back the content that a run moved aside before it was stopped.
+
+    Such a run left both its new folder and the old one under one name.
+    """
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    if storage.exists(spark, target):
+        return
+    waiting = set(storage.list_names(spark, f"{parent}/_staging"))
+    for old in storage.list_names(spark, f"{parent}/_superseded"):
+        if old in waiting and old.rpartition("-")[0] == name:
+            storage.rename(spark, f"{parent}/_superseded/{old}", target)
+            return
+
+
 def _as_sources(sources) -> Mapping[str, str] | Sources:
     return Sources.folder(sources) if isinstance(sources, str) else sources
 
@@ -164,15 +189,10 @@ def _read_back(spark: SparkSession, written: Mapping[str, str], with_columns: bo
 def extract_audit(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """Rows and stored bytes of each written table folder.
 
-    Rows and file sizes come from one distributed pass over each folder's
-    files (``_metadata``); each file's size is counted once.
+    Bytes come from the file listing, so the files of an empty table count too.
     """
-    parts = []
-    for name, path in folders.items():
-        df = spark.read.parquet(path)
-        per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-            F.count(F.lit(1)).alias("n"), F.max("file_size").alias("size"))
-        parts.append(per_file.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
-                                  F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("bytes"))
-                     .select(F.lit(name).alias("table_name"), "rows", "bytes"))
+    parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table_name"), "rows",
+                     F.lit(storage.total_bytes(spark, path)).cast("long").alias("bytes"))
+             for name, path in folders.items()]
     return reduce(lambda a, b: a.unionByName(b), parts)

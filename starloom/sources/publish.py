@@ -2,9 +2,9 @@
 
 A published table is a folder of numbered versions::
 
-    <root>/v000001/...parquet...      data of version 1
-    <root>/v000001.commit             JSON manifest, written last
-    <root>/v000002/trade_month=.../   data of version 2 (maybe partial)
+    <root>/v000001-<attempt>/...parquet...      data of version 1
+    <root>/v000001.commit                       JSON manifest, written last
+    <root>/v000002-<attempt>/trade_month=.../   data of version 2 (maybe partial)
     <root>/v000002.commit
 
 A version becomes visible only when its commit file exists, and the commit
@@ -19,6 +19,7 @@ before the commit is still reading.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -92,6 +93,10 @@ class PublishedTable:
         _, all_ = self._numbers()
         return (all_[-1] + 1) if all_ else 1
 
+    def _new_folder(self, n: int) -> str:
+        """A data folder of this attempt alone, so that no writer touches another's."""
+        return f"{self.root}/{_vname(n)}-{uuid.uuid4().hex[:12]}"
+
     def _commit(self, n: int, parts: list[str], meta: dict) -> Version:
         doc = {"version": n, "parts": parts, "meta": meta}
         storage.write_text(self.spark, f"{self.root}/{_vname(n)}.commit", json.dumps(doc))
@@ -125,7 +130,7 @@ class PublishedTable:
         """
         storage.mkdirs(self.spark, self.root)
         n = self._next_number()
-        folder = f"{self.root}/{_vname(n)}"
+        folder = self._new_folder(n)
         self._write(df, folder, partition_by)
         if partition_by:
             parts = sorted(f"{folder}/{p}" for p in storage.list_names(self.spark, folder)
@@ -145,7 +150,7 @@ class PublishedTable:
         """
         storage.mkdirs(self.spark, self.root)
         n = self._next_number()
-        folder = f"{self.root}/{_vname(n)}"
+        folder = self._new_folder(n)
         self._write(df, folder, partition_by)
         new_parts = [f"{folder}/{p}" for p in storage.list_names(self.spark, folder)
                      if p.startswith(partition_by + "=")]

@@ -37,6 +37,11 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -57,14 +62,36 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists (commit files are write-once)."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Stored size of all files under ``path``."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    return int(fs.getContentSummary(p).getLength())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file whole or not at all; fails if it already exists.
+
+    The text is written under another name first, so a stop in between leaves
+    no half-written file at ``path``.
+    """
+    parent, name = path.rsplit("/", 1)
+    draft = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, draft)
     try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+        out = fs.create(p, False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+        jvm = _jvm(spark)
+        options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.NONE
+        context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+        context.rename(fs.makeQualified(p), fs.makeQualified(_path(spark, path)), options)
+    except Exception:
+        fs.delete(p, False)
+        raise
 
 
 def read_text(spark: SparkSession, path: str) -> str:

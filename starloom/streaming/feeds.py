@@ -9,12 +9,14 @@ nor repeats input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import timestamp_to_epoch_micros
 from starloom.operators.staging import stage_trade_increments
+from starloom.sources import storage
 from starloom.sources.publish import PublishedTable
 from starloom.sources.schemas import TRADE_INCREMENTS
 
@@ -112,16 +114,21 @@ def batch_totals(spark: SparkSession, feed_path: str, securities: DataFrame, out
                     F.col("quantity").cast("double") * F.col("price"))
     totals = stream.groupBy("batch_id", "currency").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(valued).alias("gross_amount"))
-    table = PublishedTable(spark, out_root, None)
+    return publish_totals(spark, totals, out_root, checkpoint)
+
+
+def publish_totals(spark: SparkSession, totals: DataFrame, out_root: str, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregation to the end of its input and return its complete result."""
+    table = PublishedTable(spark, out_root, totals.schema)
 
     def publish(df: DataFrame, epoch_id: int) -> None:
-        table.schema = df.schema
         table.publish(df, meta={"epoch": epoch_id})
 
     q = (totals.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(q)
-    return table.read()
+    stored = table.read()
+    return spark.createDataFrame([], totals.schema) if stored is None else stored
 
 
 def validate_stream(spark: SparkSession, feed_path: str, accounts: DataFrame, securities: DataFrame,
@@ -142,10 +149,9 @@ def validate_stream(spark: SparkSession, feed_path: str, accounts: DataFrame, se
     q = (tagged.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
-    try:
-        everything = spark.read.parquet(out_root)
-    except Exception:
-        return None, None
+    if not storage.exists(spark, out_root):
+        return None, None  # the feed has no files yet
+    everything = spark.read.parquet(out_root)
     valid = everything.where(F.col("outcome") == "valid").drop("outcome", "reason", "epoch")
     quarantine = everything.where(F.col("outcome") == "quarantine").drop("outcome", "epoch")
     return valid, quarantine
@@ -153,19 +159,37 @@ def validate_stream(spark: SparkSession, feed_path: str, accounts: DataFrame, se
 
 def fact_stream(spark: SparkSession, feed_path: str, loader, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> None:
-    """Merge the feed into the fact, applying the high-water mark to each micro-batch.
-
-    Feed batches inside a micro-batch are applied in batch order.  A
-    replayed micro-batch changes nothing: its rows lie at or before the mark
-    once applied.
+    """Merge the feed into the fact, applying one high-water mark to each feed batch.
+
+    Feed batches inside a micro-batch are applied in batch order.  A feed batch
+    keeps the mark it first met, so its rows may arrive in any number of
+    micro-batches.  A batch that arrives after a later one meets the mark that
+    the later one met, and leaves alone the trades that a later one has sent.
+    The fact's manifest names the last part applied, so a replayed micro-batch
+    changes nothing.
     """
+    sent = f"{checkpoint.rstrip('/')}-sent"
+
     def apply(df: DataFrame, epoch_id: int) -> None:
         staged = stage_trade_increments(df).cache()
         try:
+            # The trades of each feed batch so far; a replay rewrites its own folder.
+            staged.select("trade_id", "batch_id").write.mode("overwrite").parquet(f"{sent}/epoch={epoch_id}")
             ids = sorted(r["batch_id"] for r in staged.select("batch_id").distinct().collect()
                          if r["batch_id"] is not None)
             for b in ids:
-                loader.apply_batch(staged.where(F.col("batch_id") == b), b)
+                meta = loader.current().meta
+                marks = {int(k): v for k, v in meta.get("feed_marks", {}).items()}
+                if meta.get("feed_part", [-1, 0]) >= [epoch_id, b]:
+                    continue
+                rows = staged.where(F.col("batch_id") == b)
+                later = [k for k in marks if k > b]
+                if later:
+                    newer = spark.read.parquet(sent).where(F.col("batch_id") > b).select("trade_id").distinct()
+                    rows = rows.join(newer, "trade_id", "left_anti").select(*rows.columns)
+                mark = marks.get(b, marks[min(later)] if later else meta.get("mark"))
+                loader.apply_batch(rows, b, mark=mark, meta={
+                    "feed_marks": {**marks, b: mark}, "feed_part": [epoch_id, b]})
         finally:
             staged.unpersist()
 
@@ -175,44 +199,21 @@ def fact_stream(spark: SparkSession, feed_path: str, loader, checkpoint: str,
 
 
 def lateness_stream(spark: SparkSession, feed_path: str, out_root: str, checkpoint: str,
-                    first_batch_month: str = "2026-07-01", delay: str = "1 day",
+                    first_batch_month: str = "2026-07-01",
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Per feed batch: rows, rows dated before the batch's month, worst lag, null times.
 
-    Grouped by batch and extraction time with a watermark on ``extracted_at``
-    in update mode: each trigger emits the current figures of the batches it
-    changed, and a batch's state is dropped once a later extract moves the
-    watermark ``delay`` past it (rows of that batch arriving after that are
-    ignored).  The result holds each batch's figures from its latest trigger.
-    Batch ``b`` covers the month ``b - 1`` months after ``first_batch_month``.
+    The state is one row per feed batch, so it is kept for good and the figures
+    are the same in whatever order the files arrive.  Each trigger publishes
+    the figures of all batches.  Batch ``b`` covers the month ``b - 1`` months
+    after ``first_batch_month``.
     """
-    import datetime as _dt
-
-    # Watermarks need a zoned timestamp: read the extraction wall clock as a
-    # UTC instant, which does not depend on the session zone.
-    stream = (feed_stream(spark, feed_path, max_files_per_trigger)
-              .withColumn("__extracted", F.timestamp_micros(timestamp_to_epoch_micros("extracted_at")))
-              .withWatermark("__extracted", delay))
-    month_start = F.add_months(F.lit(_dt.date.fromisoformat(first_batch_month)), F.col("batch_id") - 1)
+    month_start = F.add_months(F.lit(dt.date.fromisoformat(first_batch_month)), F.col("batch_id") - 1)
     d = F.col("trade_timestamp").cast("date")
     late = d < month_start
-    per_batch = stream.groupBy("batch_id", "__extracted").agg(
+    per_batch = feed_stream(spark, feed_path, max_files_per_trigger).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),
         F.max(F.when(late, F.datediff(month_start, d))).alias("max_lag_days"),
         F.count(F.when(F.col("trade_timestamp").isNull(), 1)).alias("null_times"))
-
-    def write(df: DataFrame, epoch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out_root}/epoch={epoch_id}")
-
-    q = (per_batch.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    try:
-        updates = spark.read.parquet(out_root)
-    except Exception:
-        return None
-    cols = ["rows", "late_rows", "max_lag_days", "null_times"]
-    latest = updates.groupBy("batch_id", "__extracted").agg(
-        F.max_by(F.struct(*cols), "epoch").alias("v"))
-    return latest.select("batch_id", *[F.col(f"v.{c}").alias(c) for c in cols])
+    return publish_totals(spark, per_batch, out_root, checkpoint)

@@ -85,17 +85,51 @@ def test_batch_totals_over_several_files_match_sql(spark, small_dir):
     assert ok, msg
 
 
-def test_lateness_stream_in_order_and_closed_batches_ignore_stragglers(spark, small_dir):
+def test_lateness_does_not_depend_on_the_order_of_files(spark, small_dir):
     from tests.compare import duck
 
     root = tempfile.mkdtemp(prefix="late-")
-    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [1, 2, 3, 4, 5, 6])
+    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [6, 2, 3, 1, 5, 4])
     out = feeds.lateness_stream(spark, f"{root}/feed", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
     want = duck(small_dir).execute(A.FEED_LATENESS_BY_BATCH_SQL).fetchall()
     ok, msg = rows_equal([tuple(r) for r in out.collect()], want, out.columns)
     assert ok, msg
-    # Copies of batch 1 arriving after later extracts moved the watermark are dropped.
-    _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [1])
-    again = feeds.lateness_stream(spark, f"{root}/feed", f"{root}/out", f"{root}/ck", max_files_per_trigger=1)
-    rows = {r.batch_id: r.rows for r in again.collect()}
-    assert rows == {b: n for b, n, *_ in want}
+
+
+def _fact_of_stream(spark, source_dir, pieces):
+    """The fact after streaming the feed in the given pieces, one per micro-batch."""
+    from starloom.operators.staging import stage_trades
+
+    root = tempfile.mkdtemp(prefix="fact-")
+    for piece in pieces:
+        piece.coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    loader = I.fact_loader(spark, source_dir, root)
+    loader.full_build(stage_trades(spark.read.parquet(f"{source_dir}/trades.parquet")), kind="first")
+    feeds.fact_stream(spark, f"{root}/feed", loader, f"{root}/ck", max_files_per_trigger=1)
+    return loader.read()
+
+
+def test_fact_of_split_batches_equals_the_batch_load(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/trade_increments.parquet")
+    halves = [feed.where((F.col("batch_id") == b) & (F.col("trade_id") % 2 == half)) for b in (1, 2, 3, 4, 5, 6) for half in (0, 1)]
+    assert_matches(_fact_of_stream(spark, small_dir, halves), I.FACT_TRADES_INCREMENTAL_SQL, small_dir)
+
+
+def test_an_older_batch_never_replaces_newer_rows(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/trade_increments.parquet")
+    one = feed.where("batch_id = 5 and trade_timestamp is not null").limit(1)
+    trade = one.first()["trade_id"]
+    older = one.withColumn("batch_id", F.lit(4)).withColumn("quantity", F.lit(123456))
+    fresh = one.withColumn("batch_id", F.lit(4)).withColumn("trade_id", F.lit(10 ** 12))
+    fact = _fact_of_stream(spark, small_dir, [one, older.unionByName(fresh)])
+    assert [r["quantity"] for r in fact.where(F.col("trade_bk") == trade).collect()] == [one.first()["quantity"]]
+    assert fact.where(F.col("trade_bk") == 10 ** 12).count() == 1
+
+
+def test_streams_find_the_feed_like_batch_jobs(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="layout-")
+    for name in ("accounts", "securities", "trade_increments"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(2).write.parquet(f"{root}/{name}")
+    assert S.stream_trade_validation(spark, root).count() == S.stream_trade_validation(spark, small_dir).count() > 0
+    with pytest.raises(FileNotFoundError):
+        S.stream_feed_lateness(spark, tempfile.mkdtemp(prefix="empty-"))
