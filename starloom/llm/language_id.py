@@ -211,33 +211,40 @@ def identify(model: LanguageModel, text: Column | str) -> Column:
     learned, give ``und`` with score 0.  Equal scores go to the language that
     comes first by name.
     """
-    shared = {"model": model, "index": {}, "table": np.zeros((0, len(model.languages)))}
+    index: dict[str, int] = {}
+    tables = [np.zeros((0, len(model.languages)))]
 
-    def score(texts: pd.Series) -> pd.DataFrame:
-        model, names = shared["model"], []
-        found = [LETTERS.findall(t.lower()) if t and model.languages else [] for t in texts]
-        index = shared["index"]
+    def totals(texts: list[str]) -> Iterator[np.ndarray | None]:
+        """Each text's log probability in every language; None without letters."""
+        found = [LETTERS.findall(t.lower()) for t in texts]
         new = {w for words in found for w in words if w not in index}
         if len(index) + len(new) > KEPT_WORDS and index:
             index.clear()
-            shared["table"] = shared["table"][:0]
+            tables[0] = tables[0][:0]
             new = {w for words in found for w in words}
         if new:
             fresh = model.word_scores(list(new))
-            index.update(zip(fresh, range(len(index), len(index) + len(fresh))))
-            shared["table"] = np.concatenate([shared["table"], np.stack(list(fresh.values()))])
-        scores = []
+            start = len(index)
+            index.update(zip(fresh, range(start, start + len(fresh))))
+            if len(index) > len(tables[0]):
+                tables[0] = np.concatenate([tables[0][:start], np.empty((len(index), len(model.languages)))])
+            tables[0][start:len(index)] = list(fresh.values())
         for words in found:
-            if not words:
-                names.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
             rows = np.fromiter(map(index.__getitem__, words), np.int64, len(words))
-            total = shared["table"][rows].sum(axis=0)
-            best = int(total.argmax())
-            names.append(model.languages[best])
-            scores.append(float(1 / np.exp(total - total[best]).sum()))
-        return pd.DataFrame({"lang": names, "score": scores})
+            yield tables[0][rows].sum(axis=0) if words else None
+
+    def score(texts: pd.Series) -> pd.DataFrame:
+        found = []
+        texts = texts.fillna("").tolist() if model.languages else [""] * len(texts)
+        # Few texts at a time, so that their words fit in memory whatever the size of a batch.
+        for start in range(0, len(texts), 100):
+            for total in totals(texts[start:start + 100]):
+                if total is None:
+                    found.append((UNDETERMINED, 0.0))
+                else:
+                    best = int(total.argmax())
+                    found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
+        return pd.DataFrame(found, columns=["lang", "score"])
 
     return F.pandas_udf(score, "lang string, score double")(text)
 
