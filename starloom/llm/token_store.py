@@ -11,6 +11,7 @@ says where each block begins.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ BLOCK_IDS = 65_536
 END = 1
 #: Words whose ids a worker keeps before it starts afresh, and the longest that is kept.
 KEPT_WORDS, LONGEST_KEPT = 1_000_000, 64
+#: Punctuation that follows a letter; most words occur with and without it.
+AFTER_LETTER = re.compile(rb"([a-z])([.,!?;:%$&*#]+)")
 BLOCKS = "shard int, block int, n_ids int, planes array<binary>, documents array<struct<doc_id: bigint, n_ids: bigint, ends: boolean>>"
 
 
@@ -77,8 +80,9 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         data = (text or "").encode()
-        # Case does not matter to the vocabulary, but it does to the names of its special tokens.
-        words = data.split() if b"<|" in data else data.lower().split()
+        # Case does not matter to the vocabulary, nor does a space between a letter and punctuation,
+        # which the tokenizer separates anyway; both do to the names of its special tokens.
+        words = data.split() if b"<|" in data else AFTER_LETTER.sub(rb"\1 \2", data.lower()).split()
         known = self.known
         try:
             return b"".join(map(known.__getitem__, words))

@@ -71,7 +71,8 @@ def test_stored_tokens_equal_direct_encoding(spark, tmp_path, monkeypatch):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         tokenizer = f.read()
     texts = [None, "", "Hello, WORLD's end.", "<|endoftext|> <|ENDOFTEXT|>x", "e\u0301 É ΑΣ\u00a0b\x85c\x1cd", "\"" * 90_000,
-             "word " * 70_000, "\" \"", "don't  stop\n\n\tnow 12345 ½ 漢字 🎉"]
+             "word " * 70_000, "\" \"", "don't  stop\n\n\tnow 12345 ½ 漢字 🎉",
+             "THE*** end.'s a.b, x...y!!?é. z.\u0301 it's.,#1 q%%%$$$ word|.end"]
     rows = [(10 * i - 20, t) for i, t in enumerate(texts)] + [(60, "repeated id")]
     path = str(tmp_path / "blocks")
     token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, tokenizer)
