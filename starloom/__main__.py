@@ -6,21 +6,24 @@
     python -m starloom build   --source DIR --out DIR     build or refresh the five marts
     python -m starloom feed    --source DIR --out DIR     merge the change feed into the fact
     python -m starloom check   --warehouse DIR            run the 24 quality rules
+                               --queries DIR              and the checks in its .sql files
 
 ``--source`` is a folder with one ``<table>.parquet`` per operational table.
 Each command prints its result table; ``check`` exits with status 1 when a
-rule fails.  The session comes from ``spark-submit`` or a local default.
+rule fails.  A file of ``--queries`` holds one query that selects bad rows and
+names its tables in braces, as in ``select * from {fact_trades} where price < 0``.  The session comes from ``spark-submit`` or a local default.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+from pathlib import Path
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-from starloom.operators.quality import quality_report
+from starloom.operators.quality import quality_report, run_checks
 from starloom.plans import incremental, pipeline
 from starloom.session import local_session
 from starloom.sources import ingest
@@ -60,6 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     p = sub.add_parser("check")
     p.add_argument("--warehouse", required=True)
+    p.add_argument("--queries", type=Path)
     args = parser.parse_args(argv)
 
     spark = _session()
@@ -79,11 +83,16 @@ def main(argv: list[str] | None = None) -> int:
                  a.rows_replaced, a.rows_skipped) for a in audits]
         result = spark.createDataFrame(rows, incremental.AUDIT_SCHEMA)
     else:
-        result = quality_report(pipeline.read_warehouse(spark, args.warehouse))
-        rows = result.collect()
+        marts = pipeline.read_warehouse(spark, args.warehouse)
+        rows = quality_report(marts).collect()
         for r in rows:
             print(f"{r['table']:<14} {r['column']:<16} {r['check']:<22} {r['failures']:>8}  "
                   f"{'PASS' if r['passed'] else 'FAIL'}")
+        if args.queries:
+            own = run_checks(marts, {f.stem: f.read_text() for f in sorted(args.queries.glob("*.sql"))}).collect()
+            for r in own:
+                print(f"{r['check']:<54} {r['failures']:>8}  {'PASS' if r['passed'] else 'FAIL'}")
+            rows += own
         return 0 if all(r["passed"] for r in rows) else 1
     result.show(100, truncate=False)
     return 0

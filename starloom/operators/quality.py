@@ -159,6 +159,19 @@ def quality_report(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> DataF
     return out.withColumn("passed", F.col("failures") == 0)
 
 
+def run_checks(tables: dict[str, DataFrame], checks: dict[str, str]) -> DataFrame:
+    """Run queries that each select bad rows: ``check``, ``failures`` and ``passed`` per query.
+
+    A query names its tables in braces, as in ``select * from {fact_trades}
+    where quantity < 0``.  One that cannot run raises its error.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    counted = [spark.sql(query, **tables).agg(F.count(F.lit(1)).alias("failures"))
+               .select(F.lit(name).alias("check"), "failures") for name, query in checks.items()]
+    none = spark.createDataFrame([], "check string, failures long")
+    return reduce(DataFrame.unionByName, counted, none).withColumn("passed", F.col("failures") == 0)
+
+
 def first_broken_rule(rules: list[tuple[str, Column]]) -> Column:
     """The name of the first rule whose condition holds, else NULL."""
     expr = None

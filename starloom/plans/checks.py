@@ -54,6 +54,26 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.quality_report(stored_marts(spark, source_dir))
 
 
+#: Checks beside the 24 rules; each selects the rows that break it.
+MART_CHECKS = {
+    "assert_no_trades_before_account_opened":
+        "select trade_bk from {fact_trades} f join {dim_account} a on f.account_sk = a.account_sk "
+        "where cast(trade_timestamp as date) < opened_date",
+    "trade_without_units": "select trade_bk from {fact_trades} where quantity is null or quantity <= 0",
+    "account_without_customer":
+        "select account_bk from {dim_account} a left anti join {dim_customer} c on a.customer_bk = c.customer_bk",
+    "shared_ticker":
+        "select security_bk from (select security_bk, count(*) over (partition by lower(trim(ticker))) as sharing "
+        "from {dim_security} where ticker is not null) where sharing > 1",
+    "security_without_currency": "select security_bk from {dim_security} where currency is null",
+}
+
+
+def custom_quality_checks(spark: SparkSession, source_dir: str, checks: dict[str, str] = MART_CHECKS) -> DataFrame:
+    """Any queries that select bad rows from freshly built marts, one row each."""
+    return Q.run_checks(stored_marts(spark, source_dir), checks)
+
+
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Duplicated keys across the five marts, one row per duplicated value."""
     m = build_marts(spark, source_dir)
@@ -371,3 +391,17 @@ union all select 'trades', count(*), min(make_timestamp(trade_timestamp)), max(m
 union all select 'trade_increments', count(*), min(trade_timestamp), max(trade_timestamp) from trade_increments
 union all select 'tracked_changes', (select count(*) from customer_history) - (select count(*) from customers), null, null
 """
+
+CUSTOM_QUALITY_CHECKS_SQL = """
+with v as (
+  select 'assert_no_trades_before_account_opened' as "check", count(*) as failures
+  from trades t join accounts a on a.account_id = t.account_id
+  where cast(make_timestamp(t.trade_timestamp) as date) < a.opened_date
+  union all select 'trade_without_units', count(*) from trades where quantity is null or quantity <= 0
+  union all select 'account_without_customer', count(*) from accounts
+            where customer_id not in (select customer_id from customer_history)
+  union all select 'shared_ticker', coalesce(sum(n), 0)::bigint from (
+              select count(*) as n from securities group by lower(trim(ticker)) having count(*) > 1)
+  union all select 'security_without_currency', count(*) from securities where currency is null)
+select "check", failures, failures = 0 as passed from v
+"""

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.errors import AnalysisException
 
+from starloom.operators.quality import run_checks
 from starloom.plans import checks as K
 from tests.compare import assert_matches, duck
 
@@ -11,6 +13,7 @@ CASES = [
     (K.check_trades_before_account_opened, K.CHECK_TRADES_BEFORE_ACCOUNT_OPENED_SQL),
     (K.check_scd2_intervals, K.CHECK_SCD2_INTERVALS_SQL),
     (K.quality_report, K.QUALITY_REPORT_SQL),
+    (K.custom_quality_checks, K.CUSTOM_QUALITY_CHECKS_SQL),
     (K.validate_raw_trades, K.VALIDATE_RAW_TRADES_SQL),
     (K.check_raw_duplicate_trades, K.CHECK_RAW_DUPLICATE_TRADES_SQL),
     (K.table_summary, K.TABLE_SUMMARY_SQL),
@@ -36,3 +39,12 @@ def test_profile_within_tolerance(spark, data_dir, which):
             f"select count(*) filter (where {c} is null), count(distinct {c}) from trades").fetchone()
         assert got[c][0] == nulls, c
         assert abs(got[c][1] - distinct) <= 0.05 * distinct, (c, got[c][1], distinct)
+
+
+def test_queries_given_as_text_decide_what_fails(spark):
+    marts = {"fact_trades": spark.createDataFrame([(1, 5), (2, -1), (2, -1)], "trade_bk long, quantity int")}
+    got = run_checks(marts, {"negative": "select * from {fact_trades} where quantity < 0",
+                             "huge": "select * from {fact_trades} where quantity > 1000"}).collect()
+    assert {tuple(r) for r in got} == {("negative", 2, False), ("huge", 0, True)}
+    with pytest.raises(AnalysisException):
+        run_checks(marts, {"broken": "select no_such_column from {fact_trades}"})
