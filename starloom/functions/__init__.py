@@ -8,6 +8,7 @@ from starloom.functions.dates import (
     decode_epoch_micros,
     epoch_micros_to_timestamp,
     month_label,
+    month_number,
     timestamp_to_epoch_micros,
     trade_time,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "epoch_micros_to_timestamp",
     "gross_amount",
     "month_label",
+    "month_number",
     "signed_quantity",
     "surrogate_key",
     "timestamp_to_epoch_micros",

@@ -81,10 +81,14 @@ def decode_epoch_micros(df: DataFrame, col: str, ts_col: str | None = None,
     return out
 
 
-def month_label(date: Column | str) -> Column:
-    """Calendar month as ``yyyy-MM`` text, built from integers (zone-free)."""
-    d = _c(date).cast("date")
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+def month_number(date: Column | str) -> Column:
+    """Calendar month as the integer ``yyyyMM``: a cheap key to group and join on."""
+    return F.year(_c(date)) * 100 + F.month(_c(date))
+
+
+def month_label(month: Column | str) -> Column:
+    """A month number as ``yyyy-MM`` text."""
+    return F.format_string("%04d-%02d", F.floor(_c(month) / 100), F.pmod(_c(month), F.lit(100)))
 
 
 def date_spine(spark: SparkSession, start: str | _dt.date, end: str | _dt.date,

@@ -91,15 +91,16 @@ def neighbour_in_order(df: DataFrame, keys: list[str], order_cols: list[str],
 
 
 def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value: str,
-                  chunk: Column, out: str) -> DataFrame:
+                  chunk: Column, out: str, null_keys: bool = True) -> DataFrame:
     """Running sum of ``value`` within ``keys`` in ``order_cols`` order, peers included.
 
     Rows tied on every order column get the same total (a RANGE frame).  The
     sum is computed inside each ``(key, chunk)`` and offset by the totals of
     the earlier chunks of the key, which come from a per-chunk summary.
+    ``null_keys=False`` says that no row has a NULL key, which saves reading
+    the rows once more.
     """
-    main, rest = _split_null_keys(df, keys)
-    plain = rest.withColumn(out, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order_cols)))
+    main, rest = _split_null_keys(df, keys) if null_keys else (df, None)
 
     part = keys + ["__chunk"]
     rows = main.withColumn("__chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK)))
@@ -113,7 +114,10 @@ def running_total(df: DataFrame, keys: list[str], order_cols: list[str], value:
     joined = _attach_summary(rows, offsets, part)
     chunked = joined.withColumn(out, F.col("__within") + F.coalesce(F.col("__offset"), F.lit(0))).drop(
         "__within", "__offset", "__chunk")
-    return chunked.unionByName(plain)
+    if not null_keys:
+        return chunked
+    return chunked.unionByName(
+        rest.withColumn(out, F.sum(value).over(Window.partitionBy(*keys).orderBy(*order_cols))))
 
 
 def hour_chunk(ts: str) -> Column:
@@ -130,7 +134,7 @@ def month_chunk(date: str) -> Column:
     return (F.year(d) * 12 + F.month(d)).cast("long")
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median", null_keys: bool = True) -> DataFrame:
     """Exact lower median of ``value`` per key: the ceil(n/2)-th smallest, repeats counted.
 
     Values are first counted per key and distinct value (partial aggregation
@@ -142,7 +146,7 @@ def lower_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     """
     counts = (df.where(F.col(value).isNotNull())
               .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n")))
-    cum = running_total(counts, keys, [value], "__n", F.floor(F.col(value)).cast("long"), "__cum")
+    cum = running_total(counts, keys, [value], "__n", F.floor(F.col(value)).cast("long"), "__cum", null_keys)
     totals = counts.groupBy(*keys).agg(F.sum("__n").alias("__total")).select(
         *[F.col(k).alias(f"__t_{k}") for k in keys], "__total")
     same_key = None

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_label, ntz_literal
+from starloom.functions.dates import month_label, month_number, ntz_literal
 from starloom.functions.keys import date_key
 from starloom.functions.measures import gross_amount, signed_quantity
 from starloom.operators.sampling import weighted_sample
@@ -150,11 +150,11 @@ def _account_owner(spark, d):
 def monthly_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact distinct customers and trades per month."""
     t = trades_timed(spark, source_dir).where(F.col("ts").isNotNull())
-    per_acc = t.groupBy("account_id", month_label("trade_date").alias("month")).agg(
+    per_acc = t.groupBy("account_id", month_number("trade_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"))
     joined = per_acc.join(_account_owner(spark, source_dir), "account_id", "inner")
     return joined.groupBy("month").agg(F.countDistinct("customer_id").alias("customers"),
-                                       F.sum("n").alias("trades"))
+                                       F.sum("n").alias("trades")).withColumn("month", month_label("month"))
 
 
 MONTHLY_ACTIVE_CUSTOMERS_SQL = """
@@ -174,12 +174,12 @@ def approx_monthly_active_customers(spark: SparkSession, source_dir: str,
     with the number of customers in a month.
     """
     t = trades_timed(spark, source_dir).where(F.col("ts").isNotNull())
-    per_acc = t.groupBy("account_id", month_label("trade_date").alias("month")).agg(
+    per_acc = t.groupBy("account_id", month_number("trade_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"))
     joined = per_acc.join(_account_owner(spark, source_dir), "account_id", "inner")
     return joined.groupBy("month").agg(
         F.approx_count_distinct("customer_id", rsd).alias("customers"),
-        F.sum("n").alias("trades"))
+        F.sum("n").alias("trades")).withColumn("month", month_label("month"))
 
 
 def customer_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,11 +322,12 @@ def monthly_flows_by_asset_class(spark: SparkSession, source_dir: str) -> DataFr
     """Buys minus sells per month, asset class and currency."""
     t = trades_timed(spark, source_dir).where(F.col("ts").isNotNull())
     sign = F.when(F.col("trade_type") == "BUY", 1.0).when(F.col("trade_type") == "SELL", -1.0)
-    per = t.groupBy("security_id", month_label("trade_date").alias("month")).agg(
+    per = t.groupBy("security_id", month_number("trade_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(sign * _valued()).alias("flow"))
     per = per.join(_securities(spark, source_dir, "asset_class", "currency"), "security_id", "inner")
     return per.groupBy("month", "asset_class", "currency").agg(
-        F.sum("n").alias("trades"), F.coalesce(F.sum("flow"), F.lit(0.0)).alias("net_flow"))
+        F.sum("n").alias("trades"), F.coalesce(F.sum("flow"), F.lit(0.0)).alias("net_flow")
+    ).withColumn("month", month_label("month"))
 
 
 MONTHLY_FLOWS_BY_ASSET_CLASS_SQL = """
@@ -429,13 +430,14 @@ def security_buy_sell_balance(spark: SparkSession, source_dir: str) -> DataFrame
     """Units bought and sold per security and month, with the buy share."""
     t = _buy_sell(trades_timed(spark, source_dir)).where(
         F.col("security_id").isNotNull() & F.col("quantity").isNotNull() & F.col("ts").isNotNull())
-    out = t.groupBy("security_id", month_label("trade_date").alias("month")).agg(
+    out = t.groupBy("security_id", month_number("trade_date").alias("month")).agg(
         F.coalesce(F.sum(F.when(F.col("trade_type") == "BUY", F.col("quantity").cast("long"))), F.lit(0))
         .alias("bought"),
         F.coalesce(F.sum(F.when(F.col("trade_type") == "SELL", F.col("quantity").cast("long"))), F.lit(0))
         .alias("sold"))
     total = F.col("bought") + F.col("sold")
-    return out.withColumn("buy_share", F.when(total != 0, F.col("bought") / total))
+    return out.withColumn("month", month_label("month")).withColumn(
+        "buy_share", F.when(total != 0, F.col("bought") / total))
 
 
 SECURITY_BUY_SELL_BALANCE_SQL = """
@@ -480,12 +482,12 @@ def top_securities_by_month(spark: SparkSession, source_dir: str, k: int = 10) -
     """The ``k`` securities with the most traded value per month and currency."""
     t = trades_timed(spark, source_dir).where(
         F.col("ts").isNotNull() & F.col("quantity").isNotNull() & F.col("price").isNotNull())
-    per = t.groupBy("security_id", month_label("trade_date").alias("month")).agg(
+    per = t.groupBy("security_id", month_number("trade_date").alias("month")).agg(
         F.sum(gross_amount()).alias("turnover"))
     per = per.join(_securities(spark, source_dir, "currency"), "security_id", "inner")
     w = Window.partitionBy("month", "currency").orderBy(F.desc("turnover"), F.asc("security_id"))
     ranked = per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("month", "currency", F.col("rank").cast("int"), "security_id", "turnover")
+    return ranked.select(month_label("month").alias("month"), "currency", F.col("rank").cast("int"), "security_id", "turnover")
 
 
 TOP_SECURITIES_BY_MONTH_SQL = """
@@ -504,12 +506,12 @@ def price_outliers(spark: SparkSession, source_dir: str, band: float = 0.3) -> D
     """Trades priced more than ``band`` away from their security's monthly lower median."""
     t = trades_timed(spark, source_dir).where(
         F.col("security_id").isNotNull() & F.col("price").isNotNull() & F.col("ts").isNotNull()
-    ).withColumn("month", month_label("trade_date"))
-    med = lower_median(t, ["security_id", "month"], "price", "median_price").drop("n")
+    ).withColumn("month", month_number("trade_date"))
+    med = lower_median(t, ["security_id", "month"], "price", "median_price", null_keys=False).drop("n")
     out = t.join(med.where(F.col("median_price") > 0), ["security_id", "month"], "inner")
     out = out.withColumn("ratio", F.col("price") / F.col("median_price"))
     return out.where((F.col("ratio") > 1 + band) | (F.col("ratio") < 1 - band)).select(
-        "trade_id", "security_id", "month", "price", "median_price", "ratio")
+        "trade_id", "security_id", month_label("month").alias("month"), "price", "median_price", "ratio")
 
 
 PRICE_OUTLIERS_SQL = """
@@ -552,7 +554,7 @@ def account_running_position(spark: SparkSession, source_dir: str) -> DataFrame:
     t = t.select("trade_id", "account_id", "security_id", F.col("ts").alias("trade_timestamp"),
                  signed_quantity().cast("int").alias("signed_quantity"))
     out = running_total(t, ["account_id", "security_id"], ["trade_timestamp", "trade_id"],
-                        "signed_quantity", hour_chunk("trade_timestamp"), "running_quantity")
+                        "signed_quantity", hour_chunk("trade_timestamp"), "running_quantity", null_keys=False)
     return out.select("trade_id", "account_id", "security_id", "trade_timestamp", "signed_quantity",
                       F.col("running_quantity").cast("long"))
 

@@ -197,11 +197,11 @@ def validate_raw_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return read.parquet(q_path).select("trade_id", "reason")
 
 
-def profile_raw_trades(spark: SparkSession, source_dir: str, rsd: float = 0.02) -> DataFrame:
+def profile_raw_trades(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact NULL count and approximate distinct count of every raw trades column, in one pass.
 
     The distinct counts are HyperLogLog++ sketches merged across tasks; at
-    ``rsd=0.02`` a 5% error is about three standard errors.
+    ``rsd=0.01`` a 5% error is about five standard errors.
     """
     t = table(spark, source_dir, "trades")
     aggs = []
