@@ -178,3 +178,31 @@ def first_broken_rule(rules: list[tuple[str, Column]]) -> Column:
     for name, cond in reversed(rules):
         expr = F.when(cond, F.lit(name)) if expr is None else F.when(cond, F.lit(name)).otherwise(expr)
     return expr
+
+
+def tag_broken(rows: DataFrame, rules: list[Rule], parents: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``rule``: the name of the first of ``rules`` that each row breaks, else NULL.
+
+    Every row that shares a value of a unique column breaks its rule.
+    ``parents`` has the tables, without repeated keys, that the rules refer to.
+    """
+    columns, broken = rows.columns, []
+    for i, rule in enumerate(rules):
+        value, other = F.col(rule.column), F.col(f"__other{i}")
+        if rule.check == "not_null":
+            test = value.isNull()
+        elif rule.check == "accepted_values":
+            test = ~value.isin(*rule.values)
+        elif rule.check == "unique":
+            shared = rows.groupBy(rule.column).count().where("count > 1").select(value.alias(f"__other{i}"))
+            rows, test = rows.join(shared, value == other, "left"), other.isNotNull()
+        elif rule.check == "relationships":
+            keys = parents[rule.parent].select(F.col(rule.parent_field).alias(f"__other{i}"))
+            rows, test = rows.join(keys, value == other, "left"), value.isNotNull() & other.isNull()
+        elif rule.check == "before_account_opened":
+            opened = parents[rule.parent].select(F.col("account_sk").alias(f"__key{i}"), F.col("opened_date").alias(f"__other{i}"))
+            rows, test = rows.join(opened, F.col("account_sk") == F.col(f"__key{i}"), "left"), value.cast("date") < other
+        else:
+            raise ValueError(f"unknown check {rule.check}")
+        broken.append((f"{rule.column}_{rule.check}", test))
+    return rows.select(*columns, first_broken_rule(broken).cast("string").alias("rule"))

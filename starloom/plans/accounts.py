@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.pools import yearly_disposals
 from starloom.plans.common import table, trades_timed
 from starloom.sources import storage
 from starloom.sources.publish import materialize_table
@@ -127,3 +128,12 @@ from b x join b y on x.customer_id = y.customer_id and x.security_id < y.securit
 join n nx on nx.security_id = x.security_id join n ny on ny.security_id = y.security_id
 group by x.security_id, y.security_id
 """
+
+
+def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proceeds and average purchase cost of the units sold, per account, security and year."""
+    trades = trades_timed(spark, source_dir).where(
+        "account_id is not null and security_id is not null and ts is not null "
+        "and trade_type in ('BUY', 'SELL') and quantity > 0 and price > 0")
+    return yearly_disposals(trades.withColumn("buy", F.col("trade_type") == "BUY"), ["account_id", "security_id"],
+                            ["trade_id", "trade_type"])

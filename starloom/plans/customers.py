@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from starloom.functions.keys import date_key
 from starloom.functions.measures import gross_amount
 from starloom.operators import dimensions as dims
+from starloom.operators.extract_merge import apply_changes, split_conflicting, extract_changes
 from starloom.operators.scd import latest_version, scd2_intervals, version_changes, version_in_force
 from starloom.operators.staging import stage_trades
 from starloom.operators.windows import month_chunk, neighbour_in_order
 from starloom.plans.common import table, trades_timed
+from starloom.sources import storage
+from starloom.sources.publish import materialize_table
 
 HISTORY = ["customer_history_id", "customer_id", "email", "address_line", "city", "postcode", "valid_from"]
 CONTACT = ["email", "address_line", "city", "postcode"]
@@ -256,3 +259,40 @@ with h as (select *, lag(city) over w as prev_city, row_number() over w as rn
 select customer_id, customer_history_id, valid_from, prev_city as from_city, city as to_city
 from h where rn > 1 and upper(trim(city)) is distinct from upper(trim(prev_city))
 """
+
+
+def merge_customer_extract(spark: SparkSession, source_dir: str, day: str = "2026-07-01") -> DataFrame:
+    """Merge the customers table into the contact versions; return the new versions and those that they end.
+
+    Stores the merged versions of all customers, and the customers left out
+    because their rows contradict each other.
+    """
+    root = storage.new_run_folder(spark, "customer-versions")
+    history = table(spark, source_dir, "customer_history").select(*HISTORY)
+    versions = scd2_intervals(history, ["customer_id"], tiebreak="customer_history_id").drop("customer_history_id")
+    extract, conflicting = split_conflicting(table(spark, source_dir, "customers"), "customer_id")
+    changes = materialize_table(
+        extract_changes(extract, versions, "customer_id", CONTACT, _dt.date.fromisoformat(day), "joined_date"), f"{root}/changes")
+    materialize_table(apply_changes(versions, changes, "customer_id"), f"{root}/versions")
+    materialize_table(conflicting, f"{root}/set_aside")
+    return changes
+
+
+MERGE_CUSTOMER_EXTRACT_SQL = """
+with v as (
+  select * from customer_history
+  qualify row_number() over (partition by customer_id order by valid_from desc, customer_history_id desc) = 1),
+rows as (select distinct * from customers),
+c as (select * from rows qualify count(*) over (partition by customer_id) = 1),
+changed as (
+  select c.*, v.email as e, v.address_line as a, v.city as t, v.postcode as p, v.valid_from as since,
+         case when v.customer_id is null then coalesce(c.joined_date, date '2026-07-01')
+              else greatest(date '2026-07-01', v.valid_from) end as start
+  from c left join v on v.customer_id = c.customer_id
+  where v.customer_id is null or c.email is distinct from v.email or c.address_line is distinct from v.address_line
+     or c.city is distinct from v.city or c.postcode is distinct from v.postcode)
+select customer_id, email, address_line, city, postcode, start as valid_from, date '9999-12-31' as valid_to, true as is_current
+from changed
+union all
+select customer_id, e, a, t, p, since, start, false from changed where since is not null
+"""
