@@ -13,7 +13,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import WORD, read, stored, word_count
@@ -57,20 +57,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     holds two pieces of one cluster.  It holds as many pieces of a source as
     matches the source's share of all pieces, at least one: a source has that
     many bits, and its documents are dealt to them.  Pieces without words take
-    no room.  Groups of about ``GROUP`` pieces are packed independently.
+    no room.  Groups of about ``GROUP`` pieces are packed independently.  Rows
+    that repeat a ``doc_id``, or have none, are packed as documents of their own.
     """
-    pieces = stored(pieces.select("doc_id", "source", F.col("cluster").cast("string"), F.coalesce("size", F.lit(0)).cast("long").alias("size")), "pieces")
+    pieces = pieces.select("doc_id", "source", F.col("cluster").cast("string"), F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    # ``row`` and ``copy`` together tell all rows apart, and are the same however the rows are dealt.
+    same = Window.partitionBy("row").orderBy(*pieces.columns)
+    pieces = stored(pieces.withColumn("row", F.xxhash64(*pieces.columns)).withColumn("copy", F.row_number().over(same)), "pieces")
     whole = F.floor(F.col("size") / capacity)
     rest = pieces.where((F.col("size") % capacity > 0) | (F.col("size") == 0)).select(
-        "doc_id", "source", "cluster", (whole * capacity).alias("start"), (F.col("size") % capacity).alias("size"))
+        F.col("doc_id").cast("string"), "source", "cluster", "row", "copy",
+        (whole * capacity).alias("start"), (F.col("size") % capacity).alias("size"))
     full = pieces.where(F.col("size") >= capacity).select(
-        "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), whole - 1)).alias("n")).select(
-        F.concat_ws("-", F.lit("full"), "doc_id", "n").alias("bin_id"), "doc_id",
+        "doc_id", "row", "copy", F.explode(F.sequence(F.lit(0).cast("long"), whole - 1)).alias("n")).select(
+        F.concat_ws("-", F.lit("full"), "row", "copy", "n").alias("bin_id"), "doc_id",
         (F.col("n") * capacity).alias("start"), F.lit(capacity).cast("long").alias("size"))
     groups = pieces.count() // GROUP + 1
 
     def one_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["size", "doc_id", "start"], ascending=[False, True, True], ignore_index=True)
+        rows = rows.sort_values(["size", "row", "copy"], ascending=[False, True, True], ignore_index=True)
         per_bin = max(1.0, len(rows) * capacity / max(1, rows["size"].sum()))
         sources = rows["source"].fillna("").astype(str)
         share = sources.value_counts() / len(rows)
@@ -87,9 +92,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"bin_id": [f"{rows['call'][0]}-{b}" for b in bins], "doc_id": rows["doc_id"],
                              "start": rows["start"], "size": rows["size"]})
 
-    mixed = rest.withColumn("call", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    return full.unionByName(mixed.groupBy("call").applyInPandas(
-        one_group, "bin_id string, doc_id long, start long, size long"))
+    mixed = rest.withColumn("call", F.pmod(F.xxhash64("row", "copy"), F.lit(groups)))
+    # Ids travel as text: pandas would turn whole numbers beside a NULL into floats.
+    packed = mixed.groupBy("call").applyInPandas(one_group, "bin_id string, doc_id string, start long, size long")
+    return full.unionByName(packed.withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def copies_cluster(text: str) -> F.Column:

@@ -173,6 +173,21 @@ def test_packing_keeps_everything_and_separates_clusters(spark, monkeypatch):
     assert packing.pack(spark.createDataFrame([], "doc_id long, source string, cluster long, size long")).count() == 0
 
 
+def test_repeated_and_missing_ids_are_packed_apart(spark):
+    large = 2 ** 60 + 1
+    rows = [(large, "a", 1, 250)] * 3 + [(large, "b", 2, 210)] + [(None, "a", 3, 230), (None, "a", 4, 230)]
+    pieces = spark.createDataFrame(rows, "doc_id long, source string, cluster long, size long")
+    got = packing.pack(pieces, 100).collect()
+    held = defaultdict(int)
+    for r in got:
+        held[r["bin_id"]] += r["size"]
+    assert max(held.values()) <= 100
+    assert sorted(n for n in held.values() if n == 100) == [100] * 12
+    assert sum(r["size"] for r in got if r["doc_id"] == large) == 960 and sum(r["size"] for r in got if r["doc_id"] is None) == 460
+    assert len({r["bin_id"] for r in got if r["doc_id"] == large and r["size"] == 50}) == 3
+    assert sorted(map(str, got)) == sorted(map(str, packing.pack(pieces.repartition(3), 100).collect()))
+
+
 def test_best_fit_takes_tightest_compatible_bin():
     # Bins are left with 10, 20 and 30; the first holds the piece's source, the second its cluster.
     sizes, bits = [90, 80, 70, 10], [(1, 1), (2, 2), (4, 4), (1, 2)]
