@@ -35,29 +35,38 @@ def own_name(docs: DataFrame, name: str) -> str:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    copy = own_name(docs, "copy")
-    return (docs.join(kept, "doc_id", "left_semi")
-            .withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))))
-            .where(F.col(copy) == 1).select(*docs.columns))
+    """One document of each near-duplicate group: that with the smallest id, or one without an id if none has any.
+
+    Only texts decide what is a duplicate, so unrelated documents stay even if
+    they share an id or have none.
+    """
+    row = own_name(docs, "row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"), F.col(row).alias("row"))
+    kept = simhash.near_duplicates(rows.select(key.alias("doc_id"), "text")).where("doc_id = component_id")
+    return rows.join(kept.select(F.col("doc_id.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Every document as often as the mix takes it; rows that share an id share its copies."""
-    copies, row, rows = (own_name(docs, x) for x in ("copies", "row", "rows"))
-    mixed = mixing.mix(docs.select("doc_id", "source", word_count("text").alias("size")))
-    total = mixed.groupBy("doc_id").agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
-    same = Window.partitionBy("doc_id")
+    """Every document as often as the mix takes it.
+
+    Rows that share id, source and size are alike to the mix and share their copies.
+    """
+    key, copies, row, rows = (own_name(docs, x) for x in ("key", "copies", "row", "rows"))
+    size = word_count("text").alias("size")
+    docs_by_key = docs.withColumn(key, F.struct("doc_id", "source", size))
+    mixed = mixing.mix(docs_by_key.select(F.col(key).alias("doc_id"), "source", F.col(key)["size"].alias("size")))
+    total = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
+    same = Window.partitionBy(key)
     own = F.floor((F.col(copies) + F.col(rows) - F.col(row)) / F.col(rows)).cast("int")
-    return (docs.join(total, "doc_id")
+    return (docs_by_key.join(total, key)
             .withColumn(row, F.row_number().over(same.orderBy(F.xxhash64("text")))).withColumn(rows, F.count("*").over(same))
             .withColumn(copies, F.explode(F.array_repeat(F.lit(1), own))).select(*docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The sequence, and the place in its document, of every piece."""
-    return packing.pack(docs.select("doc_id", "source", F.col("doc_id").alias("cluster"), word_count("text").alias("size")))
+    return packing.pack(docs.select("doc_id", "source", packing.copies_cluster("text").alias("cluster"), word_count("text").alias("size")))
 
 
 STAGES = [
