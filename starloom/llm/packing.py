@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import WORD, read, stored, word_count
+from starloom.llm.simhash import near_duplicates
 
 #: Words in a sequence.
 CAPACITY = 2048
@@ -103,7 +104,13 @@ def copies_cluster(text: str) -> F.Column:
     return F.xxhash64(F.lower(F.array_join(F.regexp_extract_all(text, F.lit(f"({WORD})")), " ")))
 
 
+def near_clusters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` (doc_id, source, text) as pieces to pack; near duplicates, whatever their case, share a cluster."""
+    piece = F.struct("doc_id", "source", word_count("text").alias("size"))
+    found = near_duplicates(docs.select(piece.alias("doc_id"), F.lower("text").alias("text")))
+    return found.select("doc_id.*", F.xxhash64("component_id").alias("cluster"))
+
+
 def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sequences for all documents; copies never share one."""
-    docs = read(spark, source_dir, "documents")
-    return pack(docs.select("doc_id", "source", copies_cluster("text").alias("cluster"), word_count("text").alias("size")))
+    """Sequences for all documents; copies and near copies never share one."""
+    return pack(near_clusters(read(spark, source_dir, "documents")))

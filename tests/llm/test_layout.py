@@ -198,3 +198,13 @@ def test_copies_share_a_cluster(spark):
     rows = spark.createDataFrame([("A b\n c",), ("a  B c",), ("ab c",), (None,)], "t string")
     a, b, c, d = (r[0] for r in rows.select(packing.copies_cluster("t")).collect())
     assert a == b != c and F.lit(d) is not None
+
+
+def test_near_copies_share_a_cluster(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(5000)}" for _ in range(2000)]
+    near = [*words[:-1], "other"]
+    rows = [(1, "a", " ".join(words)), (None, "b", " ".join(near).upper()), (3, None, " ".join(words[::-1])), (4, "a", "\u00c9t\u00e9"), (5, "a", "\u00e9t\u00e9 ")]
+    got = {r["doc_id"]: r for r in packing.near_clusters(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert got[1]["cluster"] == got[None]["cluster"] != got[3]["cluster"]
+    assert got[4]["cluster"] == got[5]["cluster"] and got[None]["size"] == 2000 and got[3]["source"] is None
