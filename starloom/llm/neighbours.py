@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.common import read, stored
@@ -27,8 +27,11 @@ RERANKED, LEAST_RERANKED = 0.12, 400
 
 
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS) -> dict[int, np.ndarray]:
-    """At most ``pivots`` vectors of each length among those drawn by a hash of their id."""
-    drawn = vectors.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).toPandas()["embedding"]
+    """At most ``pivots`` vectors of each length, drawn by a hash of their id."""
+    # Spark applies the limit before the shuffle too, so a length's task gets few rows of each partition.
+    place = F.row_number().over(Window.partitionBy(F.size("embedding")).orderBy(F.xxhash64("vec_id"), "vec_id"))
+    drawn = (vectors.select("embedding", place.alias("place")).where(F.col("place") <= pivots)
+             .orderBy("place").toPandas()["embedding"])
     return {size: np.stack(list(rows)).astype(np.float64) for size, rows in drawn.groupby(drawn.map(len))}
 
 

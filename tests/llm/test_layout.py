@@ -128,6 +128,12 @@ def test_nearest_neighbours_recall(spark):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_every_length_gets_pivots(spark):
+    rows = [(i, [float(i), 1.0, 2.0]) for i in range(3000)] + [(5000 + i, [float(i), 1.0]) for i in range(5)]
+    pivots = neighbours.choose_pivots(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    assert {size: len(drawn) for size, drawn in pivots.items()} == {3: neighbours.PIVOTS, 2: 5}
+
+
 @pytest.mark.parametrize("scale", [1.0, 1e5])
 def test_largest_products_are_exact(spark, scale):
     rows, odd = vector_rows(700, 20)
