@@ -13,9 +13,9 @@ the words that follow, and the totals of such parts are added up afterwards.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -25,37 +25,45 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read, stored
 
-#: Bytes between two pieces of a text and between two words of a piece.
-BREAKS, SPACES = b".,;:!?\n\x0b\x0c\r", b" \t"
-PIECES = bytes.maketrans(BREAKS + SPACES, b"\n" * len(BREAKS) + b" " * len(SPACES))
+#: What ends a piece of a text, and a byte that stands for it, which UTF-8 never has.
+BREAKS, BREAK = b".,;:!?\n\x0b\x0c\r", b"\xff"
+PIECES = bytes.maketrans(BREAKS, BREAK * len(BREAKS))
 CELLS = 4096
-#: Suffixes of a group at most, and distinct ones that a worker gathers before it passes them on.
-GROUP, GATHERED = 400_000, 600_000
+#: Suffixes of a group at most, and those that a worker gathers before it passes them on.
+GROUP, GATHERED = 1_000_000, 3_000_000
 #: Language of documents without one.
 UNDETERMINED = "und"
 
 
-def pieces_of(text: str) -> Iterator[list[bytes]]:
-    """The words of each piece of a text that has any, A-Z in lower case."""
-    return filter(None, map(bytes.split, text.encode().lower().translate(PIECES).split(b"\n")))
+def tokens(text: str) -> list[bytes]:
+    """The words of a text, A-Z in lower case, with ``BREAK`` after each piece."""
+    return (text.encode().lower().translate(PIECES).replace(BREAK, b" \xff ") + b" \xff").split()
 
 
-def cell(word: bytes) -> int:
-    return zlib.crc32(word) % CELLS
+def numbering() -> defaultdict[bytes, int]:
+    """Numbers words from 1 in the order in which they are first looked up; ``BREAK`` is 0."""
+    numbers = defaultdict(count(1).__next__)
+    numbers[BREAK] = 0
+    return numbers
+
+
+def checksums(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
 
 
 def count_cells(docs: DataFrame) -> DataFrame:
     """Number of words ``n`` of ``docs`` (lang, text) for each ``lang`` and ``cell``."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                words, cells = Counter(), np.zeros(CELLS, np.int64)
+                words = Counter()
                 for text in texts:
-                    words.update(chain.from_iterable(pieces_of(text)))
-                np.add.at(cells, [cell(w) for w in words], list(words.values()))
+                    words.update(tokens(text))
+                del words[BREAK]
+                cells = np.bincount(checksums(list(words)) % CELLS, list(words.values()), CELLS).astype(np.int64)
                 yield pd.DataFrame({"lang": lang, "cell": np.flatnonzero(cells), "n": cells[cells > 0]})
 
-    return docs.mapInPandas(count, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    return docs.mapInPandas(tally, "lang string, cell int, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
 
 
 def group_cells(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,58 +85,75 @@ def group_cells(sizes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     return first, groups
 
 
-def suffixes(words: list[bytes], longest: int) -> Iterator[bytes]:
-    """What begins at each word, cut to ``longest`` words."""
-    whole = zip(*(words[i:] for i in range(longest)))
-    return map(b" ".join, chain(whole, (words[i:] for i in range(max(0, len(words) - longest + 1), len(words)))))
+def suffixes(numbers: np.ndarray, longest: int) -> np.ndarray:
+    """What begins at each word, a row of ``longest`` numbers, with 0 after the end of its piece."""
+    padded = np.concatenate([numbers, np.zeros(longest, numbers.dtype)])
+    out = np.stack([padded[k:k + len(numbers)] for k in range(longest)], axis=1)
+    for k in range(1, longest):
+        out[out[:, k - 1] == 0, k] = 0
+    return out[out[:, 0] > 0]
+
+
+def merge_equal(rows: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ``rows`` of numbers below ``size``, with the sums of their ``counts``."""
+    key = rows[:, 0].astype(np.int64)
+    for column in rows.T[1:]:
+        if len(key) and int(key.max()) >= 2 ** 62 // size:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * size + column
+    order = np.argsort(key)
+    key = key[order]
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[:len(key)])
+    return rows[order[starts]], np.add.reduceat(counts[order], starts) if len(key) else counts
 
 
 def gather_suffixes(docs: DataFrame, first: np.ndarray, groups: np.ndarray, longest: int) -> DataFrame:
-    """Distinct suffixes of ``docs`` (lang, text) with their counts, as compressed blocks for each ``part`` and ``lang``."""
-    def send(found: dict[str, Counter]) -> pd.DataFrame:
-        rows = []
-        for lang, leaves in found.items():
-            parts: dict[int, list[bytes]] = {}
-            of: dict[bytes, tuple[int, int]] = {}
-            for leaf in leaves:
-                word = leaf.partition(b" ")[0]
-                if word not in of:
-                    of[word] = int(first[c := cell(word)]), int(groups[c])
-                start, spread = of[word]
-                parts.setdefault(start if spread == 1 else start + zlib.crc32(leaf) % spread, []).append(leaf)
-            for part, own in parts.items():
-                counts = np.fromiter(map(leaves.__getitem__, own), np.int64, len(own))
-                pack = zstandard.ZstdCompressor(level=1).compress
-                rows.append((part, lang, pack(b"\n".join(own)), pack(counts.tobytes())))
-        return pd.DataFrame(rows, columns=["part", "lang", "leaves", "counts"])
+    """Distinct suffixes of ``docs`` (lang, text) with their counts, in blocks for each ``part`` and ``lang``.
+
+    A block has its words and, for each suffix, their numbers in that list.
+    """
+    def blocks(lang: str, found: list[np.ndarray], numbers: defaultdict[bytes, int]) -> pd.DataFrame:
+        rows = suffixes(np.concatenate(found), longest)
+        rows, counts = merge_equal(rows, np.ones(len(rows), np.int64), len(numbers))
+        words, sums = np.array(list(numbers), object), checksums(list(numbers))
+        own = sums[rows[:, 0]] % CELLS
+        mixed = sums[rows] @ np.arange(1, 2 * longest, 2)
+        part = first[own] + mixed % groups[own]
+        order = np.argsort(part, kind="stable")
+        rows, counts, part = rows[order], counts[order], part[order]
+        pack, out = zstandard.ZstdCompressor(level=1).compress, []
+        for start, stop in zip(borders := np.flatnonzero(np.diff(part, prepend=-1)), [*borders[1:], len(part)]):
+            used, places = np.unique(rows[start:stop], return_inverse=True)
+            out.append((part[start], lang, pack(b" ".join(words[used])), pack(places.astype("<u4").T.tobytes()), pack(counts[start:stop].tobytes())))
+        return pd.DataFrame(out, columns=["part", "lang", "words", "suffixes", "counts"])
 
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: dict[str, Counter] = {}
-        held = 0
+        found: dict[str, list[np.ndarray]] = defaultdict(list)
+        numbers: dict[str, defaultdict[bytes, int]] = defaultdict(numbering)
+        held: Counter = Counter()
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                leaves = found.setdefault(lang, Counter())
-                held -= len(leaves)
-                for words in pieces_of(text):
-                    leaves.update(suffixes(words, longest))
-                held += len(leaves)
-                if held >= GATHERED:
-                    yield send(found)
-                    found, held = {}, 0
-        if held:
-            yield send(found)
-
-    return docs.mapInPandas(gather, "part long, lang string, leaves binary, counts binary")
-
-
-def subtree_totals(leaves: dict[bytes, int]) -> Counter:
-    """How often each phrase occurs, from the leaves of a suffix tree: a node's total is the sum of those under it."""
-    totals = Counter(leaves)
-    for leaf, n in leaves.items():
-        while (end := leaf.rfind(b" ")) > 0:
-            leaf = leaf[:end]
-            totals[leaf] += n
-    return totals
+                words = tokens(text)
+                found[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.uint32, len(words)))
+                held[lang] += len(words)
+                if held.total() >= GATHERED:
+                    yield from (blocks(x, found[x], numbers[x]) for x in found)
+                    for kept in (found, numbers, held):
+                        kept.clear()
+        yield from (blocks(x, found[x], numbers[x]) for x in found)
+
+    return docs.mapInPandas(gather, "part long, lang string, words binary, suffixes binary, counts binary")
+
+
+def read_blocks(blocks: pd.DataFrame, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all ``blocks``, their suffixes as rows of numbers in that list, and the suffixes' counts."""
+    unpack, numbers, rows = zstandard.ZstdDecompressor().decompress, numbering(), []
+    for words, own in zip(blocks["words"], blocks["suffixes"]):
+        known = unpack(words).split(b" ")
+        places = np.frombuffer(unpack(own), "<u4").reshape(longest, -1).T
+        rows.append(np.fromiter(map(numbers.__getitem__, known), np.uint32, len(known))[places])
+    counts = np.concatenate([np.frombuffer(unpack(c), np.int64) for c in blocks["counts"]])
+    return np.array(list(numbers), object), np.concatenate(rows), counts
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[DataFrame, DataFrame]:
@@ -146,16 +171,17 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> tuple[D
     first, groups = group_cells(sizes, GROUP)
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
-        unpack, out = zstandard.ZstdDecompressor().decompress, []
+        out = []
         for lang, blocks in part.groupby("lang"):
-            leaves = Counter()
-            for own, counts in zip(blocks["leaves"], blocks["counts"]):
-                for leaf, n in zip(unpack(own).split(b"\n"), np.frombuffer(unpack(counts), np.int64).tolist()):
-                    leaves[leaf] += n
-            totals = subtree_totals(leaves)
-            # Totals of a word whose suffixes lie in several groups are parts of a sum yet.
-            kept = [(p, n) for p, n in totals.items() if n >= least or groups[cell(p.partition(b" ")[0])] > 1]
-            out.append(pd.DataFrame({"lang": lang, "phrase": [p.decode() for p, _ in kept], "f": [n for _, n in kept]}))
+            words, nodes, totals = read_blocks(blocks, longest)
+            spread = groups[checksums(list(words)) % CELLS] > 1
+            # From the leaves up: a node's total is the sum of those under it.
+            for depth in range(longest, 0, -1):
+                nodes, totals = merge_equal(nodes[:, :depth], totals, len(words))
+                # Totals above the leaves are parts of a sum yet if the first word's suffixes lie in several groups.
+                kept = (nodes[:, depth - 1] > 0) & ((totals >= least) | (spread[nodes[:, 0]] & (depth < longest)))
+                phrases = [b" ".join(p).decode() for p in words[nodes[kept]]]
+                out.append(pd.DataFrame({"lang": lang, "phrase": phrases, "f": totals[kept]}))
         return pd.concat(out)
 
     found = gather_suffixes(docs, first, groups, longest).groupBy("part").applyInPandas(build, "lang string, phrase string, f long")
