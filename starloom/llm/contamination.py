@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read, stored
 
-#: A word is a run of letters, digits and non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What parts words: ASCII characters other than letters and digits.
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Stands for the document itself among its postings; no word is empty.
 DOCUMENT = ""
@@ -27,7 +27,7 @@ def words(text: Column | str) -> Column:
     # lower() also changes other letters, which only texts with other than ASCII characters have.
     plain = F.octet_length(text) == F.char_length(text)
     text = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.array_remove(F.split(text, GAP), ""), F.array().cast("array<string>"))
 
 
 def build_index(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
