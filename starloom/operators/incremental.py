@@ -6,13 +6,14 @@ the target rows that share their ``trade_bk`` and inserts them.  Rows at or
 before the mark are skipped, so late arrivals and corrections that keep their
 time wait for a full refresh.
 
-The table is stored one folder per trade month.  A batch rewrites only the
-months that receive kept rows or lose replaced rows, and commits a manifest
-that points at the untouched months of the previous version, so the cost of
-a batch follows its size, not the size of the fact.  The mark, the row count
-and the batch's audit are committed in the same manifest as the data:
-readers see the previous or the new version, never a mix, and a stopped run
-restarts from the last committed version.
+The table is stored one folder per trade month.  An index of each month's keys
+tells which months can hold the trades that a batch replaces, so only those are
+searched.  A batch rewrites only the months that receive kept rows or lose
+replaced rows, and commits a manifest that points at the untouched months of
+the previous version, so the cost of a batch follows its size, not the size of
+the fact.  The mark, the row count and the batch's audit are committed in the
+same manifest as the data: readers see the previous or the new version, never a
+mix, and a stopped run restarts from the last committed version.
 """
 
 from __future__ import annotations
@@ -24,18 +25,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import ntz_literal
 from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades
-from starloom.operators.merge import DuplicateKeyError
+from starloom.operators.key_index import parts_with_keys, write_key_index
+from starloom.operators.merge import DuplicateKeyError, merge_upsert
+from starloom.operators.staging import newer_than_mark
 from starloom.sources import storage
 from starloom.sources.publish import PublishedTable, Version
 
 PARTITION = "trade_month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A batch's keys are broadcast to the target scan when the batch keeps at
-# most this many rows (its size is counted first); beyond it the scan and the
-# batch are shuffle-joined.
-BROADCAST_KEYS_LIMIT = 2_000_000
 
 
 @dataclass
@@ -98,15 +96,33 @@ class IncrementalFactLoad:
         observed = _with_month(self._facts(staged_trades)).observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max("trade_timestamp").alias("mark"))
 
-        def figures():
+        def figures(parts: list[str]) -> dict:
             m = obs.get
-            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"])}
+            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"]), "keys": self._index(parts)}
 
         return self.table.publish(observed, partition_by=PARTITION,
                                   meta={"kind": kind, "audit": None}, finalize=figures)
 
-    def apply_batch(self, staged_batch: DataFrame, batch_id: int,
-                    skipped_sink: str | None = None, mark: str | None = None,
+    def _index(self, parts: list[str]) -> dict[str, list[int]]:
+        """Index the keys of newly written months, beside them."""
+        if not parts:
+            return {}
+        folder = parts[0].rsplit("/", 1)[0]
+        month = F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION))
+        keys = _with_month(self.spark.read.schema(FACT_SCHEMA).parquet(*parts).select("trade_bk", "date_sk")).select(
+            F.concat(F.lit(f"{folder}/{PARTITION}="), month).alias("part"), F.col("trade_bk").alias("key"))
+        return write_key_index(keys, f"{folder}/_keys")
+
+    def months_with(self, ids: DataFrame, version: Version) -> list[str]:
+        """Folders of the months of ``version`` that may hold any of ``ids`` (trade_id)."""
+        bounds = version.meta["keys"]
+        if not bounds:
+            return []
+        folders = sorted({p.rsplit("/", 1)[0] for p in bounds})
+        index = self.spark.read.schema("part string, slices int, slice long, bits binary").parquet(*[f"{f}/_keys" for f in folders])
+        return parts_with_keys(ids.select(F.col("trade_id").alias("key")), index, bounds)
+
+    def apply_batch(self, staged_batch: DataFrame, batch_id: int, mark: str | None = None,
                     meta: dict | None = None) -> BatchAudit:
         """Apply one batch of staged feed rows and return its audit.
 
@@ -114,87 +130,54 @@ class IncrementalFactLoad:
         the target's own mark.  ``meta`` adds entries to the manifest.
 
         Raises :class:`DuplicateKeyError`, leaving the target untouched, when a
-        trade_id repeats among the kept rows.  With ``skipped_sink`` the rows
-        the mark skipped are written there under ``batch_id=<n>``.
+        trade_id repeats among the kept rows.
         """
         base = self.current()
         if base is None:
             raise RuntimeError("the target has no committed version; build it first")
         reached = _ts_parse(base.meta.get("mark"))
         mark = _ts_parse(mark) if mark is not None else reached
-        ts = F.col("trade_timestamp")
-        keep = F.coalesce(ts > ntz_literal(mark), F.lit(False)) if mark is not None else F.lit(False)
+        kept = newer_than_mark(staged_batch, "trade_timestamp", mark)
         month = (F.year("trade_date") * 100 + F.month("trade_date")).cast("int")
 
-        # One pass over the batch: sizes, duplicate test, new mark, months touched.
-        stats = staged_batch.agg(
-            F.count(F.lit(1)).alias("received"),
-            F.count(F.when(keep, 1)).alias("kept"),
-            F.countDistinct(F.when(keep, F.col("trade_id"))).alias("kept_ids"),
-            F.count(F.when(keep & F.col("trade_id").isNull(), 1)).alias("kept_null_ids"),
-            F.max(F.when(keep, ts)).alias("kept_max"),
-            F.collect_set(F.when(keep, F.coalesce(month, F.lit(-1)))).alias("months"),
-        ).first()
-        received, kept_n = int(stats["received"]), int(stats["kept"])
-        if kept_n - int(stats["kept_null_ids"]) != int(stats["kept_ids"]):
+        # One pass over what is kept: size, duplicate test, new mark, months touched.
+        received = staged_batch.count()
+        stats = kept.agg(
+            F.count(F.lit(1)).alias("kept"), F.count("trade_id").alias("ids"),
+            F.countDistinct("trade_id").alias("distinct_ids"), F.max("trade_timestamp").alias("latest"),
+            F.collect_set(F.coalesce(month, F.lit(-1))).alias("months")).first()
+        kept_n = int(stats["kept"])
+        if stats["ids"] != stats["distinct_ids"]:
             raise DuplicateKeyError(f"batch {batch_id} repeats a trade_id among its kept rows")
 
-        target = self.read(base)
-        kept = staged_batch.where(keep)
-        kept_ids = kept.where(F.col("trade_id").isNotNull()).select(F.col("trade_id").alias("__id"))
-        if kept_n <= BROADCAST_KEYS_LIMIT:
-            kept_ids = F.broadcast(kept_ids)
-
-        # Target rows that kept rows replace, counted per month (a narrow scan
-        # of two columns).
-        hits = (_with_month(target.select("trade_bk", "date_sk"))
-                .join(kept_ids, F.col("trade_bk") == F.col("__id"), "left_semi")
-                .groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()) if kept_n else []
+        # Target rows that kept rows replace, counted in the months that can have any.
+        searched = self.months_with(kept, base) if kept_n else []
+        hits = (_with_month(self.spark.read.schema(FACT_SCHEMA).parquet(*searched).select("trade_bk", "date_sk"))
+                .join(kept.select(F.col("trade_id").alias("trade_bk")), "trade_bk", "left_semi")
+                .groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()) if searched else []
         replaced_n = sum(int(r["n"]) for r in hits)
         months = {None if m == -1 else m for m in stats["months"]} | {r[PARTITION] for r in hits}
 
-        if skipped_sink is not None:
-            self._write_skipped(staged_batch.where(~keep), received - kept_n, target, batch_id, mark,
-                                skipped_sink)
-
-        mark_after = max([m for m in (reached, stats["kept_max"]) if m is not None], default=None)
+        mark_after = max([m for m in (reached, stats["latest"]) if m is not None], default=None)
         audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
         meta = {**(meta or {}), "kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
-                "mark": _ts_text(mark_after),
+                "mark": _ts_text(mark_after), "keys": base.meta["keys"],
                 "audit": {**asdict(audit), "mark_before": _ts_text(mark), "mark_after": _ts_text(mark_after)}}
         if not months:
             self.table.recommit(base, meta)
             return audit
 
         names = {_part_name(m) for m in months}
-        old_parts = [p for p in base.parts if p.rstrip("/").rsplit("/", 1)[-1] in names]
-        new_rows = self._facts(kept)
+        old_parts = [p for p in base.parts if p.rsplit("/", 1)[-1] in names]
+        content = self._facts(kept)
         if old_parts:
-            old = self.spark.read.schema(FACT_SCHEMA).parquet(*old_parts)
-            survivors = old.join(kept_ids, F.col("trade_bk") == F.col("__id"), "left_anti")
-            content = survivors.unionByName(new_rows)
-        else:
-            content = new_rows
-        self.table.publish_partitions(_with_month(content), PARTITION, names, base, meta)
-        return audit
+            content = merge_upsert(self.spark.read.schema(FACT_SCHEMA).parquet(*old_parts), content, ["trade_bk"], check=False)
 
-    def _write_skipped(self, skipped: DataFrame, skipped_n: int, target: DataFrame, batch_id: int,
-                       mark, sink: str):
-        # Which skipped IDs the target holds: the target's key column is
-        # semi-joined with the skipped IDs (broadcast when few, by count),
-        # so only matching keys leave the scan.
-        ids = skipped.where(F.col("trade_id").isNotNull()).select(F.col("trade_id").alias("__k")).distinct()
-        if skipped_n <= BROADCAST_KEYS_LIMIT:
-            ids = F.broadcast(ids)
-        known = (target.select(F.col("trade_bk").alias("__k"))
-                 .join(ids, "__k", "left_semi").distinct())
-        out = (skipped.join(known, F.col("trade_id") == F.col("__k"), "left")
-               .select("trade_id", F.lit(batch_id).cast("int").alias("batch_id"), "trade_timestamp",
-                       ntz_literal(mark).alias("mark"),
-                       F.col("__k").isNotNull().alias("known")))
-        # The folder belongs to this batch of this load; a retry after a stop
-        # rewrites it before the batch commits.
-        out.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        def figures(parts: list[str]) -> dict:
+            return {"keys": {p: b for p, b in meta["keys"].items() if p not in old_parts} | self._index(parts)}
+
+        self.table.publish_partitions(_with_month(content), PARTITION, names, base, meta, finalize=figures)
+        return audit
 
     def audits(self) -> list[dict]:
         """Audits of the committed batch versions, oldest first."""

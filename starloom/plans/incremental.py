@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StructField, StructType,
-                               TimestampNTZType)
 
-from starloom.functions.dates import trade_time
+from starloom.functions.dates import ntz_literal, trade_time
 from starloom.operators.incremental import IncrementalFactLoad
+from starloom.operators.merge import assert_unique_keys, high_water_mark, latest_images, merge_upsert
 from starloom.operators.staging import stage_trade_increments, stage_trades
 from starloom.plans import marts
 from starloom.plans.common import table
@@ -27,7 +28,7 @@ def fact_loader(spark: SparkSession, source_dir: str, root: str) -> IncrementalF
 
 
 def run_incremental_load(spark: SparkSession, source_dir: str, loader: IncrementalFactLoad,
-                         skipped_sink: str | None = None, stop_after: int | None = None) -> list:
+                         stop_after: int | None = None) -> list:
     """First run when the target is missing or empty, then every feed batch in order.
 
     Re-running applies the batches again; their rows all lie at or before
@@ -39,11 +40,9 @@ def run_incremental_load(spark: SparkSession, source_dir: str, loader: Increment
     feed = stage_trade_increments(table(spark, source_dir, "trade_increments"))
     batch_ids = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect()
                        if r["batch_id"] is not None)
-    applied = {a["batch_id"] for a in loader.audits()}
     audits = []
     for b in batch_ids:
-        sink = skipped_sink if b not in applied else None
-        audits.append(loader.apply_batch(feed.where(F.col("batch_id") == b), b, sink))
+        audits.append(loader.apply_batch(feed.where(F.col("batch_id") == b), b))
         if stop_after is not None and b >= stop_after:
             break
     return audits
@@ -65,56 +64,78 @@ def resume_incremental_load(spark: SparkSession, source_dir: str, stop_after: in
     return restarted.read()
 
 
-AUDIT_SCHEMA = StructType([
-    StructField("batch_id", IntegerType()), StructField("mark_before", TimestampNTZType()),
-    StructField("mark_after", TimestampNTZType()), StructField("rows_received", LongType()),
-    StructField("rows_loaded", LongType()), StructField("rows_replaced", LongType()),
-    StructField("rows_skipped", LongType()),
-])
+@dataclass
+class Forecast:
+    """What loading a feed past the high-water mark does, told without storing the fact."""
+    marks: DataFrame  # batch_id, rows_received, mark_before, mark_after
+    rows: DataFrame   # the feed's batch_id, trade_id and trade_timestamp with mark and kept
+    held: DataFrame   # trade_id and its number of rows in trades, for the feed's trades
 
 
-def incremental_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per batch: the marks before and after, rows received, loaded, replaced and skipped."""
-    loader = fact_loader(spark, source_dir, storage.new_run_folder(spark, "incremental_load_audit"))
-    audits = run_incremental_load(spark, source_dir, loader)
-    rows = [(a.batch_id, a.mark_before, a.mark_after, a.rows_received, a.rows_loaded,
-             a.rows_replaced, a.rows_skipped) for a in audits]
-    return spark.createDataFrame(rows, AUDIT_SCHEMA)
+def forecast_load(spark: SparkSession, source_dir: str) -> Forecast:
+    """Follow the mark through the feed's batches.
 
+    A batch meets the greatest time of trades and all earlier batches: every
+    earlier row beyond the mark was loaded, and no other can move it.  Trades
+    without any time leave no mark, and then nothing is loaded.  Raises
+    :class:`DuplicateKeyError` when a batch repeats a trade_id among the rows
+    that it would keep, as the load does.
+    """
+    trades = stage_trades(table(spark, source_dir, "trades"))
+    feed = stage_trade_increments(table(spark, source_dir, "trade_increments")).where("batch_id is not null")
+    first = high_water_mark(trades, "trade_timestamp")
+    start = F.lit(None).cast("timestamp_ntz") if first is None else ntz_literal(first)
+    # One row per batch.
+    so_far = Window.orderBy("batch_id")
+    before, after = (F.when(start.isNotNull(), F.greatest(start, F.max("latest").over(so_far.rowsBetween(Window.unboundedPreceding, end))))
+                     for end in (-1, 0))
+    marks = feed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_received"), F.max("trade_timestamp").alias("latest")).select(
+        "batch_id", "rows_received", before.alias("mark_before"), after.alias("mark_after"))
+    rows = feed.join(marks, "batch_id").select(
+        "batch_id", "trade_id", "trade_timestamp", F.col("mark_before").alias("mark"),
+        F.coalesce(F.col("trade_timestamp") > F.col("mark_before"), F.lit(False)).alias("kept"))
+    assert_unique_keys(rows.where("kept"), ["batch_id", "trade_id"])
+    held = trades.join(feed.select("trade_id"), "trade_id", "left_semi").groupBy("trade_id").agg(F.count(F.lit(1)).alias("held"))
+    return Forecast(marks, rows, held)
 
-SKIPPED_SCHEMA = StructType([
-    StructField("trade_id", LongType()), StructField("batch_id", IntegerType()),
-    StructField("trade_timestamp", TimestampNTZType()), StructField("mark", TimestampNTZType()),
-    StructField("known", BooleanType()),
-])
+
+def incremental_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per batch: the marks before and after, rows received, loaded, replaced and skipped."""
+    load = forecast_load(spark, source_dir)
+    # A kept row replaces the one that an earlier batch brought, or else the trade's rows in trades.
+    earlier = F.lag("batch_id").over(Window.partitionBy("trade_id").orderBy("batch_id"))
+    kept = load.rows.where("kept").withColumn("earlier", earlier).join(load.held, "trade_id", "left")
+    replaced = F.when(F.col("trade_id").isNull(), 0).when(F.col("earlier").isNotNull(), 1).otherwise(F.coalesce("held", F.lit(0)))
+    loaded = kept.groupBy("batch_id").agg(F.count(F.lit(1)).alias("loaded"), F.sum(replaced).alias("replaced"))
+    n = F.coalesce("loaded", F.lit(0))
+    return load.marks.join(loaded, "batch_id", "left").select(
+        "batch_id", "mark_before", "mark_after", "rows_received", n.alias("rows_loaded"),
+        F.coalesce("replaced", F.lit(0)).alias("rows_replaced"), (F.col("rows_received") - n).alias("rows_skipped"))
 
 
 def skipped_increment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed rows the mark skipped, with the mark they met and whether the target knew them."""
-    root = storage.new_run_folder(spark, "skipped_increment_rows")
-    loader = fact_loader(spark, source_dir, root)
-    run_incremental_load(spark, source_dir, loader, skipped_sink=f"{root}/skipped")
-    parts = [f"{root}/skipped/{n}" for n in storage.list_names(spark, f"{root}/skipped")
-             if n.startswith("batch_id=")]
-    if not parts:
-        return spark.createDataFrame([], SKIPPED_SCHEMA)
-    return spark.read.schema(SKIPPED_SCHEMA).parquet(*parts)
+    load = forecast_load(spark, source_dir)
+    brought = load.rows.where("kept").groupBy("trade_id").agg(F.min("batch_id").alias("brought"))
+    known = F.col("held").isNotNull() | F.coalesce(F.col("brought") < F.col("batch_id"), F.lit(False))
+    return (load.rows.where(~F.col("kept")).join(load.held, "trade_id", "left").join(brought, "trade_id", "left")
+            .select("trade_id", "batch_id", "trade_timestamp", "mark", known.alias("known")))
 
 
-def current_source_trades(spark: SparkSession, source_dir: str) -> DataFrame:
+def current_source_trades(spark: SparkSession, source_dir: str, until: int | None = None) -> DataFrame:
     """Raw trades with every feed change applied: the source's current state.
 
     Trades untouched by the feed stay as they are (repeats kept); every
-    trade in the feed takes its image from the greatest batch.
+    trade in the feed takes its image from the greatest batch.  With ``until``
+    the feed counts up to that batch only, which gives the state known then.
     """
     t = table(spark, source_dir, "trades")
     t = t.select(*TRADE_COLUMNS[:-1],
                  trade_time("trade_timestamp", t.schema["trade_timestamp"].dataType).alias("trade_timestamp"))
-    f = table(spark, source_dir, "trade_increments")
-    latest = (f.groupBy("trade_id").agg(F.max(F.struct("batch_id", *TRADE_COLUMNS[1:])).alias("v"))
-              .select("trade_id", *[F.col(f"v.{c}").alias(c) for c in TRADE_COLUMNS[1:]]))
-    untouched = t.join(f.select("trade_id").distinct(), "trade_id", "left_anti")
-    return untouched.select(*TRADE_COLUMNS).unionByName(latest.select(*TRADE_COLUMNS))
+    f = table(spark, source_dir, "trade_increments").select(*TRADE_COLUMNS, "batch_id")
+    if until is not None:
+        f = f.where(F.col("batch_id") <= until)
+    return merge_upsert(t, latest_images(f, "trade_id", "batch_id"), ["trade_id"], check=False)
 
 
 def current_trades(spark: SparkSession, source_dir: str) -> DataFrame:

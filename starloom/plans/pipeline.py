@@ -53,7 +53,7 @@ def build_warehouse(spark: SparkSession, sources, out: str, calendar=(dims.CALEN
         t = PublishedTable(spark, f"{out.rstrip('/')}/{name}", df.schema)
         obs = Observation(f"rows_{name}")
         v = t.publish(df.observe(obs, F.count(F.lit(1)).alias("rows")),
-                      finalize=lambda o=obs: {"rows": int(o.get["rows"])})
+                      finalize=lambda _, o=obs: {"rows": int(o.get["rows"])})
         counts[name] = int(v.meta["rows"])
         stored[name] = t.read(v)
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.operators.merge import UpsertTable
 from starloom.operators.staging import stage_trade_increments
 from starloom.sources import storage
 from starloom.sources.publish import PublishedTable
@@ -22,7 +23,6 @@ from starloom.sources.schemas import TRADE_INCREMENTS
 
 FEED_COLUMNS = ["trade_id", "account_id", "security_id", "trade_type", "quantity", "price",
                 "trade_timestamp", "batch_id"]
-BUCKET = "bucket"
 
 
 def feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -40,64 +40,21 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def latest_images(df: DataFrame, key: str = "trade_id", order: str = "batch_id") -> DataFrame:
-    """One row per key: the image with the greatest ``order`` (partially aggregated)."""
-    rest = [c for c in df.columns if c not in (key, order)]
-    packed = F.max(F.struct(order, *rest)).alias("__v")
-    return df.groupBy(key).agg(packed).select(key, *[F.col(f"__v.{c}").alias(c) for c in [order] + rest])
-
-
-class LatestImageSink:
-    """Upserts micro-batches into a table that holds each trade's newest image.
-
-    The table is split into hash buckets of the key; a micro-batch rewrites
-    only the buckets its keys fall in.  A row from a lower batch never
-    replaces a newer image, whatever order the rows arrive in.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.table = PublishedTable(spark, root, None)
-        self.buckets = buckets
-
-    def _bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64("trade_id"), F.lit(self.buckets)).cast("int"))
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        base = self.table.current()
-        if base is not None and int(base.meta.get("epoch", -1)) >= epoch_id:
-            return  # this micro-batch is already in the table
-        incoming = self._bucket(latest_images(batch.select(*FEED_COLUMNS)))
-        touched = [r[BUCKET] for r in incoming.select(BUCKET).distinct().collect()]
-        meta = {"epoch": epoch_id}
-        if base is None:
-            self.table.schema = batch.select(*FEED_COLUMNS).schema
-            self.table.publish(incoming, partition_by=BUCKET, meta=meta)
-            return
-        if not touched:
-            self.table.recommit(base, meta)
-            return
-        names = {f"{BUCKET}={b}" for b in touched}
-        old_parts = [p for p in base.parts if p.rstrip("/").rsplit("/", 1)[-1] in names]
-        merged = incoming.drop(BUCKET)
-        if old_parts:
-            old = self.spark.read.schema(merged.schema).parquet(*old_parts)
-            merged = latest_images(old.unionByName(merged))
-        self.table.publish_partitions(self._bucket(merged), BUCKET, names, base, meta)
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
-
-
 def upsert_latest_images(spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed into a table of latest trade images and return the table."""
-    sink = LatestImageSink(spark, table_root)
+    latest = UpsertTable(spark, table_root, "trade_id", "batch_id")
+
+    def upsert(batch: DataFrame, epoch_id: int) -> None:
+        done = latest.table.current()
+        if done is None or done.meta["epoch"] < epoch_id:  # else this micro-batch is already in the table
+            latest.upsert(batch.select(*FEED_COLUMNS), {"epoch": epoch_id})
+
     q = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream
-         .foreachBatch(sink).option("checkpointLocation", checkpoint)
+         .foreachBatch(upsert).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return sink.read()
+    return latest.read()
 
 
 def batch_totals(spark: SparkSession, feed_path: str, securities: DataFrame, out_root: str,

@@ -5,9 +5,11 @@ import tempfile
 
 import pytest
 
+from starloom.operators import key_index
 from starloom.operators.merge import DuplicateKeyError
 from starloom.plans import incremental as I
-from starloom.sources import publish
+from starloom.sources import publish, storage
+from tests.compare import assert_matches
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -68,7 +70,6 @@ def test_repeated_key_in_batch_is_rejected_and_target_untouched(spark):
     trades = [(1, 10.0, MARK)]
     feed = [(7, 70.0, MARK + dt.timedelta(days=1), 1), (7, 71.0, MARK + dt.timedelta(days=2), 1)]
     d = _source(spark, trades, feed)
-    from starloom.sources import storage
 
     root = storage.new_run_folder(spark, "dup")
     loader = I.fact_loader(spark, d, root)
@@ -86,7 +87,6 @@ def test_stop_between_write_and_commit_then_restart(spark, monkeypatch):
     d = _source(spark, trades, feed)
     expected = _rows(I.fact_trades_incremental(spark, d))
 
-    from starloom.sources import storage
 
     root = storage.new_run_folder(spark, "crash")
     loader = I.fact_loader(spark, d, root)
@@ -119,7 +119,6 @@ def test_empty_target_loads_everything(spark):
     d = _source(spark, trades, [(2, 20.0, MARK - dt.timedelta(days=400), 1)])
     from starloom.operators.staging import stage_trades
     from starloom.plans.common import table
-    from starloom.sources import storage
 
     root = storage.new_run_folder(spark, "empty")
     loader = I.fact_loader(spark, d, root)
@@ -136,7 +135,6 @@ def test_batch_rewrites_only_the_months_it_touches(spark):
     # Batch 1: a new trade in July and a correction that moves trade 2 out of February.
     feed = [(5, 50.0, dt.datetime(2026, 7, 1), 1), (2, 21.0, dt.datetime(2026, 7, 2), 1)]
     d = _source(spark, trades, feed)
-    from starloom.sources import storage
 
     root = storage.new_run_folder(spark, "parts")
     loader = I.fact_loader(spark, d, root)
@@ -158,3 +156,62 @@ def test_batch_rewrites_only_the_months_it_touches(spark):
     assert "trade_month=202602" not in after_m
     assert after_m["trade_month=202607"] != before_m.get("trade_month=202607")
     assert after.meta["rows"] == 5
+
+
+def test_batch_searches_only_months_that_can_hold_its_keys(spark, monkeypatch):
+    trades = [(100 * m + i, 10.0, dt.datetime(2025, m, 1 + i)) for m in range(1, 13) for i in range(20)] + [(5000, 1.0, MARK)]
+    # One correction of a trade in March, one of a trade in September, and new trades.
+    feed = [(305, 11.0, MARK + dt.timedelta(days=1), 1), (907, 12.0, MARK + dt.timedelta(days=2), 1)] + [
+        (6000 + i, 1.0, MARK + dt.timedelta(days=3), 1) for i in range(50)]
+    d = _source(spark, trades, feed)
+    loader = I.fact_loader(spark, d, storage.new_run_folder(spark, "searched"))
+    searched, months_with = [], loader.months_with
+    monkeypatch.setattr(loader, "months_with", lambda *a: searched.append(months_with(*a)) or searched[-1])
+    audit, = I.run_incremental_load(spark, d, loader)
+    assert sorted(p.rsplit("=", 1)[-1] for p in searched[0]) == ["202503", "202509"]
+    assert (audit.rows_loaded, audit.rows_replaced) == (52, 2)
+    assert loader.read().count() == len(trades) + 50
+    # The index follows the data: the moved trades are now found in July.
+    ids = spark.createDataFrame([(305,), (6001,), (None,)], "trade_id bigint")
+    assert [p.rsplit("=", 1)[-1] for p in months_with(ids, loader.current())] == ["202607"]
+
+
+def test_index_never_misses_a_key(spark, tmp_path):
+    rows = spark.range(0, 60_000, 3).selectExpr("concat('p', id % 7) part", "id * 7919 key").unionByName(
+        spark.createDataFrame([("p0", None), ("small", 5), (None, 1)], "part string, key bigint").where("part is not null"))
+    bounds = key_index.write_key_index(rows, f"{tmp_path}/keys")
+    assert bounds["small"] == [5, 5, 1] and bounds["p1"][2] == 2
+    index = spark.read.parquet(f"{tmp_path}/keys")
+    for i in (0, 3, 6, 59_997):
+        found = key_index.parts_with_keys(spark.createDataFrame([(i * 7919,)], "key bigint"), index, bounds)
+        assert f"p{i % 7}" in found
+    absent = spark.range(1, 3000, 3).selectExpr("id * 7919 key")
+    passed = sum(len(key_index.parts_with_keys(absent.where(f"key = {i * 7919}"), index, bounds)) for i in range(1, 60, 3))
+    assert passed <= 20 * 7 * 0.1
+    assert key_index.parts_with_keys(absent, index, {}) == []
+
+
+@pytest.mark.parametrize("broadcast", ["-1", "10m"])
+def test_either_join_gives_the_same_fact(spark, small_dir, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        assert_matches(I.fact_trades_incremental(spark, small_dir), I.FACT_TRADES_INCREMENTAL_SQL, small_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_reports_of_the_load_agree_with_the_load(spark):
+    trades = [(1, 10.0, dt.datetime(2026, 3, 1)), (1, 10.0, dt.datetime(2026, 3, 1)), (2, 20.0, MARK), (9, 1.0, None)]
+    day = lambda n: MARK + dt.timedelta(days=n)
+    feed = [(1, 1.0, day(1), 1), (3, 1.0, day(2), 1), (3, 2.0, day(1), 2), (1, 3.0, day(3), 2), (4, 1.0, None, 2), (3, 4.0, day(9), 4), (2, 1.0, day(9), 5)]
+    d = _source(spark, trades, feed)
+    loader = I.fact_loader(spark, d, storage.new_run_folder(spark, "audited"))
+    want = [tuple(vars(a).values()) for a in I.run_incremental_load(spark, d, loader)]
+    assert sorted(map(tuple, I.incremental_load_audit(spark, d).collect())) == want
+    assert {(r.trade_id, r.batch_id, r.mark, r.known) for r in I.skipped_increment_rows(spark, d).collect()} == {
+        (3, 2, day(2), True), (4, 2, day(2), False), (2, 5, day(9), True)}
+    undated = _source(spark, [(1, 1.0, None)], feed)
+    assert {r.rows_loaded for r in I.incremental_load_audit(spark, undated).collect()} == {0}
+    with pytest.raises(DuplicateKeyError):
+        I.incremental_load_audit(spark, _source(spark, trades, [*feed, (1, 2.0, day(1), 1)]))

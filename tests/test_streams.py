@@ -3,6 +3,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.operators.merge import latest_images
 from starloom.plans import analytics as A
 from starloom.plans import incremental as I
 from starloom.plans import streams as S
@@ -38,7 +39,7 @@ def test_upsert_keeps_newest_image_whatever_the_arrival_order(spark, small_dir):
     out = feeds.upsert_latest_images(spark, f"{root}/feed", f"{root}/t", f"{root}/ck",
                                      max_files_per_trigger=1)
     expected = spark.read.parquet(f"{small_dir}/trade_increments.parquet")
-    expected = feeds.latest_images(expected.select(*feeds.FEED_COLUMNS))
+    expected = latest_images(expected.select(*feeds.FEED_COLUMNS), "trade_id", "batch_id")
     ok, msg = rows_equal(out.select(*feeds.FEED_COLUMNS).collect(),
                          expected.select(*feeds.FEED_COLUMNS).collect(), feeds.FEED_COLUMNS)
     assert ok, msg
@@ -50,8 +51,8 @@ def test_upsert_restart_neither_loses_nor_repeats(spark, small_dir):
     feeds.upsert_latest_images(spark, f"{root}/feed", f"{root}/t", f"{root}/ck", max_files_per_trigger=1)
     _land_feed_in_pieces(spark, small_dir, f"{root}/feed", [4, 5, 6])
     out = feeds.upsert_latest_images(spark, f"{root}/feed", f"{root}/t", f"{root}/ck", max_files_per_trigger=1)
-    expected = feeds.latest_images(
-        spark.read.parquet(f"{small_dir}/trade_increments.parquet").select(*feeds.FEED_COLUMNS))
+    expected = latest_images(
+        spark.read.parquet(f"{small_dir}/trade_increments.parquet").select(*feeds.FEED_COLUMNS), "trade_id", "batch_id")
     assert out.count() == expected.count()
     assert out.select(*feeds.FEED_COLUMNS).exceptAll(expected.select(*feeds.FEED_COLUMNS)).count() == 0
 
