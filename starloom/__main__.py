@@ -8,7 +8,8 @@
     python -m starloom check   --warehouse DIR            run the 24 quality rules
                                --queries DIR              and the checks in its .sql files
 
-``--source`` is a folder with one ``<table>.parquet`` per operational table.
+``--source`` is a folder with one ``<table>.parquet`` per operational table;
+``extract`` also takes a database's JDBC address, whose driver Spark must have.
 Each command prints its result table; ``check`` exits with status 1 when a
 rule fails.  A file of ``--queries`` holds one query that selects bad rows and
 names its tables in braces, as in ``select * from {fact_trades} where price < 0``.  The session comes from ``spark-submit`` or a local default.
@@ -68,7 +69,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session()
     if args.command == "extract":
-        result = ingest.extract_snapshot(spark, args.source, args.out)
+        source = Sources.database(args.source) if args.source.startswith("jdbc:") else args.source
+        result = ingest.extract_snapshot(spark, source, args.out)
     elif args.command == "land":
         snap = Sources({n: f"{args.snapshot.rstrip('/')}/{n}" for n in OPERATIONAL_TABLES})
         result = ingest.land_raw(spark, snap, args.root, args.prefix)
@@ -79,9 +81,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "feed":
         loader = incremental.fact_loader(spark, args.source, args.out)
         audits = incremental.run_incremental_load(spark, args.source, loader)
-        rows = [(a.batch_id, a.mark_before, a.mark_after, a.rows_received, a.rows_loaded,
-                 a.rows_replaced, a.rows_skipped) for a in audits]
-        result = spark.createDataFrame(rows, incremental.AUDIT_SCHEMA)
+        result = spark.createDataFrame([tuple(vars(a).values()) for a in audits], incremental.AUDIT_COLUMNS)
     else:
         marts = pipeline.read_warehouse(spark, args.warehouse)
         rows = quality_report(marts).collect()

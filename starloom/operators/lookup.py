@@ -26,38 +26,34 @@ class KeyLookup:
     derive: Callable[[Column], Column] | None = None
 
 
-def one_per_key(df: DataFrame, key: str, *values: Column) -> DataFrame:
-    """One row per ``key`` with the aggregated ``values``, for a join with a skewed table.
-
-    An aggregation on the key alone would leave its rows already placed for the
-    join, and adaptive execution only splits a hot key if both sides are
-    shuffled for the join itself.  So the rows are aggregated under the key and
-    a number derived from it.
+def join_lookup(rows: DataFrame, key: str, lookup: DataFrame, *values: Column) -> DataFrame:
+    """``rows`` with the aggregated ``values`` of the ``lookup`` rows that share their ``key``, else NULL.
+
+    The lookup is reduced to one row per key first, so it never multiplies a
+    row, and Spark leaves the join out when no value is used.  That aggregation
+    would leave its rows already placed for a join on the key alone, and
+    adaptive execution only splits a hot key if both sides are shuffled for the
+    join itself.  So the join also compares a number derived from the key.
     """
-    spread = F.pmod(F.hash(key), F.lit(1024)).alias("__spread")
-    return df.groupBy(key, spread).agg(F.lit(True).alias("__found"), *values).drop("__spread")
+    found = lookup.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(*values)
+    found = found.withColumn("__spread", F.pmod(F.hash("__key"), F.lit(1024)))
+    same = (F.col(key) == F.col("__key")) & (F.pmod(F.hash(key), F.lit(1024)) == F.col("__spread"))
+    return rows.join(found, same, "left").drop("__key", "__spread")
 
 
 def lookup_surrogate_keys(fact: DataFrame, lookups: list[KeyLookup]) -> DataFrame:
     """One left equi-join per dimension; orphans stay with a NULL key.
 
-    Each dimension is reduced to one row per business key first, so a repeated
-    dimension row never multiplies a fact row; the surrogate keys here are
-    functions of the business key, so there is one per key.  Spark chooses broadcast or
-    sort-merge from the dimension's measured size, and adaptive execution
-    splits a business key that carries a large share of the fact.
+    The surrogate keys here are functions of the business key, so there is one
+    per key.  Spark chooses broadcast or sort-merge from the dimension's
+    measured size, adaptive execution splits a business key that carries a
+    large share of the fact, and a lookup whose key is not used costs nothing.
     """
-    out = fact
     for lk in lookups:
-        present = lk.dim.where(F.col(lk.dim_bk).isNotNull())
-        if lk.derive is not None:
-            keys = one_per_key(present.select(F.col(lk.dim_bk).alias("__bk")), "__bk").drop("__found")
-            out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
-                   .withColumn(lk.out_col, F.when(F.col("__bk").isNotNull(), lk.derive(F.col(lk.fact_col))))
-                   .drop("__bk"))
-            continue
-        keys = one_per_key(present.select(F.col(lk.dim_bk).alias("__bk"), F.col(lk.dim_sk).alias("__sk")),
-                           "__bk", F.max("__sk").alias("__sk")).drop("__found")
-        out = (out.join(keys, out[lk.fact_col] == keys["__bk"], "left")
-               .drop("__bk").withColumnRenamed("__sk", lk.out_col))
-    return out
+        dim = lk.dim.select(F.col(lk.dim_bk).alias(lk.fact_col), F.col(lk.dim_sk).alias("__sk"))
+        if lk.derive is None:
+            fact = join_lookup(fact, lk.fact_col, dim, F.max("__sk").alias(lk.out_col))
+        else:
+            fact = join_lookup(fact, lk.fact_col, dim, F.lit(True).alias("__found")).withColumn(
+                lk.out_col, F.when(F.col("__found"), lk.derive(F.col(lk.fact_col)))).drop("__found")
+    return fact

@@ -2,8 +2,8 @@
 
 Checks pre-aggregate before they shuffle: a uniqueness test counts values with
 partial aggregation, a relationship test collapses the child column to its
-distinct values (with counts) before the anti-join, and the account-opening
-test collapses trades to one row per account and day before the join.
+distinct values (with counts) before the anti-join, and the report collapses
+trades to one row per account and day before it looks up when accounts opened.
 """
 
 from __future__ import annotations
@@ -59,19 +59,6 @@ def check_not_before(fact: DataFrame, dim: DataFrame, key: str, ts: str, start_d
     return j.where(F.col(ts).cast("date") < F.col(start_date)).select(*fact_cols, start_date)
 
 
-def count_not_before(fact: DataFrame, dim: DataFrame, key: str, ts: str, start_date: str) -> DataFrame:
-    """Number of rows :func:`check_not_before` would return, as a one-row ``failures`` frame.
-
-    Fact rows are first counted per key and day, which bounds the join input
-    by the number of distinct account-days.
-    """
-    per_day = (fact.where(F.col(key).isNotNull())
-               .groupBy(key, F.col(ts).cast("date").alias("__d")).agg(F.count(F.lit(1)).alias("__n")))
-    j = per_day.join(dim.select(key, start_date), key, "inner")
-    return j.agg(F.coalesce(F.sum(F.when(F.col("__d") < F.col(start_date), F.col("__n"))), F.lit(0))
-                 .cast("long").alias("failures"))
-
-
 @dataclass(frozen=True)
 class Rule:
     """One quality rule on a named table."""
@@ -113,50 +100,55 @@ WAREHOUSE_RULES: tuple[Rule, ...] = (
 )
 
 
-def _failures(rule: Rule, tables: dict[str, DataFrame]) -> DataFrame:
-    df = tables[rule.table]
-    c = F.col(rule.column)
-    if rule.check == "unique":
-        v = check_unique(df, rule.column)
-        return v.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-    if rule.check == "accepted_values":
-        v = df.where(c.isNotNull() & ~c.isin(*rule.values)).select(rule.column).distinct()
-        return v.agg(F.count(F.lit(1)).cast("long").alias("failures"))
-    if rule.check == "relationships":
-        v = check_relationships(df, rule.column, tables[rule.parent], rule.parent_field)
-        return v.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).cast("long").alias("failures"))
-    if rule.check == "before_account_opened":
-        return count_not_before(df, tables[rule.parent], "account_sk", rule.column, "opened_date")
-    raise ValueError(f"unknown check {rule.check}")
+def _value_failures(tables: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
+    """Failures of the numbered ``rules`` that judge values one by one: ``rule`` and ``failures``.
+
+    Each table is read once.  A row gives every rule of its table a value (and
+    a day, where the rule compares one); equal ones are counted together on
+    each task before they are shuffled, so a hot key costs one row per task.
+    """
+    tallies, known = [], []
+    for name in dict.fromkeys(r.table for _, r in rules):
+        values = [F.struct(F.lit(i).alias("rule"),
+                           F.col("account_sk" if r.check == "before_account_opened" else r.column).cast("string").alias("value"),
+                           (F.col(r.column) if r.check == "before_account_opened" else F.lit(None)).cast("date").alias("day"))
+                  for i, r in rules if r.table == name]
+        tallies.append(tables[name].select(F.explode(F.array(*values)).alias("v")).select("v.*")
+                       .groupBy("rule", "value", "day").agg(F.count(F.lit(1)).alias("n")))
+    for i, r in rules:
+        if r.check == "relationships":
+            known.append(tables[r.parent].select(F.lit(i).alias("rule"), F.col(r.parent_field).cast("string").alias("value"),
+                                                 F.lit(None).cast("date").alias("since")).distinct())
+        elif r.check == "before_account_opened":
+            known.append(tables[r.parent].select(F.lit(i).alias("rule"), F.col("account_sk").alias("value"),
+                                                 F.col("opened_date").alias("since")))
+    found = reduce(DataFrame.unionByName, tallies)
+    if known:
+        found = found.join(reduce(DataFrame.unionByName, known).withColumn("known", F.lit(True)), ["rule", "value"], "left")
+    tests = {"not_null": lambda r: F.when(F.col("value").isNull(), F.col("n")),
+             "accepted_values": lambda r: F.when(~F.col("value").isin(*[str(v).lower() if isinstance(v, bool) else str(v) for v in r.values]), 1),
+             "relationships": lambda r: F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("n")),
+             "before_account_opened": lambda r: F.when(F.col("day") < F.col("since"), F.col("n"))}
+    failures = F.coalesce(*[F.when(F.col("rule") == i, tests[r.check](r)) for i, r in rules])
+    return found.groupBy("rule").agg(F.sum(failures).alias("failures"))
 
 
 def quality_report(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> DataFrame:
     """One row per rule: table, column, check, failures and passed.
 
-    All rules form a single plan.  NULL counts of one table are computed in a
-    single pass over it; the other checks are small aggregates unioned in.
+    All rules form a single plan, which reads a table once for its unique
+    columns each and once for all its other rules.
     """
-    parts = []
-    not_null_by_table: dict[str, list[Rule]] = {}
-    for r in rules:
-        if r.check == "not_null":
-            not_null_by_table.setdefault(r.table, []).append(r)
-    for tname, rs in not_null_by_table.items():
-        counts = tables[tname].agg(*[F.count(F.when(F.col(r.column).isNull(), 1)).alias(f"n{i}")
-                                     for i, r in enumerate(rs)])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
-                     F.lit(r.check).alias("check"), F.col(f"n{i}").cast("long").alias("failures"))
-            for i, r in enumerate(rs)])).alias("r")).select("r.*")
-        parts.append(stacked)
-    for r in rules:
-        if r.check == "not_null":
-            continue
-        f = _failures(r, tables)
-        parts.append(f.select(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
-                              F.lit(r.check).alias("check"), "failures"))
-    out = reduce(lambda a, b: a.unionByName(b), parts)
-    return out.withColumn("passed", F.col("failures") == 0)
+    numbered = list(enumerate(rules))
+    unique = [(i, r) for i, r in numbered if r.check == "unique"]
+    others = [(i, r) for i, r in numbered if r.check != "unique"]
+    parts = [check_unique(tables[r.table], r.column).agg(F.count(F.lit(1)).alias("failures")).select(F.lit(i).alias("rule"), "failures")
+             for i, r in unique] + ([_value_failures(tables, others)] if others else [])
+    spark = next(iter(tables.values())).sparkSession
+    listed = spark.createDataFrame([(i, r.table, r.column, r.check) for i, r in numbered], "rule int, table string, column string, check string")
+    found = listed.join(reduce(DataFrame.unionByName, parts), "rule", "left")
+    return found.select("table", "column", "check", F.coalesce("failures", F.lit(0)).cast("long").alias("failures")).withColumn(
+        "passed", F.col("failures") == 0)
 
 
 def run_checks(tables: dict[str, DataFrame], checks: dict[str, str]) -> DataFrame:

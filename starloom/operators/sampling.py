@@ -11,9 +11,10 @@ draws would.  Draw numbers are assigned to strata by a seeded permutation.
 Everything is value-based (hashes of the seed and the draw number, prefix
 sums over key ranges), so the same seed and input give the same draws on any
 partitioning.  The running sum of weights is computed per key range and then
-offset by a small table of range totals, so no step gathers the rows in one
-task; draws meet intervals through an equi-join on a bucket of the line, so
-every draw compares with a few intervals only.
+offset by a small table of range totals.  The ranges' limits come from a sample
+of the keys, so each holds about as many keys as the next, however far apart
+keys lie.  Draws meet intervals through an equi-join on a bucket of the line,
+so every draw compares with a few intervals only.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.sources import storage
+
 _TWO53 = float(1 << 53)
 
 
@@ -34,9 +37,15 @@ def _coprime_step(k: int, seed: int) -> int:
     return a
 
 
-# The prefix sum over key ranges runs as one ordered pass; the range width is
-# chosen so that there are never more ranges than this.
-MAX_RANGES = 100_000
+def in_ranges(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``rng``, the number of the range of ``key`` that they fall in, in key order.
+
+    Spark samples the keys for the limits, and adaptive execution merges small
+    ranges.  The rows are stored, so that every later step sees the same limits.
+    """
+    path = f"{storage.new_run_folder(rows.sparkSession, 'key-ranges')}/rows"
+    rows.repartitionByRange(key).withColumn("rng", F.spark_partition_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def weighted_sample(spark: SparkSession, df: DataFrame, key: str, weight: Column | str, k: int,
@@ -44,24 +53,19 @@ def weighted_sample(spark: SparkSession, df: DataFrame, key: str, weight: Column
     """Exactly ``k`` rows ``(draw, key)`` drawn with replacement in proportion to ``weight``.
 
     Rows whose weight is NULL or below 1 are never drawn.  Keys must be
-    integers; each row is one candidate (a repeated key is drawn as often as
-    its rows' weights say).
+    integers; a repeated key is drawn as often as its rows' weights say together.
     """
     w = F.col(weight) if isinstance(weight, str) else weight
-    rows = df.select(F.col(key).alias("k"), F.floor(w).cast("long").alias("w")).where(
-        F.col("w").isNotNull() & (F.col("w") >= 1) & F.col("k").isNotNull())
-    stats = rows.agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.count(F.lit(1)).alias("n"),
-                     F.sum("w").alias("W")).first()
-    total = int(stats["W"] or 0)
+    rows = df.select(F.col(key).alias("k"), F.floor(w).cast("long").alias("w")).where((F.col("w") >= 1) & F.col("k").isNotNull())
+    rows = in_ranges(rows.groupBy("k").agg(F.sum("w").alias("w")), "k")
+    ranges = rows.groupBy("rng").agg(F.sum("w").alias("tot"), F.count(F.lit(1)).alias("n"))
+    stats = ranges.agg(F.sum("n").alias("n"), F.sum("tot").alias("W")).first()
+    total, n_rows = int(stats["W"] or 0), int(stats["n"] or 0)
     if total == 0 or k <= 0:
         return spark.createDataFrame([], f"draw int, {key} bigint")
-    lo, hi, n_rows = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    width = max(1, -(-(hi - lo + 1) // MAX_RANGES))
-    rows = rows.withColumn("rng", F.floor((F.col("k") - F.lit(lo)) / F.lit(width)).cast("long"))
-    within = Window.partitionBy("rng").orderBy("k", "w").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("rng").orderBy("k").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("off", F.coalesce(F.sum("w").over(within), F.lit(0)))
-    ranges = rows.groupBy("rng").agg(F.sum("w").alias("tot"))
-    # At most MAX_RANGES rows: small enough for a single ordered pass.
+    # One row per range, and so per task of the shuffle that made them.
     before = Window.orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("base", F.coalesce(F.sum("tot").over(before), F.lit(0)))
     bucket = max(1, total // max(n_rows, 1))

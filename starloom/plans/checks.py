@@ -12,8 +12,9 @@ from starloom.functions.dates import trade_time
 from starloom.operators import dimensions as dims
 from starloom.operators import quality as Q
 from starloom.operators.profiling import summarize_tables
-from starloom.operators.lookup import one_per_key
+from starloom.operators.lookup import join_lookup
 from starloom.operators.scd import OPEN_END
+from starloom.operators.staging import stage_accounts, stage_trades
 from starloom.operators.windows import month_chunk, neighbour_in_order
 from starloom.plans import marts
 from starloom.plans.common import table, trades_timed
@@ -35,15 +36,17 @@ def build_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def stored_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Build the marts, store them once, and return the stored tables.
+def stored_marts(spark: SparkSession, source_dir: str, names=MART_NAMES) -> dict[str, DataFrame]:
+    """Build the marts in ``names``, store them once, and return the stored tables.
 
     Checks then read narrow columns of stored Parquet instead of recomputing
     the joins and windows of every mart for every rule.
     """
     root = storage.new_run_folder(spark, "marts")
     out = {}
-    for name, df in build_marts(spark, source_dir).items():
+    marts = build_marts(spark, source_dir)
+    for name in names:
+        df = marts[name]
         t = PublishedTable(spark, f"{root}/{name}", df.schema)
         out[name] = t.read(t.publish(df))
     return out
@@ -71,7 +74,8 @@ MART_CHECKS = {
 
 def custom_quality_checks(spark: SparkSession, source_dir: str, checks: dict[str, str] = MART_CHECKS) -> DataFrame:
     """Any queries that select bad rows from freshly built marts, one row each."""
-    return Q.run_checks(stored_marts(spark, source_dir), checks)
+    named = [m for m in MART_NAMES if any(f"{{{m}}}" in query for query in checks.values())]
+    return Q.run_checks(stored_marts(spark, source_dir, named or MART_NAMES[:1]), checks)
 
 
 def check_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,10 +116,14 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_trades_before_account_opened(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows dated before their account opened."""
-    m = build_marts(spark, source_dir)
-    return Q.check_not_before(m["fact_trades"], m["dim_account"], "account_sk", "trade_timestamp",
-                              "opened_date", ["trade_bk", "trade_timestamp"])
+    """Fact rows dated before their account opened.
+
+    Fact and dimension derive their account key from the same ID, so the ID
+    itself joins them.
+    """
+    trades = stage_trades(table(spark, source_dir, "trades")).withColumnRenamed("trade_id", "trade_bk")
+    return Q.check_not_before(trades, stage_accounts(table(spark, source_dir, "accounts")), "account_id",
+                              "trade_timestamp", "opened_date", ["trade_bk", "trade_timestamp"])
 
 
 def check_scd2_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,9 +151,8 @@ CALENDAR_UNTIL = _dt.date(2028, 1, 1)
 def _reasons(t: DataFrame, acc: DataFrame, sec: DataFrame, dup_ids: DataFrame | None,
              ts: str = "ts") -> DataFrame:
     """Tag each trade with the first rule it breaks (``reason``), NULL when it passes."""
-    acc_keys = one_per_key(acc, "account_id", F.min("opened_date").alias("__opened")).withColumnRenamed("__found", "__acc")
-    sec_keys = one_per_key(sec, "security_id").withColumnRenamed("__found", "__sec")
-    x = t.join(acc_keys, "account_id", "left").join(sec_keys, "security_id", "left")
+    x = join_lookup(t, "account_id", acc, F.min("opened_date").alias("__opened"), F.lit(True).alias("__acc"))
+    x = join_lookup(x, "security_id", sec, F.lit(True).alias("__sec"))
     if dup_ids is not None:
         x = x.join(dup_ids.withColumn("__dup", F.lit(True)), "trade_id", "left")
     d = F.col(ts).cast("date")
@@ -178,40 +185,31 @@ def tag_raw_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 def validate_raw_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split raw trades into a valid table and a quarantine; return the quarantine.
 
-    Rows are tagged once and written once, partitioned by outcome, so the
+    Rows are tagged once and written once, into one folder per outcome, so the
     valid table and the quarantine come from a single pass.
     """
-    root = storage.new_run_folder(spark, "validate_raw_trades")
-    tagged = tag_raw_trades(spark, source_dir).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-    tagged.write.partitionBy("outcome").parquet(f"{root}/tagged")
-    cols = [c for c in tagged.columns if c not in ("reason", "outcome")]
-    schema = tagged.drop("outcome").schema
-    read = spark.read.schema(schema)
-    valid_path = f"{root}/tagged/outcome=valid"
-    if storage.exists(spark, valid_path):
-        read.parquet(valid_path).select(*cols).write.parquet(f"{root}/valid")
-    q_path = f"{root}/tagged/outcome=quarantine"
-    if not storage.exists(spark, q_path):
-        return spark.createDataFrame([], "trade_id bigint, reason string")
-    return read.parquet(q_path).select("trade_id", "reason")
-
-
-def profile_raw_trades(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    path = f"{storage.new_run_folder(spark, 'validate_raw_trades')}/trades"
+    tagged = tag_raw_trades(spark, source_dir)
+    tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")).write.partitionBy("outcome").parquet(path)
+    stored = spark.read.schema(tagged.schema.add("outcome", "string")).parquet(path)
+    return stored.where("outcome = 'quarantine'").select("trade_id", "reason")
+
+
+def profile_raw_trades(spark: SparkSession, source_dir: str, log_size: int = 14) -> DataFrame:
     """Exact NULL count and approximate distinct count of every raw trades column, in one pass.
 
-    The distinct counts are HyperLogLog++ sketches merged across tasks; at
-    ``rsd=0.01`` a 5% error is about five standard errors.
+    The distinct counts are sketches of ``2 ** log_size`` registers merged
+    across tasks; at 14 a 5% error is about six standard errors.
     """
     t = table(spark, source_dir, "trades")
     aggs = []
-    for c in t.columns:
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"),
-                 F.approx_count_distinct(c, rsd).alias(f"d_{c}")]
+    for c, kind in t.dtypes:
+        value = F.col(c) if kind in ("int", "bigint", "string") else F.col(c).cast("string")
+        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"), F.hll_sketch_agg(value, log_size).alias(f"d_{c}")]
     one = t.agg(*aggs)
     return one.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").cast("long").alias("nulls"),
-                 F.col(f"d_{c}").cast("long").alias("approx_distinct")) for c in t.columns])).alias("r")
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"),
+                 F.hll_sketch_estimate(f"d_{c}").alias("approx_distinct")) for c in t.columns])).alias("r")
     ).select("r.*")
 
 

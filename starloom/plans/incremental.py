@@ -64,6 +64,10 @@ def resume_incremental_load(spark: SparkSession, source_dir: str, stop_after: in
     return restarted.read()
 
 
+AUDIT_COLUMNS = ("batch_id int, mark_before timestamp_ntz, mark_after timestamp_ntz, rows_received long, "
+                 "rows_loaded long, rows_replaced long, rows_skipped long")
+
+
 @dataclass
 class Forecast:
     """What loading a feed past the high-water mark does, told without storing the fact."""

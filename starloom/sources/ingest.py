@@ -8,8 +8,9 @@ driver.
 
 A table folder is replaced by writing the new copy beside it and swapping
 folders once the write has succeeded, so a failed copy leaves the previous
-content in place.  The replaced folder is moved under ``_superseded/`` rather
-than deleted; clearing it is left to the operator's retention policy.
+content in place, and readers find it there even after a stop between the two
+moves.  The replaced folder is moved under ``_superseded/`` rather than deleted;
+clearing it is left to the operator's retention policy.
 """
 
 from __future__ import annotations
@@ -62,18 +63,9 @@ def replace_folder(spark: SparkSession, df: DataFrame, target: str) -> str:
 
 
 def _restore(spark: SparkSession, target: str) -> None:
-    """Bring back the content that a run moved aside before it was stopped.
-
-    Such a run left both its new folder and the old one under one name.
-    """
-    parent, name = target.rstrip("/").rsplit("/", 1)
-    if storage.exists(spark, target):
-        return
-    waiting = set(storage.list_names(spark, f"{parent}/_staging"))
-    for old in storage.list_names(spark, f"{parent}/_superseded"):
-        if old in waiting and old.rpartition("-")[0] == name:
-            storage.rename(spark, f"{parent}/_superseded/{old}", target)
-            return
+    """Bring back the content that a run moved aside before it was stopped."""
+    if not storage.exists(spark, target) and (old := storage.moved_aside(spark, target)):
+        storage.rename(spark, old, target)
 
 
 def _as_sources(sources) -> Mapping[str, str] | Sources:
@@ -84,8 +76,8 @@ def extract_snapshot(spark: SparkSession, sources, out: str,
                      tables=OPERATIONAL_TABLES) -> DataFrame:
     """Copy each table whole (rows, column names, order and types) to ``<out>/<table>/``.
 
-    ``sources`` binds names to Parquet folders or catalog tables; the source is
-    only read.  Returns table_name, rows and columns read back from the
+    ``sources`` binds names to Parquet folders, catalog tables or database
+    tables; the source is only read.  Returns table_name, rows and columns read back from the
     written snapshot.
     """
     src = _as_sources(sources)
@@ -96,21 +88,6 @@ def extract_snapshot(spark: SparkSession, sources, out: str,
     return _read_back(spark, written, with_columns=True)
 
 
-def jdbc_source(spark: SparkSession, url: str, table: str, properties: dict | None = None,
-                column: str | None = None, lower: int | None = None, upper: int | None = None,
-                partitions: int | None = None) -> DataFrame:
-    """Read a database table over JDBC, split on a numeric column when given.
-
-    The read is a plain ``SELECT``; pass read-only connection properties where
-    the driver supports them.
-    """
-    props = dict(properties or {})
-    if column is not None:
-        return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                               numPartitions=partitions, properties=props)
-    return spark.read.jdbc(url, table, properties=props)
-
-
 def land_raw(spark: SparkSession, snapshots, root: str, prefix: str = "raw",
              tables=OPERATIONAL_TABLES) -> DataFrame:
     """Publish each snapshot table at ``<root>/<prefix>/<table>/``; returns rows read back."""

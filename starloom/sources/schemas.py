@@ -98,3 +98,9 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # The five tables the warehouse models read, and the change feed.
 MODEL_SOURCES = ("customers", "customer_history", "accounts", "securities", "trades")
 OPERATIONAL_TABLES = MODEL_SOURCES + ("trade_increments",)
+
+#: The column that tells the rows of each operational table apart, by convention.
+ROW_KEYS = {
+    "customers": "customer_id", "customer_history": "customer_history_id", "accounts": "account_id",
+    "securities": "security_id", "trades": "trade_id", "trade_increments": "trade_id",
+}

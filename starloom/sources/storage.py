@@ -62,6 +62,21 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def moved_aside(spark: SparkSession, target: str) -> str | None:
+    """Where a stopped run left the content of the folder ``target`` that it was replacing.
+
+    A folder is replaced by moving it to ``_superseded/`` and then moving the new
+    one in from ``_staging/``, both under one name.  A run that was stopped in
+    between left both; afterwards only the old one remains.
+    """
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    waiting = set(list_names(spark, f"{parent}/_staging"))
+    for old in list_names(spark, f"{parent}/_superseded"):
+        if old in waiting and old.rpartition("-")[0] == name:
+            return f"{parent}/_superseded/{old}"
+    return None
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Stored size of all files under ``path``."""
     fs, p = _fs(spark, path)

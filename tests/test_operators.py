@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.functions import calendar_labels, calendar_parts, date_key, date_spine, surrogate_key
 from starloom.functions.dates import epoch_micros_to_timestamp
 from starloom.operators import quality as Q
-from starloom.operators.merge import DuplicateKeyError, merge_upsert
+from starloom.operators.merge import DuplicateKeyError, high_water_mark, merge_upsert
+from starloom.operators.staging import newer_than_mark
 from starloom.operators.scd import latest_version, scd2_intervals, version_in_force
 from starloom.operators.windows import (hour_chunk, lower_median, month_chunk, neighbour_in_order,
                                         running_total)
@@ -184,7 +185,8 @@ def test_check_not_before_same_day_passes(spark):
     out = Q.check_not_before(fact, dim, "account_sk", "trade_timestamp", "opened_date",
                              ["trade_bk", "trade_timestamp"]).collect()
     assert [r.trade_bk for r in out] == [2]
-    assert Q.count_not_before(fact, dim, "account_sk", "trade_timestamp", "opened_date").first()[0] == 1
+    rule = Q.Rule("fact", "trade_timestamp", "before_account_opened", parent="dim")
+    assert Q.quality_report({"fact": fact, "dim": dim}, [rule]).first()["failures"] == 1
 
 
 def test_merge_upsert_replaces_inserts_and_rejects_repeats(spark):
@@ -214,3 +216,23 @@ def test_lookup_with_derived_key_equals_lookup_of_stored_key(spark):
     rows_a = sorted((r.account_id or -1, r.sk or "") for r in a.collect())
     rows_b = sorted((r.account_id or -1, r.sk or "") for r in b.collect())
     assert rows_a == rows_b and len(rows_a) == 4
+
+
+def test_rows_past_the_mark(spark):
+    times = [dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 2, 0, 0, 0, 1), None]
+    rows = spark.createDataFrame(list(enumerate(times)), "i int, t timestamp_ntz")
+    mark = high_water_mark(rows.where("i < 2"), "t")
+    assert mark == times[1] and high_water_mark(rows.where("t is null"), "t") is None
+    assert [r.i for r in newer_than_mark(rows, "t", mark).collect()] == [2]
+    assert newer_than_mark(rows, "t", None).count() == 0
+    assert [r.i for r in newer_than_mark(rows, "i", 1).collect()] == [2, 3]
+
+
+def test_lookups_that_nobody_uses_cost_no_join(spark):
+    from starloom.operators.lookup import KeyLookup, lookup_surrogate_keys
+
+    fact, dim = spark.range(9).withColumnRenamed("id", "k"), spark.range(5).selectExpr("id bk", "id sk")
+    for derive in (None, surrogate_key):
+        found = lookup_surrogate_keys(fact, [KeyLookup("k", dim, "bk", "sk", "sk", derive)])
+        plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" in plan(found) and "Join" not in plan(found.select("k"))

@@ -9,6 +9,7 @@ from starloom.operators.lookup import KeyLookup, lookup_surrogate_keys
 from starloom.operators.scd import version_in_force
 from starloom.plans import customers
 from starloom.sources import ingest, storage
+from starloom.sources.catalog import Sources, source_scan
 from starloom.sources.publish import PublishedTable
 
 
@@ -63,8 +64,10 @@ def test_failed_and_stopped_landing_keep_the_table(spark, tmp_path, monkeypatch)
     with pytest.raises(KeyboardInterrupt):
         ingest.replace_folder(spark, spark.range(5), target)
     monkeypatch.undo()
-    ingest._restore(spark, target)
-    assert spark.read.parquet(target).count() == 3
+    landed = Sources.landing(str(tmp_path), names=["t"])
+    assert not storage.exists(spark, target) and source_scan(spark, landed, "t").count() == 3
+    ingest.replace_folder(spark, spark.range(7), target)
+    assert source_scan(spark, landed, "t").count() == 7
 
 
 def test_bytes_of_an_empty_table(spark, tmp_path):

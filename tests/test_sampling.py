@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from starloom.operators.sampling import weighted_sample
+from starloom.operators.sampling import in_ranges, weighted_sample
 from starloom.plans import analytics as A
 from tests.compare import duck
 
@@ -49,3 +49,16 @@ def test_zero_weight_never_drawn_and_ratio(spark):
         counts[r.id] = counts.get(r.id, 0) + 1
     assert 1 not in counts
     assert abs(counts[3] / counts[2] - 3) < 0.05
+
+
+def test_an_outlying_key_leaves_the_others_spread(spark):
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = spark.range(20_000).unionByName(spark.createDataFrame([(2 ** 62,), (-2 ** 62,)], "id long"))
+        sizes = [r["count"] for r in in_ranges(rows, "id").groupBy("rng").count().collect()]
+        assert len(sizes) == 4 and max(sizes) < 10_000
+        drawn = [r["id"] for r in weighted_sample(spark, rows, "id", F.lit(1), 5000).collect()]
+        assert len(drawn) == 5000 and all(900 < sum(a <= i < a + 4000 for i in drawn) < 1100 for a in range(0, 20_000, 4000))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
