@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades
-from starloom.operators.key_index import parts_with_keys, write_key_index
+from starloom.operators.key_index import parts_with_keys, read_key_index, slices_for, write_key_index
 from starloom.operators.merge import DuplicateKeyError, merge_upsert
 from starloom.operators.staging import newer_than_mark
 from starloom.sources import storage
@@ -98,20 +98,20 @@ class IncrementalFactLoad:
 
         def figures(parts: list[str]) -> dict:
             m = obs.get
-            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"]), "keys": self._index(parts)}
+            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"]), "keys": self._index(parts, m["rows"])}
 
         return self.table.publish(observed, partition_by=PARTITION,
                                   meta={"kind": kind, "audit": None}, finalize=figures)
 
-    def _index(self, parts: list[str]) -> dict[str, list[int]]:
-        """Index the keys of newly written months, beside them."""
+    def _index(self, parts: list[str], rows: int) -> dict[str, list[int]]:
+        """Index the keys of newly written months, beside them; months may hold twice the average."""
         if not parts:
             return {}
         folder = parts[0].rsplit("/", 1)[0]
         month = F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION))
         keys = _with_month(self.spark.read.schema(FACT_SCHEMA).parquet(*parts).select("trade_bk", "date_sk")).select(
             F.concat(F.lit(f"{folder}/{PARTITION}="), month).alias("part"), F.col("trade_bk").alias("key"))
-        return write_key_index(keys, f"{folder}/_keys")
+        return write_key_index(keys, f"{folder}/_keys", slices_for(2 * rows // len(parts)))
 
     def months_with(self, ids: DataFrame, version: Version) -> list[str]:
         """Folders of the months of ``version`` that may hold any of ``ids`` (trade_id)."""
@@ -119,7 +119,7 @@ class IncrementalFactLoad:
         if not bounds:
             return []
         folders = sorted({p.rsplit("/", 1)[0] for p in bounds})
-        index = self.spark.read.schema("part string, slices int, slice long, bits binary").parquet(*[f"{f}/_keys" for f in folders])
+        index = read_key_index(self.spark, [f"{f}/_keys" for f in folders])
         return parts_with_keys(ids.select(F.col("trade_id").alias("key")), index, bounds)
 
     def apply_batch(self, staged_batch: DataFrame, batch_id: int, mark: str | None = None,
@@ -137,16 +137,17 @@ class IncrementalFactLoad:
             raise RuntimeError("the target has no committed version; build it first")
         reached = _ts_parse(base.meta.get("mark"))
         mark = _ts_parse(mark) if mark is not None else reached
+        seen, written = Observation("received"), Observation("written")
+        count = F.count(F.lit(1)).alias("n")
         kept = newer_than_mark(staged_batch, "trade_timestamp", mark)
         month = (F.year("trade_date") * 100 + F.month("trade_date")).cast("int")
 
-        # One pass over what is kept: size, duplicate test, new mark, months touched.
-        received = staged_batch.count()
-        stats = kept.agg(
+        # One pass over the batch: sizes, duplicate test, new mark, months touched.
+        stats = newer_than_mark(staged_batch.observe(seen, count), "trade_timestamp", mark).agg(
             F.count(F.lit(1)).alias("kept"), F.count("trade_id").alias("ids"),
             F.countDistinct("trade_id").alias("distinct_ids"), F.max("trade_timestamp").alias("latest"),
             F.collect_set(F.coalesce(month, F.lit(-1))).alias("months")).first()
-        kept_n = int(stats["kept"])
+        received, kept_n = int(seen.get["n"]), int(stats["kept"])
         if stats["ids"] != stats["distinct_ids"]:
             raise DuplicateKeyError(f"batch {batch_id} repeats a trade_id among its kept rows")
 
@@ -174,9 +175,9 @@ class IncrementalFactLoad:
             content = merge_upsert(self.spark.read.schema(FACT_SCHEMA).parquet(*old_parts), content, ["trade_bk"], check=False)
 
         def figures(parts: list[str]) -> dict:
-            return {"keys": {p: b for p, b in meta["keys"].items() if p not in old_parts} | self._index(parts)}
+            return {"keys": {p: b for p, b in meta["keys"].items() if p not in old_parts} | self._index(parts, written.get["n"])}
 
-        self.table.publish_partitions(_with_month(content), PARTITION, names, base, meta, finalize=figures)
+        self.table.publish_partitions(_with_month(content).observe(written, count), PARTITION, names, base, meta, finalize=figures)
         return audit
 
     def audits(self) -> list[dict]:

@@ -5,12 +5,12 @@ of the whole table.  The index has the smallest and largest key of every part
 and a Bloom filter: each key sets ``HASHES`` bits in one slice of its part's
 filter, and a part has enough slices for about ``BITS_PER_KEY`` bits a key.  A
 filter never misses a key that is there, and takes one for present that is not
-in about one case in seventy.
+in about one case in seventy (more often in a part of far more than its share).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bits of a slice, which is what Spark's bitmap functions build.
@@ -31,21 +31,22 @@ def _bit(key: Column, i: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(i), key), F.lit(SLICE))
 
 
-def write_key_index(rows: DataFrame, path: str) -> dict[str, list[int]]:
+def write_key_index(rows: DataFrame, path: str, slices: int) -> dict[str, list[int]]:
     """Store the index of ``rows`` (part, key) at ``path``; returns smallest key, largest key and slices by part.
 
     NULL keys are left out, since nothing equals them.
     """
-    rows = rows.where(F.col("key").isNotNull())
-    bounds = {r["part"]: [r["lo"], r["hi"], slices_for(r["n"])] for r in rows.groupBy("part").agg(
-        F.min("key").alias("lo"), F.max("key").alias("hi"), F.count("*").alias("n")).collect()}
-    if bounds:
-        slices = F.create_map(*[F.lit(x) for part, b in bounds.items() for x in (part, b[2])])[F.col("part")]
-        placed = rows.withColumn("slices", slices).select(
-            "part", "slices", _slice(F.col("key"), F.col("slices")).alias("slice"),
-            F.explode(F.array(*[_bit(F.col("key"), i + 1) for i in range(HASHES)])).alias("bit"))
-        placed.groupBy("part", "slices", "slice").agg(F.bitmap_construct_agg("bit").alias("bits")).write.parquet(path)
-    return bounds
+    key = F.col("key")
+    bits = F.explode(F.array(*[_bit(key, i + 1) for i in range(HASHES)])).alias("bit")
+    placed = rows.where(key.isNotNull()).select("part", "key", _slice(key, F.lit(slices)).alias("slice"), bits)
+    placed.groupBy("part", F.lit(slices).alias("slices"), "slice").agg(
+        F.bitmap_construct_agg("bit").alias("bits"), F.min("key").alias("lo"), F.max("key").alias("hi")).write.parquet(path)
+    stored = read_key_index(rows.sparkSession, [path]).groupBy("part").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    return {r["part"]: [r["lo"], r["hi"], slices] for r in stored.collect()}
+
+
+def read_key_index(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema("part string, slices int, slice long, bits binary, lo long, hi long").parquet(*paths)
 
 
 def parts_with_keys(keys: DataFrame, index: DataFrame, bounds: dict[str, list[int]]) -> list[str]:

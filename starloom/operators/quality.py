@@ -100,20 +100,30 @@ WAREHOUSE_RULES: tuple[Rule, ...] = (
 )
 
 
+def _doubt(rule: Rule) -> Column:
+    """The value of a row that may break ``rule``, as text; NULL if the row alone shows that it does not."""
+    value = F.col(rule.column)
+    if rule.check == "not_null":
+        return F.when(value.isNull(), "null")
+    if rule.check == "accepted_values":
+        return F.when(~value.isin(*rule.values), value.cast("string"))
+    return (F.col("account_sk") if rule.check == "before_account_opened" else value).cast("string")
+
+
 def _value_failures(tables: dict[str, DataFrame], rules: list[tuple[int, Rule]]) -> DataFrame:
     """Failures of the numbered ``rules`` that judge values one by one: ``rule`` and ``failures``.
 
-    Each table is read once.  A row gives every rule of its table a value (and
-    a day, where the rule compares one); equal ones are counted together on
-    each task before they are shuffled, so a hot key costs one row per task.
+    Each table is read once.  A row gives each rule of its table the value that
+    may break it (and a day, where the rule compares one); equal ones are
+    counted together on each task before they are shuffled, so a hot key costs
+    one row per task.
     """
     tallies, known = [], []
     for name in dict.fromkeys(r.table for _, r in rules):
-        values = [F.struct(F.lit(i).alias("rule"),
-                           F.col("account_sk" if r.check == "before_account_opened" else r.column).cast("string").alias("value"),
+        doubts = [F.struct(F.lit(i).alias("rule"), _doubt(r).alias("value"),
                            (F.col(r.column) if r.check == "before_account_opened" else F.lit(None)).cast("date").alias("day"))
                   for i, r in rules if r.table == name]
-        tallies.append(tables[name].select(F.explode(F.array(*values)).alias("v")).select("v.*")
+        tallies.append(tables[name].select(F.explode(F.array(*doubts)).alias("v")).select("v.*").where("value is not null")
                        .groupBy("rule", "value", "day").agg(F.count(F.lit(1)).alias("n")))
     for i, r in rules:
         if r.check == "relationships":
@@ -125,12 +135,11 @@ def _value_failures(tables: dict[str, DataFrame], rules: list[tuple[int, Rule]])
     found = reduce(DataFrame.unionByName, tallies)
     if known:
         found = found.join(reduce(DataFrame.unionByName, known).withColumn("known", F.lit(True)), ["rule", "value"], "left")
-    tests = {"not_null": lambda r: F.when(F.col("value").isNull(), F.col("n")),
-             "accepted_values": lambda r: F.when(~F.col("value").isin(*[str(v).lower() if isinstance(v, bool) else str(v) for v in r.values]), 1),
-             "relationships": lambda r: F.when(F.col("value").isNotNull() & F.col("known").isNull(), F.col("n")),
-             "before_account_opened": lambda r: F.when(F.col("day") < F.col("since"), F.col("n"))}
-    failures = F.coalesce(*[F.when(F.col("rule") == i, tests[r.check](r)) for i, r in rules])
-    return found.groupBy("rule").agg(F.sum(failures).alias("failures"))
+    failures = {"not_null": F.col("n"), "accepted_values": F.lit(1), "relationships": F.when(F.col("known").isNull(), F.col("n")),
+                "before_account_opened": F.when(F.col("day") < F.col("since"), F.col("n"))} if known else {
+                "not_null": F.col("n"), "accepted_values": F.lit(1)}
+    return found.groupBy("rule").agg(F.sum(F.coalesce(*[
+        F.when(F.col("rule").isin([i for i, r in rules if r.check == check]), n) for check, n in failures.items()])).alias("failures"))
 
 
 def quality_report(tables: dict[str, DataFrame], rules=WAREHOUSE_RULES) -> DataFrame:

@@ -179,9 +179,9 @@ def test_batch_searches_only_months_that_can_hold_its_keys(spark, monkeypatch):
 def test_index_never_misses_a_key(spark, tmp_path):
     rows = spark.range(0, 60_000, 3).selectExpr("concat('p', id % 7) part", "id * 7919 key").unionByName(
         spark.createDataFrame([("p0", None), ("small", 5), (None, 1)], "part string, key bigint").where("part is not null"))
-    bounds = key_index.write_key_index(rows, f"{tmp_path}/keys")
-    assert bounds["small"] == [5, 5, 1] and bounds["p1"][2] == 2
-    index = spark.read.parquet(f"{tmp_path}/keys")
+    bounds = key_index.write_key_index(rows, f"{tmp_path}/keys", key_index.slices_for(2858))
+    assert bounds["small"] == [5, 5, 2]
+    index = key_index.read_key_index(spark, [f"{tmp_path}/keys"])
     for i in (0, 3, 6, 59_997):
         found = key_index.parts_with_keys(spark.createDataFrame([(i * 7919,)], "key bigint"), index, bounds)
         assert f"p{i % 7}" in found
