@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read, sample_rate, stored, uniform
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Signs such as one half or a circled two, which regular expressions take for word characters.
+NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
 UNDETERMINED = "und"
 #: Rows of the probability table that stand for no piece and for a character outside the vocabulary.
 NO_PIECE, UNKNOWN = 0, 1
@@ -62,8 +65,9 @@ class Pieces:
     def rows(self, words: list[str]) -> np.ndarray:
         """For words of one length: ``[word, end, size - 1]``, the table row of the piece that ends there."""
         codes = char_codes([f"▁{w}" for w in words])
-        out = np.full((*codes.shape, self.longest), NO_PIECE, np.int32)
-        for size in range(1, min(self.longest, codes.shape[1]) + 1):
+        longest = min(self.longest, codes.shape[1])
+        out = np.full((*codes.shape, longest), NO_PIECE, np.int32)
+        for size in range(1, longest + 1):
             keys = piece_keys(codes, size)
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
             missing = UNKNOWN if size == 1 else NO_PIECE
@@ -71,14 +75,13 @@ class Pieces:
         return out
 
 
-def load_pieces(model_file: str, longest: int = 8) -> Pieces:
-    """The lower-case letter pieces, of up to ``longest`` characters, of a sentencepiece vocabulary."""
+def load_pieces(model_file: str) -> Pieces:
+    """The lower-case letter pieces of a sentencepiece vocabulary."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return Pieces.of([p for p in pieces if len(p) <= longest and p == p.lower()
-                      and (p == "▁" or LETTERS.fullmatch(p.removeprefix("▁")))])
+    return Pieces.of([p for p in pieces if p == p.lower() and (p == "▁" or LETTERS.fullmatch(p.removeprefix("▁")))])
 
 
 def forward(rows: np.ndarray, probs: np.ndarray) -> np.ndarray:
@@ -117,7 +120,7 @@ def same_length(words: list[str], cells: int = 400_000) -> Iterator[list[str]]:
     """The words in groups of one length, small enough for about ``cells`` table cells."""
     for length, group in groupby(sorted(words, key=len), key=len):
         group = list(group)
-        step = max(1, cells // (8 * (length + 1)))
+        step = max(1, cells // (16 * (length + 1)))
         for i in range(0, len(group), step):
             yield group[i:i + step]
 

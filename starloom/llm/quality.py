@@ -2,16 +2,18 @@
 
 One classifier reads the text's characters, the other only what describes the
 page: source, language, length and layout figures.  Over several rounds each
-labels the unlabelled documents that it is surest of, for the other to learn
-from.  In the end both are calibrated on labelled documents that neither has
-seen, and their calibrated views are combined into one score.
+labels all unlabelled documents that it is sure of, for the other to learn
+from.  The classifiers are fitted by least squares, for which Spark sums a small
+matrix over any number of documents.
+In the end both are calibrated on labelled documents that neither has seen, and
+their calibrated views are combined into one score.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,8 +23,8 @@ from pyspark.sql import functions as F
 from starloom.llm.common import read, sample_rate, stored, uniform
 from starloom.llm.linear import Linear, fit_linear, logit, probability
 
-#: Labelled and unlabelled documents that the models learn from.
-LABELLED, UNLABELLED = 4000, 4000
+#: Labelled documents that the models learn from.
+LABELLED = 4000
 ROUNDS, SURE = 3, 0.95
 #: Hashed character triples of the text view.
 TRIPLES = 256
@@ -62,73 +64,113 @@ def views(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.stack([page_view(*r) for r in zip(rows["text"], rows["source"], rows["lang"])]))
 
 
+PENALTY = 5.0
+
+
 @dataclass
 class View:
-    """A classifier of one view on standardised features, with its calibration."""
+    """A least-squares classifier of one view on standardised features, with its calibration."""
     mean: np.ndarray
     spread: np.ndarray
-    model: Linear
+    weights: np.ndarray = None
     calibration: Linear = None
 
     @staticmethod
-    def fit(x: np.ndarray, y: np.ndarray) -> View:
-        mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
-        return View(mean, spread, fit_linear((x - mean) / spread, y, penalty=5.0))
+    def of(x: np.ndarray) -> View:
+        """A view with the scale of the features ``x``, not fitted yet."""
+        return View(x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else View(np.zeros(x.shape[1]), np.ones(x.shape[1]))
 
-    def logit(self, x: np.ndarray) -> np.ndarray:
-        return self.model.logit((x - self.mean) / self.spread)
+    def rows(self, x: np.ndarray) -> np.ndarray:
+        return np.column_stack([(x - self.mean) / self.spread, np.ones(len(x))])
 
-    def calibrated(self, x: np.ndarray) -> np.ndarray:
-        return self.calibration.predict(self.logit(x)[:, None])
+    def sums(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """What these rows add to the fit: products of the features with each other and, in the last column, with the label."""
+        rows = self.rows(x)
+        return rows.T @ np.column_stack([rows, y - 0.5])
 
+    def fitted(self, sums: np.ndarray, x: np.ndarray, y: np.ndarray) -> View:
+        """This view fitted to ``sums`` and calibrated on the rows given."""
+        ridge = np.full(len(sums), PENALTY)
+        ridge[-1] = 1e-6
+        view = View(self.mean, self.spread, np.linalg.solve(sums[:, :-1] + np.diag(ridge), sums[:, -1]))
+        return view.calibrate(x, y)
+
+    def calibrate(self, x: np.ndarray, y: np.ndarray) -> View:
+        return replace(self, calibration=fit_linear((self.rows(x) @ self.weights)[:, None], y))
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        return self.calibration.predict((self.rows(x) @ self.weights)[:, None])
+
+
+def pseudo_sums(models: list[View], both: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
+    """What unlabelled rows add to each view's fit, with the labels that the other view is sure of."""
+    p = [m.predict(v) for m, v in zip(models, both)]
+    return [m.sums(v[sure], other[sure] > 0.5) for m, v, other in zip(models, both, p[::-1])
+            for sure in [np.maximum(other, 1 - other) >= SURE]]
+
+
+def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows' labels (NULL if none) and both views."""
+    for batch in batches:
+        text, page = views(batch)
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
+                            "text": list(text.astype(np.float32)), "page": list(page.astype(np.float32))})
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray],
-             rounds: int = ROUNDS) -> list[View]:
-    """Train both views; each gets the pseudo-labels that the other is sure of."""
-    held = np.arange(len(y)) % 5 == 0
-    x, known = [v[~held] for v in labelled], y[~held]
-    models = [View.fit(v, known) for v in x]
-    for _ in range(rounds):
-        p = [probability(m.logit(u)) for m, u in zip(models, unlabelled)]
-        models = [View.fit(np.concatenate([x[i], unlabelled[i][sure]]), np.concatenate([known, p[1 - i][sure] > 0.5]))
-                  for i in (0, 1) for sure in [np.maximum(p[1 - i], 1 - p[1 - i]) >= SURE]]
-    for model, v in zip(models, labelled):
-        model.calibration = fit_linear(model.logit(v[held])[:, None], y[held])
-    return models
 
+def both_views(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.array(rows[v].tolist(), float).reshape(len(rows), n) for v, n in (("text", TRIPLES), ("page", 39)))
 
-def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, unlabelled: int = UNLABELLED) -> list[View]:
-    """Learn from about ``labelled`` and ``unlabelled`` documents, drawn by a hash of their id.
+
+def all_pseudo_sums(unlabelled: DataFrame, models: list[View]) -> list[np.ndarray]:
+    """:func:`pseudo_sums` over all ``unlabelled`` rows, added up in Spark."""
+    shapes = [(len(m.weights), len(m.weights) + 1) for m in models]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = [np.zeros(shape) for shape in shapes]
+        for batch in batches:
+            total = [a + b for a, b in zip(total, pseudo_sums(models, both_views(batch)))]
+        for i, sums in enumerate(total):
+            yield pd.DataFrame({"view": i, "place": np.arange(sums.size), "value": sums.ravel()})
+
+    found = (unlabelled.mapInPandas(add, "view int, place int, value double").groupBy("view", "place")
+             .agg(F.sum("value").alias("value")).toPandas())
+    out = [np.zeros(shape) for shape in shapes]
+    for i, rows in found.groupby("view"):
+        out[i].ravel()[rows["place"]] = rows["value"]
+    return out
+
+
+def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: int = ROUNDS) -> list[View]:
+    """Learn from about ``labelled`` labelled documents, drawn by a hash of their id, and from all without a label.
 
     ``docs`` has doc_id, text, source and lang; ``labels`` has doc_id and
-    quality, 1 for good documents.
+    quality, 1 for good documents.  With labels of one kind only, every score
+    is that kind's smoothed share, and without labels it is one half.
     """
     labels = labels.where("quality is not null").select("doc_id", "quality")
-    n_labels, n_docs = labels.count(), docs.count()
-    some = labels.where(uniform("doc_id", seed=21) < sample_rate(labelled, n_labels))
-    drawn = docs.where(uniform("doc_id", seed=22) < sample_rate(unlabelled, max(1, n_docs - n_labels)))
-    columns = ["doc_id", "text", "source", "lang"]
-    sample = stored(docs.select(*columns).join(some, "doc_id").unionByName(
-        drawn.select(*columns).join(labels, "doc_id", "left_anti").withColumn("quality", F.lit(None).cast("int"))), "quality-sample")
-
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            text, page = views(batch)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"],
-                                "text": list(text.astype(np.float32)), "page": list(page.astype(np.float32))})
-
-    rows = sample.mapInPandas(describe, "doc_id long, quality double, text array<float>, page array<float>").toPandas()
-    rows = rows.sort_values("doc_id", ignore_index=True)
-    both = [np.array(rows[v].tolist(), float).reshape(len(rows), n) for v, n in (("text", TRIPLES), ("page", 39))]
-    known = rows["quality"].notna().to_numpy()
-    return co_train(tuple(v[known] for v in both), rows["quality"][known].to_numpy(float), tuple(v[~known] for v in both))
+    some = labels.where(uniform("doc_id", seed=21) < sample_rate(labelled, labels.count()))
+    docs, kind = docs.select("doc_id", "text", "source", "lang"), "doc_id long, quality double, text array<float>, page array<float>"
+    rows = docs.join(some, "doc_id").mapInPandas(describe, kind).toPandas().sort_values("doc_id", ignore_index=True)
+    y, both = rows["quality"].to_numpy(float), both_views(rows)
+    held = np.arange(len(y)) % 5 == 0
+    known, y_known = [v[~held] for v in both], y[~held]
+    scaled = [View.of(v) for v in known]
+    own = [m.sums(v, y_known) for m, v in zip(scaled, known)]
+    models = [m.fitted(sums, v, y_known) for m, sums, v in zip(scaled, own, known)]
+    if len(set(y_known)) < 2:
+        return [m.calibrate(v, y) for m, v in zip(models, both)]
+    others = stored(docs.withColumn("quality", F.lit(None).cast("double")).mapInPandas(describe, kind)
+                    .join(labels, "doc_id", "left_anti").select("text", "page"), "page-views")
+    for _ in range(rounds):
+        models = [m.fitted(sums + more, v, y_known) for m, sums, more, v in zip(models, own, all_pseudo_sums(others, models), known)]
+    return [m.calibrate(v[held], y[held]) for m, v in zip(models, both)]
 
 
 def quality(models: list[View], text: Column | str, source: Column | str, lang: Column | str) -> Column:
     """Probability that a document is good: the mean of both calibrated views, as logits."""
     def score(text: pd.Series, source: pd.Series, lang: pd.Series) -> pd.Series:
         found = views(pd.DataFrame({"text": text, "source": source, "lang": lang}))
-        return pd.Series(probability(sum(logit(m.calibrated(v)) for m, v in zip(models, found)) / 2))
+        return pd.Series(probability(sum(logit(m.predict(v)) for m, v in zip(models, found)) / 2))
 
     return F.pandas_udf(score, "double")(text, source, lang)
 

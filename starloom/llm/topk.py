@@ -21,8 +21,8 @@ from starloom.llm.vectors import best, finite, matrices, nearest_of_all
 
 #: Dimensions that are added up between two compactions.
 DIMENSIONS = 16
-#: Largest sum of absolute products that double precision adds exactly.
-EXACT = 2.0 ** 53
+#: Largest sum of absolute products that double precision adds exactly, and the largest score.
+EXACT, LARGEST = 2.0 ** 53, 2 ** 63 - 1
 
 
 def remaining_norms(vectors: np.ndarray) -> np.ndarray:
@@ -57,11 +57,12 @@ def product_search(k: int) -> Callable:
                             slack = rest[block][alive] * query_norm * (1 + 1e-9)
                             margin = 0 if exact else np.abs(scores).max() * 1e-9
                             worst = np.partition(scores - slack, len(alive) - k)[len(alive) - k] - margin
-                            stay = scores + slack >= max(worst, least[q] - margin)
+                            stay = scores + slack >= min(max(worst, least[q] - margin), LARGEST - margin)
                             alive, scores = alive[stay], scores[stay]
                     if not exact:
                         whole = [int(x) for x in query]
-                        scores = np.array([sum(a * int(b) for a, b in zip(whole, matrix[i])) for i in alive], object)
+                        scores = np.array([max(-LARGEST, min(LARGEST, sum(a * int(b) for a, b in zip(whole, matrix[i]))))
+                                           for i in alive], object)
                         top = sorted(range(len(alive)), key=lambda i: (-scores[i], ids[alive[i]]))[:k]
                     else:
                         top = best(ids[alive], -scores, k)
@@ -77,8 +78,8 @@ def product_search(k: int) -> Callable:
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` ``vectors`` with the largest inner product with each of ``queries``, both (vec_id, embedding).
 
-    Components x count as the integer floor(1024 x), so scores are exact; they
-    must fit 64 bits.  Returns query_id, rank, vec_id and score.  The row with
+    Components x count as the integer floor(1024 x), so scores are exact; those
+    beyond 64 bits count as the largest or smallest such number.  Returns query_id, rank, vec_id and score.  The row with
     the query's own id is no candidate.  Vectors that are NULL, empty or hold
     NULL or non-finite numbers take no part, and only vectors of one length
     are compared.

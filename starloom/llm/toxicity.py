@@ -135,7 +135,8 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Toxic
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  The
     labels name no kinds of toxicity, so two categories are derived: ``severe``
     for toxic documents with at least ``SEVERE`` different toxic words, then
-    ``toxic`` for all.
+    ``toxic`` for all.  Unless the labels show both toxic and clean documents,
+    nothing can be learned and the model calls every text clean.
     """
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     drawn = labels.where(uniform("doc_id", seed=5) < sample_rate(documents, labels.count()))
@@ -154,13 +155,20 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Toxic
     for i, held in enumerate(rows["held"]):
         x[i, held] = 1
     toxic = rows["toxic"].to_numpy(float)
+    if len(set(toxic)) < 2:
+        return ToxicityModel(finder, {})
     severe = toxic * (rows["words"].to_numpy() >= SEVERE)
     return ToxicityModel(finder, fit_chain(x, {"severe": severe, "toxic": toxic}, np.arange(len(rows)) % FOLDS))
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
-    """Struct of the probabilities ``severe`` and ``toxic``; a NULL or empty text has no toxic words."""
+    """Struct of the probabilities ``severe`` and ``toxic``; a NULL or empty text has no toxic words.
+
+    Both are 0 if the model had nothing to learn from.
+    """
     def score(texts: pd.Series) -> pd.DataFrame:
+        if not model.chain:
+            return pd.DataFrame({"severe": np.zeros(len(texts)), "toxic": 0.0})
         return pd.DataFrame(predict_chain(model.chain, model.finder.find(texts)[0]))
 
     return F.pandas_udf(score, "severe double, toxic double")(text)

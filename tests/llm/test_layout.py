@@ -149,6 +149,14 @@ def test_largest_products_are_exact(spark, scale):
     assert {tuple(r) for r in got} == want
 
 
+def test_products_beyond_64_bits(spark):
+    rows = [(0, [1e10, 1e10]), (1, [1e10, 1e10]), (2, [1e11, 1.0]), (3, [-1e10, 0.0]), (4, [0.0, 0.0]), (5, [1e-3, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = topk.largest_products(vectors, vectors.where("vec_id = 0")).orderBy("rank").collect()
+    most = 2 ** 63 - 1
+    assert [(r["vec_id"], r["score"]) for r in got] == [(1, most), (2, most), (5, 1024 * 10 ** 10), (4, 0), (3, -most)]
+
+
 def test_searches_of_few_or_no_vectors(spark):
     for search in (neighbours.nearest_neighbours, topk.largest_products):
         few = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0]), (2, [1.0])], "vec_id long, embedding array<float>")

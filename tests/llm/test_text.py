@@ -45,11 +45,11 @@ def test_forward_sums_all_segmentations():
 def test_language_of_unseen_and_odd_texts(spark, languages):
     docs = spark.createDataFrame(languages, "doc_id long, text string, lang string")
     model = language_id.fit(docs.where("doc_id < 40"), language_id.default_pieces())
-    odd = spark.createDataFrame([(100, None, None), (101, "", "aa"), (102, "12 !?", "aa"), (103, "schnungtz" * 5000, "bb")], docs.schema)
+    odd = spark.createDataFrame([(100, None, None), (101, "", "aa"), (102, "12 !?", "aa"), (103, "schnungtz" * 5000, "bb"), (104, "\u00bd \u2461 _ \u0664", "aa")], docs.schema)
     got = {r["doc_id"]: r for r in docs.where("doc_id >= 40").unionByName(odd)
            .select("doc_id", "lang", language_id.identify(model, "text").alias("found")).collect()}
     assert all(r["found"]["lang"] == r["lang"] for i, r in got.items() if i < 100)
-    assert [tuple(got[i]["found"]) for i in (100, 101, 102)] == [("und", 0.0)] * 3
+    assert [tuple(got[i]["found"]) for i in (100, 101, 102, 104)] == [("und", 0.0)] * 4
     assert got[103]["found"]["lang"] == "bb" and 0 <= got[103]["found"]["score"] <= 1
 
 
@@ -126,8 +126,9 @@ def test_toxic_documents_are_found(spark):
 
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
-    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
-    assert 0 <= docs.select(toxicity.toxicity(model, "text")["toxic"]).first()[0] <= 1
+    for labels in ([], [(1, None)], [(1, 0)], [(1, 1)]):
+        model = toxicity.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert docs.select(toxicity.toxicity(model, "text")["toxic"]).first()[0] == 0
 
 
 def test_quality_on_held_out_documents(spark):
@@ -146,6 +147,26 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r["p"] <= 1 for r in got)
 
 
+def test_quality_with_too_few_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "s", "en") for i in range(9)], "doc_id long, text string, source string, lang string")
+    for labels, low, high in (([], 0.5, 0.5), ([(1, 1)], 0.6, 1), ([(1, 0), (2, 0)], 0, 0.4), ([(1, 0), (2, 1)], 0, 1)):
+        models = quality.fit(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+        scores = [r[0] for r in docs.select(quality.quality(models, "text", "source", "lang")).collect()]
+        assert len(scores) == 9 and all(low <= p <= high for p in scores)
+
+
+def test_sums_over_tasks_equal_those_of_one_table(spark):
+    rng = np.random.default_rng(4)
+    both = [rng.random((300, n)).astype(np.float32).astype(float) for n in (quality.TRIPLES, 39)]
+    y = both[0][:, 0] > 0.5
+    both[1][:, 0] = both[0][:, 0]
+    models = [m.fitted(m.sums(v, y), v, y) for v in both for m in [quality.View.of(v)]]
+    rows = spark.createDataFrame([(a.tolist(), b.tolist()) for a, b in zip(*both)], "text array<float>, page array<float>").repartition(5)
+    want = quality.pseudo_sums(models, both)
+    assert min(np.abs(w).max() for w in want) > 0
+    assert all(np.allclose(a, b, atol=1e-3) for a, b in zip(quality.all_pseudo_sums(rows, models), want))
+
+
 def test_sample_rates_keep_all_small_tables(spark):
     assert quality.sample_rate(10, 10) == 1 and quality.sample_rate(10, 40) == 0.25
     assert spark.range(3).select(F.max(quality.uniform("id"))).first()[0] < 1
