@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,9 +23,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read, sample_rate, stored, uniform
 
-#: Signs such as one half or a circled two, which regular expressions take for word characters.
-NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-LETTERS = re.compile(rf"[^\W\d_{NUMERALS}]+")
+#: Letters, and signs such as one half or a circled two, which regular expressions take for them.
+LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 #: Rows of the probability table that stand for no piece and for a character outside the vocabulary.
 NO_PIECE, UNKNOWN = 0, 1
@@ -51,21 +49,43 @@ def char_codes(words: list[str]) -> np.ndarray:
     return np.array(words).view(np.uint32).reshape(len(words), -1).astype(np.uint64)
 
 
+#: Characters of a common piece at most; few words hold a longer one.
+COMMON = 8
+
+
+def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each of ``keys`` is in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys if len(known) else np.zeros(keys.shape, bool)
+
+
 @dataclass
 class Pieces:
-    """A fixed vocabulary: the sorted numbers of its pieces, and its longest piece."""
+    """A fixed vocabulary: the sorted numbers of its pieces and of what its long pieces begin with, and its longest piece."""
     keys: np.ndarray
+    beginnings: np.ndarray
     longest: int
 
     @staticmethod
     def of(pieces: list[str]) -> Pieces:
-        keys = [piece_keys(char_codes([p]), len(p))[0, 0] for p in pieces]
-        return Pieces(np.unique(np.array(keys, np.uint64)), max(map(len, pieces)))
-
-    def rows(self, words: list[str]) -> np.ndarray:
+        def numbers(texts: list[str]) -> np.ndarray:
+            return np.unique(np.array([piece_keys(char_codes([t]), len(t))[0, 0] for t in texts], np.uint64))
+
+        return Pieces(numbers(pieces), numbers([p[:COMMON] for p in pieces if len(p) > COMMON]), max(map(len, pieces)))
+
+    def groups(self, words: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+        """The words in groups of one length with their :meth:`rows`, those that may hold a long piece apart."""
+        for group in same_length(words):
+            rare = np.zeros(len(group), bool)
+            if len(group[0]) >= COMMON:
+                rare = among(piece_keys(char_codes([f"▁{w}" for w in group]), COMMON), self.beginnings).any(axis=1)
+            for part, longest in (([w for w, r in zip(group, rare) if not r], COMMON), ([w for w, r in zip(group, rare) if r], self.longest)):
+                if part:
+                    yield part, self.rows(part, longest)
+
+    def rows(self, words: list[str], longest: int | None = None) -> np.ndarray:
         """For words of one length: ``[word, end, size - 1]``, the table row of the piece that ends there."""
         codes = char_codes([f"▁{w}" for w in words])
-        longest = min(self.longest, codes.shape[1])
+        longest = min(longest or self.longest, self.longest, codes.shape[1])
         out = np.full((*codes.shape, longest), NO_PIECE, np.int32)
         for size in range(1, longest + 1):
             keys = piece_keys(codes, size)
@@ -81,7 +101,7 @@ def load_pieces(model_file: str) -> Pieces:
 
     model = SentencePieceProcessor(model_file=model_file)
     pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    return Pieces.of([p for p in pieces if p == p.lower() and (p == "▁" or LETTERS.fullmatch(p.removeprefix("▁")))])
+    return Pieces.of([p for p in pieces if p == p.lower() and (p == "▁" or p.removeprefix("▁").isalpha())])
 
 
 def forward(rows: np.ndarray, probs: np.ndarray) -> np.ndarray:
@@ -120,7 +140,7 @@ def same_length(words: list[str], cells: int = 400_000) -> Iterator[list[str]]:
     """The words in groups of one length, small enough for about ``cells`` table cells."""
     for length, group in groupby(sorted(words, key=len), key=len):
         group = list(group)
-        step = max(1, cells // (16 * (length + 1)))
+        step = max(1, cells // (8 * (length + 1)))
         for i in range(0, len(group), step):
             yield group[i:i + step]
 
@@ -129,12 +149,11 @@ def expected_counts(words: list[str], counts: np.ndarray, pieces: Pieces, probs:
     """How often each piece is expected in each language, over all segmentations of the words."""
     at = {w: i for i, w in enumerate(words)}
     out = np.zeros_like(probs)
-    for group in same_length(words):
-        rows = pieces.rows(group)
+    for group, rows in pieces.groups(words):
         before, after = forward(rows, probs), backward(rows, probs)
         weight = counts[[at[w] for w in group]][:, None, :]
         total = before[:, -1:, :]
-        for k in range(min(pieces.longest, rows.shape[1])):
+        for k in range(rows.shape[2]):
             row = rows[:, k:, k]
             there = row != NO_PIECE
             share = np.exp(before[:, :rows.shape[1] - k] + after[:, k + 1:] - total) * probs[row] * weight
@@ -143,6 +162,14 @@ def expected_counts(words: list[str], counts: np.ndarray, pieces: Pieces, probs:
     return out
 
 
+def letter_runs(text: str) -> list[str]:
+    """The runs of letters in a text, in lower case."""
+    found = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, found)):
+        return found
+    return [run for w in found for run in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -151,8 +178,7 @@ class LanguageModel:
 
     def word_scores(self, words: list[str]) -> dict[str, np.ndarray]:
         """Log probability of each word in each language."""
-        return {w: s for group in same_length(words)
-                for w, s in zip(group, forward(self.pieces.rows(group), self.probs)[:, -1])}
+        return {w: s for group, rows in self.pieces.groups(words) for w, s in zip(group, forward(rows, self.probs)[:, -1])}
 
 
 def count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
@@ -162,7 +188,7 @@ def count_words(docs: DataFrame, languages: list[str]) -> DataFrame:
             for lang, texts in batch.groupby("lang")["text"]:
                 words = Counter()
                 for text in texts:
-                    words.update(LETTERS.findall(text.lower()))
+                    words.update(letter_runs(text))
                 yield pd.DataFrame({"lang": lang, "word": list(words), "n": list(words.values())})
 
     counted = docs.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
@@ -219,7 +245,7 @@ def identify(model: LanguageModel, text: Column | str) -> Column:
 
     def totals(texts: list[str]) -> Iterator[np.ndarray | None]:
         """Each text's log probability in every language; None without letters."""
-        found = [LETTERS.findall(t.lower()) for t in texts]
+        found = [letter_runs(t) for t in texts]
         new = {w for words in found for w in words if w not in index}
         if len(index) + len(new) > KEPT_WORDS and index:
             index.clear()

@@ -2,8 +2,7 @@
 
 One classifier reads the text's characters, the other only what describes the
 page: source, language, length and layout figures.  Over several rounds each
-labels all unlabelled documents that it is sure of, for the other to learn
-from.  The classifiers are fitted by least squares, for which Spark sums a small
+labels all documents that it is sure of, for the other to learn from.  The classifiers are fitted by least squares, for which Spark sums a small
 matrix over any number of documents.
 In the end both are calibrated on labelled documents that neither has seen, and
 their calibrated views are combined into one score.
@@ -103,7 +102,7 @@ class View:
 
 
 def pseudo_sums(models: list[View], both: tuple[np.ndarray, np.ndarray]) -> list[np.ndarray]:
-    """What unlabelled rows add to each view's fit, with the labels that the other view is sure of."""
+    """What rows add to each view's fit, with the labels that the other view is sure of."""
     p = [m.predict(v) for m, v in zip(models, both)]
     return [m.sums(v[sure], other[sure] > 0.5) for m, v, other in zip(models, both, p[::-1])
             for sure in [np.maximum(other, 1 - other) >= SURE]]
@@ -121,8 +120,8 @@ def both_views(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.array(rows[v].tolist(), float).reshape(len(rows), n) for v, n in (("text", TRIPLES), ("page", 39)))
 
 
-def all_pseudo_sums(unlabelled: DataFrame, models: list[View]) -> list[np.ndarray]:
-    """:func:`pseudo_sums` over all ``unlabelled`` rows, added up in Spark."""
+def all_pseudo_sums(rows: DataFrame, models: list[View]) -> list[np.ndarray]:
+    """:func:`pseudo_sums` over all ``rows``, added up in Spark."""
     shapes = [(len(m.weights), len(m.weights) + 1) for m in models]
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,16 +131,16 @@ def all_pseudo_sums(unlabelled: DataFrame, models: list[View]) -> list[np.ndarra
         for i, sums in enumerate(total):
             yield pd.DataFrame({"view": i, "place": np.arange(sums.size), "value": sums.ravel()})
 
-    found = (unlabelled.mapInPandas(add, "view int, place int, value double").groupBy("view", "place")
+    found = (rows.mapInPandas(add, "view int, place int, value double").groupBy("view", "place")
              .agg(F.sum("value").alias("value")).toPandas())
     out = [np.zeros(shape) for shape in shapes]
-    for i, rows in found.groupby("view"):
-        out[i].ravel()[rows["place"]] = rows["value"]
+    for i, own in found.groupby("view"):
+        out[i].ravel()[own["place"]] = own["value"]
     return out
 
 
 def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: int = ROUNDS) -> list[View]:
-    """Learn from about ``labelled`` labelled documents, drawn by a hash of their id, and from all without a label.
+    """Learn from about ``labelled`` labelled documents, drawn by a hash of their id, and from what the views say of all documents.
 
     ``docs`` has doc_id, text, source and lang; ``labels`` has doc_id and
     quality, 1 for good documents.  With labels of one kind only, every score
@@ -159,10 +158,9 @@ def fit(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED, rounds: in
     models = [m.fitted(sums, v, y_known) for m, sums, v in zip(scaled, own, known)]
     if len(set(y_known)) < 2:
         return [m.calibrate(v, y) for m, v in zip(models, both)]
-    others = stored(docs.withColumn("quality", F.lit(None).cast("double")).mapInPandas(describe, kind)
-                    .join(labels, "doc_id", "left_anti").select("text", "page"), "page-views")
+    everything = stored(docs.withColumn("quality", F.lit(None).cast("double")).mapInPandas(describe, kind).select("text", "page"), "page-views")
     for _ in range(rounds):
-        models = [m.fitted(sums + more, v, y_known) for m, sums, more, v in zip(models, own, all_pseudo_sums(others, models), known)]
+        models = [m.fitted(sums + more, v, y_known) for m, sums, more, v in zip(models, own, all_pseudo_sums(everything, models), known)]
     return [m.calibrate(v[held], y[held]) for m, v in zip(models, both)]
 
 

@@ -42,6 +42,16 @@ def test_forward_sums_all_segmentations():
     assert np.allclose(language_id.backward(rows, probs)[0, 0], np.log(total))
 
 
+def test_words_with_long_pieces_are_told_apart():
+    pieces = language_id.default_pieces()
+    words = ["different", "information", "differentinformation", "unstone", "xdifferentx", "zzzzzzzzzzzz", "a", "pourraient"]
+    model = language_id.LanguageModel(["x"], pieces, np.random.default_rng(1).random((len(pieces.keys) + 2, 1)) * [[1.0]])
+    model.probs[language_id.NO_PIECE] = 0
+    got = model.word_scores(words)
+    assert pieces.longest > language_id.COMMON and set(got) == set(words)
+    assert all(np.allclose(got[w], language_id.forward(pieces.rows([w]), model.probs)[0, -1]) for w in words)
+
+
 def test_language_of_unseen_and_odd_texts(spark, languages):
     docs = spark.createDataFrame(languages, "doc_id long, text string, lang string")
     model = language_id.fit(docs.where("doc_id < 40"), language_id.default_pieces())
