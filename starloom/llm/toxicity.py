@@ -2,8 +2,8 @@
 
 The chain predicts one category after another; each model sees the words of a
 text and the probabilities of all earlier categories.  While it is trained,
-those come from models that did not see the row (out of fold), so that later
-models learn how far to trust them.
+those come from models that did not see the row, nor chose their terms by it
+(out of fold), so that later models learn how far to trust them.
 
 Words count by their stems too: toxic words take endings, and most of the
 forms that a corpus holds are missing from any sample.
@@ -43,28 +43,36 @@ def document_words(text: str | None) -> set[str]:
     return set(LETTERS.findall((text or "").lower()))
 
 
-def telling_terms(docs: DataFrame, most: int = TERMS) -> list[str]:
-    """Terms that toxic documents hold more often than chance explains, the clearest first.
+def count_terms(docs: DataFrame) -> DataFrame:
+    """Toxic and clean documents that hold each ``term``, in all and by fold.
 
-    ``docs`` has text and toxic (0 or 1).  A term counts once per document.
-    The bar for its likelihood ratio rises with the number of terms, so that
-    hardly any passes by luck.
+    ``docs`` has text, toxic (0 or 1) and fold.  Terms of a single toxic document are left out.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"]):
-                seen[toxic].update({t for w in document_words(text) for t in word_terms(w)})
-            terms = list(seen[0] | seen[1])
-            yield pd.DataFrame({"term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
-
-    rows = {r["toxic"]: r["count"] for r in docs.groupBy("toxic").count().collect()}
-    toxic_rows, clean_rows = float(rows.get(1, 0)), float(rows.get(0, 0))
+            for fold, rows in batch.groupby("fold"):
+                seen = {0: Counter(), 1: Counter()}
+                for text, toxic in zip(rows["text"], rows["toxic"]):
+                    seen[toxic].update({t for w in document_words(text) for t in word_terms(w)})
+                terms = list(seen[0] | seen[1])
+                yield pd.DataFrame({"fold": fold, "term": terms, "toxic": [seen[1][t] for t in terms], "clean": [seen[0][t] for t in terms]})
+
+    by_fold = [F.sum(F.when(F.col("fold") == f, F.col(c)).otherwise(0)).alias(f"{c}_{f}") for f in range(FOLDS) for c in ("toxic", "clean")]
+    return stored(docs.select("text", "toxic", "fold").mapInPandas(count, "fold int, term string, toxic long, clean long")
+                  .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), *by_fold)
+                  .where("toxic > 1"), "terms")
+
+
+def telling_terms(counted: DataFrame, toxic_rows: int, clean_rows: int, most: int = TERMS) -> list[str]:
+    """Terms that toxic documents hold more often than chance explains, the clearest first.
+
+    ``counted`` has term, toxic and clean, the documents of either kind that
+    hold the term.  The bar for its likelihood ratio rises with the number of
+    terms, so that hardly any passes by luck.
+    """
     if not toxic_rows or not clean_rows:
         return []
-    counted = stored(docs.select("text", "toxic").mapInPandas(count, "term string, toxic long, clean long")
-                     .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-                     .where("toxic > 1"), "terms")
+    counted = counted.where("toxic > 1")
     n, share = F.col("toxic") + F.col("clean"), toxic_rows / (toxic_rows + clean_rows)
 
     def part(seen: str, expected: float) -> Column:
@@ -102,16 +110,20 @@ class TermFinder:
         return held, words_with
 
 
-def fit_chain(x: np.ndarray, labels: dict[str, np.ndarray], folds: np.ndarray) -> dict[str, Linear]:
-    """A model for each category, in order; each also sees the logits of those before it."""
+def fit_chain(x: np.ndarray, unseen: list[np.ndarray], labels: dict[str, np.ndarray], folds: np.ndarray) -> dict[str, Linear]:
+    """A model for each category, in order; each also sees the logits of those before it.
+
+    ``unseen[f]`` describes all rows by terms that were chosen without fold ``f``.
+    """
     chain = {}
     for name, y in labels.items():
         chain[name] = fit_linear(x, y)
-        unseen = np.zeros(len(x))
-        for fold in np.unique(folds):
+        found = np.zeros(len(x))
+        for fold, other in enumerate(unseen):
             out = folds == fold
-            unseen[out] = fit_linear(x[~out], y[~out]).predict(x[out])
-        x = np.column_stack([x, logit(unseen)])
+            if out.any() and not out.all():
+                found[out] = logit(fit_linear(other[~out], y[~out]).predict(other[out]))
+        x, unseen = np.column_stack([x, found]), [np.column_stack([other, found]) for other in unseen]
     return chain
 
 
@@ -134,31 +146,43 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Toxic
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1).  The
     labels name no kinds of toxicity, so two categories are derived: ``severe``
-    for toxic documents with at least ``SEVERE`` different toxic words, then
-    ``toxic`` for all.  Unless the labels show both toxic and clean documents,
+    for toxic documents with at least ``SEVERE`` different toxic words, by terms
+    chosen without the document's fold, then ``toxic`` for all.  Unless the labels show both toxic and clean documents,
     nothing can be learned and the model calls every text clean.
     """
     labels = labels.where("toxic is not null").select("doc_id", "toxic")
     drawn = labels.where(uniform("doc_id", seed=5) < sample_rate(documents, labels.count()))
-    sample = stored(docs.select("doc_id", "text").join(drawn, "doc_id"), "labelled")
-    finder = TermFinder(telling_terms(sample))
+    fold = F.pmod(F.xxhash64("doc_id", F.lit(13)), F.lit(FOLDS)).cast("int")
+    sample = stored(docs.select("doc_id", "text").join(drawn, "doc_id").withColumn("fold", fold), "labelled")
+    rows = {(r["fold"], r["toxic"]): r["count"] for r in sample.groupBy("fold", "toxic").count().collect()}
+    if len({toxic for _, toxic in rows}) < 2:
+        return ToxicityModel(TermFinder([]), {})
+    counted = count_terms(sample)
+
+    def without(fold: int | None) -> TermFinder:
+        toxic, clean = (sum(n for (f, kind), n in rows.items() if kind == k and f != fold) for k in (1, 0))
+        seen = counted if fold is None else counted.select(
+            "term", *((F.col(c) - F.col(f"{c}_{fold}")).alias(c) for c in ("toxic", "clean")))
+        return TermFinder(telling_terms(seen, toxic, clean))
+
+    finders = [without(f) for f in (None, *range(FOLDS))]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            held, words = finder.find(batch["text"])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "words": words,
-                                "held": [np.flatnonzero(h).astype(np.int32) for h in held]})
-
-    rows = sample.mapInPandas(describe, "doc_id long, toxic int, words int, held array<int>").toPandas()
-    rows = rows.sort_values("doc_id", ignore_index=True)
-    x = np.zeros((len(rows), len(finder.place)))
-    for i, held in enumerate(rows["held"]):
-        x[i, held] = 1
-    toxic = rows["toxic"].to_numpy(float)
-    if len(set(toxic)) < 2:
-        return ToxicityModel(finder, {})
-    severe = toxic * (rows["words"].to_numpy() >= SEVERE)
-    return ToxicityModel(finder, fit_chain(x, {"severe": severe, "toxic": toxic}, np.arange(len(rows)) % FOLDS))
+            found = [f.find(batch["text"]) for f in finders]
+            words = [found[1 + fold][1][i] for i, fold in enumerate(batch["fold"])]
+            held = [[np.flatnonzero(h[i]).tolist() for h, _ in found] for i in range(len(batch))]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "fold": batch["fold"], "words": words, "held": held})
+
+    learned = (sample.mapInPandas(describe, "doc_id long, toxic int, fold int, words int, held array<array<int>>").toPandas()
+               .sort_values("doc_id", ignore_index=True))
+    x, *unseen = [np.zeros((len(learned), len(f.place))) for f in finders]
+    for i, held in enumerate(learned["held"]):
+        for matrix, places in zip((x, *unseen), held):
+            matrix[i, np.asarray(places, int)] = 1
+    toxic = learned["toxic"].to_numpy(float)
+    severe = toxic * (learned["words"].to_numpy() >= SEVERE)
+    return ToxicityModel(finders[0], fit_chain(x, unseen, {"severe": severe, "toxic": toxic}, learned["fold"].to_numpy()))
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
