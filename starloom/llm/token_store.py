@@ -4,8 +4,8 @@ Documents are laid out in the order of their ids.  A shard is one contiguous
 range of them; its ids form blocks of a fixed size.  A block's ids are
 transposed into planes, so that the bytes (or bits) of equal weight lie next to
 each other, and every plane is compressed with zstandard.  Blocks are rows of a
-Parquet table, which any store that Spark reads can hold, and ``chunk_index``
-says where each block begins.
+Parquet table, which any store that Spark reads can hold; a second, small table
+is the chunk index, which says where each block begins.
 """
 
 from __future__ import annotations
@@ -113,7 +113,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, unit: str = "b
     """Encode ``docs`` (doc_id, text) in ascending doc_id order and store them under ``path``.
 
     A NULL text is an empty one.  Each document ends with the id ``END``.  Rows
-    that share a doc_id stay separate documents, in the order of their texts.
+    that share a doc_id stay separate documents, in the order of their texts;
+    those without one come first.  The blocks go to ``path``/blocks and their
+    index to ``path``/index.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -140,7 +142,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, unit: str = "b
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text) + end
                 buffer += ids
-                inside.append((doc_id, len(ids) // 4))
+                inside.append((None if doc_id is None else int(doc_id), len(ids) // 4))
                 while len(buffer) >= size:
                     yield pd.DataFrame([row(size)])
                     block += 1
@@ -148,12 +150,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, unit: str = "b
             yield pd.DataFrame([row(len(buffer))])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInPandas(blocks, BLOCKS).write.option("compression", "none").parquet(path))
+     # Ids travel as text: pandas would turn whole numbers beside a NULL into floats.
+     .select(F.col("doc_id").cast("string"), "text")
+     .mapInPandas(blocks, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
+    chunk_index(docs.sparkSession.read.parquet(f"{path}/blocks")).write.parquet(f"{path}/index")
 
 
-def chunk_index(spark: SparkSession, path: str) -> DataFrame:
+def chunk_index(blocks: DataFrame) -> DataFrame:
     """``shard``, ``block``, ``n_ids`` and ``start``, the ids of all blocks before it."""
-    stored = spark.read.parquet(path).select("shard", "block", "n_ids")
+    stored = blocks.select("shard", "block", "n_ids")
     shards = stored.groupBy("shard").agg(F.sum("n_ids").alias("n")).select(
         "shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     within = F.sum("n_ids").over(Window.partitionBy("shard").orderBy("block")) - F.col("n_ids")
@@ -168,30 +173,32 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     span any number of them.
     """
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        open_id, start, n, crc = None, 0, 0, 0
+        inside, open_id, start, n, crc = False, None, 0, 0, 0
         for batch in batches:
             done = []
             for r in batch.itertuples():
                 data, position = from_planes(r.planes, r.n_ids).tobytes(), 0
                 for part in r.documents:
-                    if open_id is None:
-                        open_id, start, n, crc = part["doc_id"], r.start + position, 0, 0
+                    if not inside:
+                        inside, open_id, start, n, crc = True, part["doc_id"], r.start + position, 0, 0
                     size = part["n_ids"]
                     crc = zlib.crc32(data[4 * position:4 * (position + size)], crc)
                     n, position = n + size, position + size
                     if part["ends"]:
                         done.append((open_id, start, n, crc))
-                        open_id = None
+                        inside = False
             yield pd.DataFrame(done, columns=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    index = chunk_index(spark, path).select("shard", "block", "start")
-    return (spark.read.parquet(path).join(index, ["shard", "block"]).repartition("shard").sortWithinPartitions("shard", "block")
-            .mapInPandas(documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    index = spark.read.parquet(f"{path}/index").select("shard", "block", "start")
+    named = F.col("documents").cast("array<struct<doc_id: string, n_ids: bigint, ends: boolean>>")
+    return (spark.read.parquet(f"{path}/blocks").withColumn("documents", named).join(index, ["shard", "block"]).repartition("shard").sortWithinPartitions("shard", "block")
+            .mapInPandas(documents, "doc_id string, start long, n_tokens long, ids_crc32 long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def store_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode and store all documents, then list them as read back."""
-    path = f"{new_run_folder(spark, 'tokens')}/blocks"
+    path = new_run_folder(spark, "tokens")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         write_tokens(read(spark, source_dir, "documents"), path, f.read())
     return read_documents(spark, path)
