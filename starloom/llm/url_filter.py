@@ -35,13 +35,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, "://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", digits: int = SHORT) -> DataFrame:
     """Verdict for every row of ``pages`` (page_id, url) by ``rules`` (host, path, verdict).
 
     Returns page_id, host, path, rule and verdict.  The longest matching rule
     wins, then the longer host; of rules for the same host and path, ``block``
     wins.  Pages without a matching rule have a NULL rule and the ``default``.
-    Repeated pages give repeated rows.
+    Repeated pages give repeated rows.  The join compares the first ``digits``
+    hexadecimal digits of the digests.
     """
     rules = rules.where("host is not null and path is not null and verdict is not null")
     sizes = rules.agg(F.collect_set(F.length("host")).alias("hosts"), F.collect_set(F.length("path")).alias("paths"),
@@ -68,10 +69,12 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
         F.sha2(F.concat("host", F.lit(" "), "path"), 256).alias("listed"),
         F.struct((F.length("host") + F.length("path")).alias("length"), F.length("host").alias("host_length"),
                  F.col("verdict").alias("verdict"), F.concat("host", "path").alias("rule")).alias("match"))
-    met = asked.join(listed, (F.left("digest", F.lit(SHORT)) == F.left("listed", F.lit(SHORT)))
-                     & (F.col("digest") == F.col("listed")), "left")
+    short = F.when(F.col("expression") != "", F.left("digest", F.lit(digits)))
+    met = asked.join(listed, short == F.left("listed", F.lit(digits)), "left")
+    # Different expressions may share a short digest; only the full one confirms a rule.
+    confirmed = F.when(F.col("digest") == F.col("listed"), F.col("match"))
     best = met.groupBy("page_id", "url", "host", "path").agg(
-        F.max("match").alias("best"), F.sum((F.col("expression") == "").cast("int")).alias("copies"))
+        F.max(confirmed).alias("best"), F.sum((F.col("expression") == "").cast("int")).alias("copies"))
     return best.select("page_id", "host", "path", F.col("best.rule").alias("rule"),
                        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
                        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).drop("copy")
