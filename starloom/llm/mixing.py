@@ -84,7 +84,10 @@ def mix(sizes: DataFrame) -> DataFrame:
     and sources without words have no copies to give and get 0.  Repeated rows
     are mixed one by one; the same rows always give the same result.
     """
-    sizes = stored(sizes.select("doc_id", "source", "size"), "sizes")
+    # Rows alike are counted before they are told apart by number, so those without an id spread over all groups.
+    alike = sizes.groupBy("doc_id", "source", "size").agg(F.count("*").alias("rows"))
+    sizes = stored(alike.select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1).cast("long"), "rows")).alias("number"))
+                   .select(F.struct("doc_id", "number").alias("doc_id"), "source", "size"), "sizes")
     sources = stored(source_targets(sizes.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows"))), "targets")
     share = F.col("target") / F.col("source_size")
@@ -108,7 +111,7 @@ def mix(sizes: DataFrame) -> DataFrame:
         parts = -(-parts // GROUP)
     done.append(units.select("place", "size", "doc_id", (uniform("doc_id", seed=11) < F.col("chance")).cast("int").alias("extra")))
     return reduce(DataFrame.unionByName, done).join(sources, "place").select(
-        "doc_id", "size", "source_size", "target",
+        "doc_id.doc_id", "size", "source_size", "target",
         F.when(F.col("size") > 0, F.floor(share) + F.col("extra")).otherwise(0).cast("long").alias("copies"))
 
 
