@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import stored
+from starloom.operators.lookup import join_lookup
 
 
-def _least(edges: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour."""
-    return edges.groupBy("a").agg(F.min("b").alias("least"))
+def with_least(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) with the smallest neighbour of ``a``; a node with very many neighbours is split over tasks."""
+    return join_lookup(edges, "a", edges, F.min("b").alias("least"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,10 +29,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (both.join(_least(both), "a").where(F.col("b") > F.col("a"))
+        large = (with_least(both).where(F.col("b") > F.col("a"))
                  .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
         # A node with only larger neighbours hangs them on itself; every node keeps one way down.
-        small = (large.join(_least(large), "a")
+        small = (with_least(large)
                  .select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
                  .select("e.a", "e.b").where(F.col("a") != F.col("b")).distinct())

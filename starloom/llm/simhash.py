@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read, stored
 from starloom.llm.components import connected_components
+from starloom.operators.lookup import join_lookup
 
 SEED = 42
 #: Fingerprints of one list that a task compares with as many others.
@@ -61,15 +62,17 @@ def linked(lists: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     lists = lists.sort_values(["list", "fp"])
     values, node = np.unique(lists["fp"].to_numpy(), return_inverse=True)
     key, bits = lists["list"].to_numpy(), lists["fp"].to_numpy().view(np.uint64)
+    octets = np.ascontiguousarray(bits).view(np.uint8).reshape(-1, 8)
     root, left, step = np.arange(len(values)), np.arange(len(key)), 0
     while left.size:
         step += 1
         left = left[left + step < len(key)]
         left = left[key[left] == key[left + step]]
-        differ = bits[left] ^ bits[left + step]
-        shared = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
-        near = (shared >= 8 - max_bits) & (np.bitwise_count(differ) <= max_bits)
-        a, b = root[node[left[near]]], root[node[left[near] + step]]
+        # Few pairs of a list share enough bytes; only those have their bits counted.
+        shared = (octets[left] == octets[left + step]).sum(axis=1)
+        near = left[shared >= 8 - max_bits]
+        near = near[np.bitwise_count(bits[near] ^ bits[near + step]) <= max_bits]
+        a, b = root[node[near]], root[node[near + step]]
         for x, y in zip(a[a != b], b[a != b]):
             while root[x] != x:
                 x = root[x]
@@ -94,11 +97,11 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 
     keys = [sum((byte(i) * (1 << 8 * k) for k, i in enumerate(t)), F.lit(n << 24)) for n, t in enumerate(TRIPLES)]
     posted = prints.select("fp", F.explode(F.array(*keys)).alias("key"))
-    sizes = posted.groupBy("key").count().where("count > 1")
+    counted = join_lookup(posted, "key", posted, F.count("*").alias("count")).where("count > 1")
     blocks = F.ceil(F.col("count") / BLOCK)
     mine = F.pmod(F.xxhash64("fp"), blocks)
     units = stored(
-        posted.join(sizes, "key").select("fp", "key", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+        counted.select("fp", "key", mine.alias("mine"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
         .select("fp", F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other")).alias("list")), "postings")
     calls = units.count() // CALL + 1
     return (units.groupBy(F.pmod("list", F.lit(calls)).alias("call"))
@@ -118,8 +121,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     roots = connected_components(near_links(prints.select("fp"), max_bits))
     groups = prints.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
     groups = stored(groups, "groups")
-    least = groups.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(groups.join(least, "root").select("fp", "component_id"), "components")
+    named = stored(join_lookup(groups, "root", groups, F.min("first").alias("component_id")).select("fp", "component_id"), "components")
     return rows.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 

@@ -54,6 +54,35 @@ def test_mix_meets_targets(spark, monkeypatch):
     assert all(abs(taken[s] - want[s]) <= 300 for s in sizes)
 
 
+def test_rows_without_an_id_are_mixed_in_small_groups(spark, monkeypatch):
+    sizes = []
+
+    def watched(df, purpose):
+        if purpose == "settled":
+            sizes.append(df.select(F.max(F.size("state.settled"))).first()[0])
+        return common.stored(df, purpose)
+
+    monkeypatch.setattr(mixing, "stored", watched)
+    docs = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.when(F.col("id") % 3 > 0, "a").otherwise("b").alias("source"),
+                                      F.lit(10).cast("long").alias("size"))
+    got = mixing.mix(docs).groupBy("source_size", "target").agg(F.count("*").alias("rows"), F.sum(F.col("size") * F.col("copies")).alias("taken")).collect()
+    assert max(sizes) < 2 * mixing.GROUP and sum(r["rows"] for r in got) == 20_000
+    assert all(abs(r["taken"] - r["target"]) <= 10 for r in got)
+
+
+def test_registered_mix_takes_whole_copies(spark, small_dir):
+    rows = mixing.mix_documents(spark, small_dir).collect()
+    words = {r["doc_id"]: len(re.findall(common.WORD, r["text"] or "")) for r in common.read(spark, small_dir, "documents").collect()}
+    source = {r["doc_id"]: r["source"] for r in common.read(spark, small_dir, "documents").collect()}
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for r in rows:
+        assert r["size"] == words[r["doc_id"]] and r["taken"] in {n * r["size"] for n in range(4)}
+        sizes[source[r["doc_id"]]] += r["size"]
+        taken[source[r["doc_id"]]] += r["taken"]
+    want = slow_targets(dict(sizes))
+    assert len(rows) == len(words) and all(abs(taken[s] - want[s]) <= max(words.values()) for s in sizes)
+
+
 def test_mix_of_nothing(spark):
     assert mixing.mix(spark.createDataFrame([], "doc_id long, source string, size long")).count() == 0
 
@@ -73,19 +102,32 @@ def test_stored_tokens_equal_direct_encoding(spark, tmp_path, monkeypatch):
     texts = [None, "", "Hello, WORLD's end.", "<|endoftext|> <|ENDOFTEXT|>x", "e\u0301 É ΑΣ\u00a0b\x85c\x1cd", "\"" * 90_000,
              "word " * 70_000, "\" \"", "don't  stop\n\n\tnow 12345 ½ 漢字 🎉",
              "THE*** end.'s a.b, x...y!!?é. z.\u0301 it's.,#1 q%%%$$$ word|.end"]
-    rows = [(10 * i - 20, t) for i, t in enumerate(texts)] + [(60, "repeated id")]
+    rows = [(10 * i - 20, t) for i, t in enumerate(texts)] + [(60, "repeated id"), (None, "no id"), (None, None), (2 ** 60 + 1, "large id")]
     path = str(tmp_path / "blocks")
     token_store.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), path, tokenizer)
     got = sorted(token_store.read_documents(spark, path).collect(), key=lambda r: r["start"])
     encoder, start = Tokenizer.from_str(tokenizer), 0
-    for r, (doc_id, text) in zip(got, sorted(rows, key=lambda r: (r[0], r[1] or ""))):
+    for r, (doc_id, text) in zip(got, sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))):
         ids = [*encoder.encode(text or "", add_special_tokens=False).ids, 1]
         assert tuple(r) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert len(got) == len(rows)
 
 
-def test_url_rules_match_plain_version(spark):
+def test_index_tells_where_blocks_begin(spark, tmp_path, monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    docs = spark.createDataFrame([(i, "word " * 30_000) for i in range(9)], "doc_id long, text string")
+    token_store.write_tokens(docs, str(tmp_path), tokenizer)
+    start = 0
+    for r in spark.read.parquet(str(tmp_path / "index")).orderBy("shard", "block").collect():
+        assert r["start"] == start
+        start += r["n_ids"]
+    assert start == sum(r["n_tokens"] for r in token_store.read_documents(spark, str(tmp_path)).collect())
+
+
+@pytest.mark.parametrize("digits", [1, url_filter.SHORT])
+def test_url_rules_match_plain_version(spark, digits):
     rules = [*url_filter.RULES, ("a.org", "", "block"), ("a.org", "/x", "allow"), ("a.org", "/x", "block")]
     urls = [None, "", "no scheme.com/en/", "http://example.com/en/1", "https://WWW.Example.com/en/?q", "http://myexample.com/en/2",
             "http://example.com", "http://b.net/es/a#f", "http://net/fr/", "x://a.org?://b.net/es/", "http://sub.a.org/xyz", "http://a.org/y",
@@ -99,7 +141,7 @@ def test_url_rules_match_plain_version(spark):
         return (host, path, *((max(fit)[3], max(fit)[2]) if fit else (None, "allow")))
 
     got = url_filter.judge(spark.createDataFrame(rows, "page_id long, url string, host string"),
-                           spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+                           spark.createDataFrame(rules, "host string, path string, verdict string"), digits=digits).collect()
     assert sorted(map(str, map(tuple, got))) == sorted(str((i, *plain(u))) for i, u, _ in rows)
 
 
@@ -208,6 +250,23 @@ def test_best_fit_takes_tightest_compatible_bin():
     assert packing.best_fit(sizes, bits, 100) == [0, 1, 2, 2]
 
 
+def test_best_fit_equals_a_search_of_all_bins():
+    rng = random.Random(11)
+    for _ in range(40):
+        sizes = [rng.randrange(1, 100) for _ in range(120)]
+        bits = [(1 << rng.randrange(6), rng.choice([0, 0, 1, 2, 4])) for _ in sizes]
+        bins, want = [], [0] * len(sizes)
+        for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+            fit = [(room - sizes[i], b) for b, (room, s, c) in enumerate(bins) if room >= sizes[i] and not (s & bits[i][0] or c & bits[i][1])]
+            if not fit:
+                bins.append((100, 0, 0))
+                fit = [(100 - sizes[i], len(bins) - 1)]
+            want[i] = min(fit)[1]
+            room, s, c = bins[want[i]]
+            bins[want[i]] = (room - sizes[i], s | bits[i][0], c | bits[i][1])
+        assert packing.best_fit(sizes, bits, 100) == want
+
+
 def test_copies_share_a_cluster(spark):
     rows = spark.createDataFrame([("A b\n c",), ("a  B c",), ("ab c",), (None,)], "t string")
     a, b, c, d = (r[0] for r in rows.select(packing.copies_cluster("t")).collect())

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -9,7 +10,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from starloom.llm import language_id, quality, simhash, toxicity
-from starloom.llm.components import connected_components
+from starloom.llm.common import read
+from starloom.llm.components import connected_components, with_least
 
 
 @pytest.fixture(scope="module")
@@ -69,6 +71,14 @@ def test_language_without_training_rows(spark):
     assert docs.select(language_id.identify(model, "text")["lang"]).first()[0] == "und"
 
 
+def test_registered_languages_are_right_on_held_out_documents(spark, small_dir):
+    rows = {r["doc_id"]: r for r in read(spark, small_dir, "documents").collect()}
+    got = language_id.predict_languages(spark, small_dir).collect()
+    assert len(got) == len(rows) and all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in got)
+    unseen = [r["lang_pred"] == rows[r["doc_id"]]["lang"] for r in got if r["held_out"] and rows[r["doc_id"]]["lang"]]
+    assert len(unseen) > 20 and sum(unseen) >= 0.9 * len(unseen)
+
+
 def slow_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
     grams = [words[i:i + 3] for i in range(len(words) - 2)] or ([words] if words else [])
@@ -115,6 +125,45 @@ def test_components_of_paths_and_empty_graph(spark):
     assert connected_components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
+def test_hot_node_is_split_over_tasks(spark):
+    edges = spark.range(200_000).select(F.when(F.col("id") % 100 > 0, 1).otherwise(F.col("id") + 2).alias("a"), (F.col("id") + 3).alias("b")).repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB", "spark.sql.shuffle.partitions": "16"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = with_least(edges)
+        rows = found.collect()
+        assert len(rows) == 200_000 and all(r["least"] == (4 if r["a"] == 1 else r["b"]) for r in rows)
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_terms_are_counted_by_fold(spark):
+    rng = random.Random(8)
+    rows = [(" ".join(rng.choices(["ab", "cde", "mnopq", "rstuvwx"], k=3)), rng.randrange(2), rng.randrange(toxicity.FOLDS)) for _ in range(80)]
+    got = {r["term"]: r for r in toxicity.count_terms(spark.createDataFrame(rows, "text string, toxic int, fold int")).collect()}
+    held = [({t for w in toxicity.document_words(text) for t in toxicity.word_terms(w)}, toxic, fold) for text, toxic, fold in rows]
+    assert set(got) == {t for terms, _, _ in held for t in terms}
+    for term, r in got.items():
+        assert r["clean"] == sum(term in terms and not toxic for terms, toxic, _ in held)
+        assert all(r[f"toxic_{f}"] == sum(term in terms and toxic and fold == f for terms, toxic, fold in held) for f in range(toxicity.FOLDS))
+
+
+def test_later_models_learn_from_unseen_predictions():
+    # The labels are noise: only predictions of models that saw the rows would seem to tell the second category.
+    rng = np.random.default_rng(5)
+    x, folds = rng.integers(0, 2, (400, 150)).astype(float), rng.integers(0, 4, 400)
+    noise = rng.integers(0, 2, 400).astype(float)
+    chain = toxicity.fit_chain(x, [x] * 4, {"noise": noise, "again": noise}, folds)
+    assert chain["again"].weights.shape == (151,) and chain["again"].weights[-1] < 0
+    seen = np.column_stack([x, chain["noise"].logit(x)])
+    assert toxicity.fit_linear(seen, noise).weights[-1] > 0
+
+
 def test_toxic_documents_are_found(spark):
     # Made-up words stand for abuse; "grobnik" takes endings that training has not seen.
     rng = random.Random(1)
