@@ -50,17 +50,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Every document as often as the mix takes it.
 
-    Rows that share id, source and size are alike to the mix and share their copies.
+    Rows that share id, source and text are alike to the mix and share their copies.
     """
     key, copies, row, rows = (own_name(docs, x) for x in ("key", "copies", "row", "rows"))
     size = word_count("text").alias("size")
-    docs_by_key = docs.withColumn(key, F.struct("doc_id", "source", size))
+    docs_by_key = docs.withColumn(key, F.struct("doc_id", "source", size, F.xxhash64("text").alias("text")))
     mixed = mixing.mix(docs_by_key.select(F.col(key).alias("doc_id"), "source", F.col(key)["size"].alias("size")))
     total = mixed.groupBy(F.col("doc_id").alias(key)).agg(F.sum("copies").alias(copies)).where(F.col(copies) > 0)
     same = Window.partitionBy(key)
     own = F.floor((F.col(copies) + F.col(rows) - F.col(row)) / F.col(rows)).cast("int")
     return (docs_by_key.join(total, key)
-            .withColumn(row, F.row_number().over(same.orderBy(F.xxhash64("text")))).withColumn(rows, F.count("*").over(same))
+            .withColumn(row, F.row_number().over(same.orderBy(key))).withColumn(rows, F.count("*").over(same))
             .withColumn(copies, F.explode(F.array_repeat(F.lit(1), own))).select(*docs.columns))
 
 
