@@ -165,24 +165,25 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = DOCUMENTS) -> Toxic
             "term", *((F.col(c) - F.col(f"{c}_{fold}")).alias(c) for c in ("toxic", "clean")))
         return TermFinder(telling_terms(seen, toxic, clean))
 
-    finders = [without(f) for f in (None, *range(FOLDS))]
+    finder, *others = [without(f) for f in (None, *range(FOLDS))]
+    every = TermFinder(sorted({t for f in (finder, *others) for t in f.place}))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [f.find(batch["text"]) for f in finders]
-            words = [found[1 + fold][1][i] for i, fold in enumerate(batch["fold"])]
-            held = [[np.flatnonzero(h[i]).tolist() for h, _ in found] for i in range(len(batch))]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "toxic": batch["toxic"], "fold": batch["fold"], "words": words, "held": held})
+            for fold, rows in batch.groupby("fold"):
+                held, words = every.find(rows["text"])[0], others[fold].find(rows["text"])[1]
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "toxic": rows["toxic"], "fold": fold, "words": words,
+                                    "held": [np.flatnonzero(h).astype(np.int32) for h in held]})
 
-    learned = (sample.mapInPandas(describe, "doc_id long, toxic int, fold int, words int, held array<array<int>>").toPandas()
+    learned = (sample.mapInPandas(describe, "doc_id long, toxic int, fold int, words int, held array<int>").toPandas()
                .sort_values("doc_id", ignore_index=True))
-    x, *unseen = [np.zeros((len(learned), len(f.place))) for f in finders]
+    terms = np.zeros((len(learned), len(every.place)))
     for i, held in enumerate(learned["held"]):
-        for matrix, places in zip((x, *unseen), held):
-            matrix[i, np.asarray(places, int)] = 1
+        terms[i, held] = 1
+    x, *unseen = [terms[:, [every.place[t] for t in f.place]] for f in (finder, *others)]
     toxic = learned["toxic"].to_numpy(float)
     severe = toxic * (learned["words"].to_numpy() >= SEVERE)
-    return ToxicityModel(finders[0], fit_chain(x, unseen, {"severe": severe, "toxic": toxic}, learned["fold"].to_numpy()))
+    return ToxicityModel(finder, fit_chain(x, unseen, {"severe": severe, "toxic": toxic}, learned["fold"].to_numpy()))
 
 
 def toxicity(model: ToxicityModel, text: Column | str) -> Column:
