@@ -15,15 +15,15 @@ def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written to the session's shared working folder and read back.
+def stored(df: DataFrame, purpose: str, **options: int | str) -> DataFrame:
+    """``df`` written to the session's shared working folder, with Parquet's ``options``, and read back.
 
     Cuts the lineage, so later steps neither repeat the work nor depend on the
     executors that did it.
     """
     spark = df.sparkSession
     path = f"{new_run_folder(spark, purpose)}/data"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -40,10 +40,11 @@ def matrices(batches: Iterator[pd.DataFrame], vector: str = "embedding") -> Iter
 
 
 def nearest_of_all(vectors: DataFrame, queries: DataFrame, search: Callable, k: int, score: str,
-                   largest: bool) -> DataFrame:
+                   largest: bool, length: str = "size(embedding)") -> DataFrame:
     """The ``k`` best rows of ``vectors`` for each of ``queries`` (vec_id, embedding).
 
-    ``search(ids, matrix)`` gets a block of queries of one length and returns
+    ``length`` is the expression that gives the length of a row of ``vectors``,
+    which may be an index of many.  ``search(ids, matrix)`` gets a block of queries of one length and returns
     the function that Spark maps over the vectors; that gives ``query_id``,
     ``vec_id`` and ``score``, at least the ``k`` best of each task.  Ties go to
     the smaller ``vec_id``.
@@ -56,7 +57,7 @@ def nearest_of_all(vectors: DataFrame, queries: DataFrame, search: Callable, k:
             mine = queries.where((F.col("size") == row["size"])
                                  & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).toPandas()
             if len(mine):
-                hits = vectors.where(F.size("embedding") == row["size"]).mapInPandas(
+                hits = vectors.where(F.expr(length) == row["size"]).mapInPandas(
                     search(mine["vec_id"].to_numpy(), np.stack(mine["embedding"]).astype(np.float64)),
                     f"query_id long, vec_id long, score {score}")
                 found.append(hits if blocks == 1 else stored(hits, "hits"))

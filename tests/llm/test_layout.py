@@ -176,6 +176,13 @@ def test_every_length_gets_pivots(spark):
     assert {size: len(drawn) for size, drawn in pivots.items()} == {3: neighbours.PIVOTS, 2: 5}
 
 
+def test_every_vector_is_posted_under_its_nearest_pivots():
+    nearest = np.array([[2, 0], [0, 3], [2, 3], [3, 2]])
+    posted = {(pivot, row, rank) for pivot, x in enumerate(neighbours.inverted_lists(nearest, 5))
+              for row, rank in zip(np.frombuffer(x["rows"], "<i4"), np.frombuffer(x["ranks"], "<i2"), strict=True)}
+    assert posted == {(pivot, row, rank) for row, order in enumerate(nearest) for rank, pivot in enumerate(order)}
+
+
 @pytest.mark.parametrize("scale", [1.0, 1e5])
 def test_largest_products_are_exact(spark, scale):
     rows, odd = vector_rows(700, 20)
