@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.pools import yearly_disposals
@@ -33,11 +35,23 @@ from accounts a left join t on t.account_id = a.account_id
 """
 
 
-def _until_next(rows: DataFrame, keys: list[str], months: int) -> DataFrame:
-    """Repeat each row for every month from its own up to that of the key's next row."""
-    following = F.lead("month", 1, months).over(Window.partitionBy(*keys).orderBy("month"))
+def _until_next(rows: DataFrame, keys: list[str], periods: int, period: str = "month") -> DataFrame:
+    """Repeat each row for every period from its own up to that of the key's next row."""
+    following = F.lead(period, 1, periods).over(Window.partitionBy(*keys).orderBy(period))
     return (rows.withColumn("until", following)
-            .withColumn("month", F.explode(F.sequence("month", F.col("until") - 1))).drop("until"))
+            .withColumn(period, F.explode(F.sequence(period, F.col("until") - 1))).drop("until"))
+
+
+def _units() -> Column:
+    """Units that a trade adds to its account; NULL for other trade types."""
+    return F.when(F.col("trade_type") == "BUY", F.col("quantity")).when(F.col("trade_type") == "SELL", -F.col("quantity"))
+
+
+def _last_prices(trades: DataFrame, period: str) -> DataFrame:
+    """The latest price of each security in every period that has one."""
+    return (trades.where("price is not null").groupBy("security_id", period)
+            .agg(F.max(F.struct("ts", "trade_id", "price")).alias("latest"))
+            .select("security_id", period, "latest.price"))
 
 
 def month_end_account_values(spark: SparkSession, source_dir: str, first_year: int = 2021,
@@ -54,13 +68,10 @@ def month_end_account_values(spark: SparkSession, source_dir: str, first_year: i
               .withColumn("month", F.greatest(month, F.lit(0))))
     listed = table(spark, source_dir, "securities").select("security_id", "currency")
 
-    prices = (trades.where("price is not null").groupBy("security_id", "month")
-              .agg(F.max(F.struct("ts", "trade_id", "price")).alias("latest"))
-              .select("security_id", "month", "latest.price"))
-    units = F.when(F.col("trade_type") == "BUY", F.col("quantity")).when(F.col("trade_type") == "SELL", -F.col("quantity"))
+    prices = _last_prices(trades, "month")
     held = Window.partitionBy("account_id", "security_id").orderBy("month")
     positions = (trades.where("account_id is not null").groupBy("account_id", "security_id", "month")
-                 .agg(F.sum(units.cast("long")).alias("change")).where("change <> 0")
+                 .agg(F.sum(_units().cast("long")).alias("change")).where("change <> 0")
                  .join(listed, "security_id").repartition("account_id")
                  .withColumn("units", F.sum("change").over(held)).drop("change"))
     worth = F.col("units") * F.col("price")
@@ -92,6 +103,106 @@ where units <> 0 group by all
 """
 
 
+def monthly_account_returns(spark: SparkSession, source_dir: str, least_base: float = 1.0) -> DataFrame:
+    """Growth of each account's holdings per month and currency, leaving out money that purchases and sales moved.
+
+    Purchases and sales count towards the month's ``base`` by the share of the
+    month that follows them.  Months whose base is below ``least_base`` are
+    left out, as a rate on next to nothing says little.  Values at a month end
+    serve as its closing and as the next month's opening; with the flows they
+    are added up in one aggregation instead of being joined.
+    """
+    zero, value = F.lit(0.0), F.col("held_value") + F.col("short_value")
+    values = month_end_account_values(spark, source_dir)
+    following = F.last_day(F.add_months("month_end", 1))
+    ends = values.select("account_id", "currency", F.inline(F.array(
+        F.struct(F.col("month_end"), zero.alias("opening"), value.alias("closing")),
+        F.struct(following.alias("month_end"), value.alias("opening"), zero.alias("closing")))))
+    amount = F.col("quantity") * F.col("price")
+    rest = F.datediff(F.last_day("trade_date"), "trade_date") / F.dayofmonth(F.last_day("trade_date"))
+    flows = (trades_timed(spark, source_dir).where("account_id is not null and trade_type in ('BUY', 'SELL')")
+             .select("account_id", "security_id", F.last_day("trade_date").alias("month_end"), rest.alias("rest"),
+                     F.when(F.col("trade_type") == "SELL", -amount).otherwise(amount).alias("flow"))
+             .where("flow is not null")
+             .join(table(spark, source_dir, "securities").select("security_id", "currency"), "security_id")
+             .select("account_id", "currency", "month_end", "flow", (F.col("flow") * F.col("rest")).alias("weighted")))
+    total = {c: F.coalesce(F.sum(c), zero) for c in ("opening", "closing", "flow", "weighted")}
+    base = total["opening"] + total["weighted"]
+    gain = total["closing"] - total["opening"] - total["flow"]
+    return (ends.unionByName(flows, allowMissingColumns=True)
+            .where(F.col("month_end").between(dt.date(2021, 2, 28), dt.date(2026, 6, 30)))
+            .groupBy("month_end", "account_id", "currency").agg(base.alias("base"), gain.alias("gain"))
+            .where(F.col("base") >= least_base)
+            .select("month_end", "account_id", "currency", "base", (1 + F.col("gain") / F.col("base")).alias("growth")))
+
+
+MONTHLY_ACCOUNT_RETURNS_SQL = f"""
+with v as (select month_end, account_id, currency, held_value + short_value as value from ({MONTH_END_ACCOUNT_VALUES_SQL})),
+f as (select last_day(day) as month_end, account_id, currency, sum(flow) as flows,
+             sum(flow * (last_day(day) - day) / day(last_day(day))) as weighted
+      from (select *, cast(make_timestamp(trade_timestamp) as date) as day,
+                   case trade_type when 'BUY' then quantity * price when 'SELL' then -quantity * price end as flow from trades)
+      join securities using (security_id) where account_id is not null and flow is not null and day is not null group by all),
+k as (select month_end, account_id, currency from v union select last_day(month_end + interval 1 month), account_id, currency from v
+      union select month_end, account_id, currency from f),
+r as (select k.*, coalesce(o.value, 0) as opening, coalesce(c.value, 0) as closing, coalesce(flows, 0) as flows, coalesce(weighted, 0) as weighted
+      from k left join v c using (month_end, account_id, currency) left join f using (month_end, account_id, currency)
+      left join v o on o.account_id = k.account_id and o.currency = k.currency and last_day(o.month_end + interval 1 month) = k.month_end)
+select month_end, account_id, currency, opening + weighted as base, 1 + (closing - opening - flows) / (opening + weighted) as growth
+from r where month_end between date '2021-02-28' and date '2026-06-30' and opening + weighted >= 1
+"""
+
+
+def account_value_at_risk(spark: SparkSession, source_dir: str, last_day: dt.date = dt.date(2026, 6, 30),
+                          days: int = 250, nth_worst: int = 13) -> DataFrame:
+    """What each account could lose in a day, had it held today's positions on each of the last ``days``.
+
+    A security's price moves form one array.  Positions are dealt out by
+    account before they meet these arrays, so the arrays of an account, at most
+    one per security, are added up where they are and never shuffled.
+    """
+    day = F.datediff("trade_date", F.lit(last_day)) + days
+    trades = (trades_timed(spark, source_dir).where(day <= days).withColumn("day", F.greatest(day, F.lit(0))))
+    before = F.lag("price").over(Window.partitionBy("security_id").orderBy("day"))
+    move = F.when(before > 0, F.col("price") / before - 1).otherwise(0.0)
+    # Days before a security's first price have no entry.
+    all_days = F.transform(F.sequence(F.lit(1), F.lit(days)), lambda d: F.coalesce(F.try_element_at("by_day", d), F.lit(0.0)))
+    moves = (_until_next(_last_prices(trades, "day"), ["security_id"], days + 1, "day").withColumn("move", move)
+             .groupBy("security_id").agg(F.map_from_entries(F.collect_list(F.struct("day", "move"))).alias("by_day"),
+                                         F.max_by("price", "day").alias("price"))
+             .select("security_id", "price", all_days.alias("moves"))
+             .join(table(spark, source_dir, "securities").select("security_id", "currency"), "security_id"))
+    positions = (trades.where("account_id is not null").groupBy("account_id", "security_id")
+                 .agg(F.sum(_units().cast("long")).alias("units")).where("units <> 0").repartition("account_id"))
+    worth = F.col("units") * F.col("price")
+    changes = F.aggregate("each", F.array_repeat(F.lit(0.0), days), lambda total, x: F.zip_with(total, x, lambda a, b: a + b))
+    # Adding zero turns a negative zero into a plain one.
+    loss = {name: F.round(-F.col("changes")[place], 2) + 0.0 for name, place in (("value_at_risk", nth_worst - 1), ("worst_loss", 0))}
+    return (positions.join(moves, "security_id")
+            .select("account_id", "currency", worth.alias("worth"), "moves")
+            .withColumn("moves", F.transform("moves", lambda m: m * F.col("worth")))
+            .groupBy("account_id", "currency").agg(F.collect_list("moves").alias("each"))
+            .select("account_id", "currency", F.sort_array(changes).alias("changes"))
+            .select("account_id", "currency", *(column.alias(name) for name, column in loss.items())))
+
+
+ACCOUNT_VALUE_AT_RISK_SQL = """
+with d as (select cast(unnest(generate_series(date '2025-10-23', date '2026-06-30', interval 1 day)) as date) as close_day),
+t as (select *, make_timestamp(trade_timestamp) as ts, cast(make_timestamp(trade_timestamp) as date) as day from trades),
+p as (select close_day, security_id, price from d join t on t.day <= d.close_day where price is not null
+      qualify row_number() over (partition by close_day, security_id order by ts desc, trade_id desc, price desc) = 1),
+m as (select d.close_day, x.security_id, x.price, case when b.price > 0 then n.price / b.price - 1 else 0 end as move
+      from d join p x on x.close_day = date '2026-06-30' left join p n on n.close_day = d.close_day and n.security_id = x.security_id
+      left join p b on b.close_day = d.close_day - 1 and b.security_id = x.security_id where d.close_day > date '2025-10-23'),
+u as (select account_id, security_id, sum(case trade_type when 'BUY' then quantity when 'SELL' then -quantity end) as units
+      from t where day <= date '2026-06-30' and account_id is not null group by all),
+c as (select account_id, currency, close_day, sum(units * price * move) as change
+      from u join m using (security_id) join securities using (security_id) where units <> 0 group by all)
+select account_id, currency, round(-list_sort(list(change))[13], 2) as value_at_risk, round(-min(change), 2) as worst_loss
+from c group by all
+"""
+
+
 def securities_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who bought both securities of a pair, and how much more often than by chance.
 

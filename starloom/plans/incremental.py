@@ -150,6 +150,31 @@ def current_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return t.read(t.publish(df))
 
 
+def turnover_restatements(spark: SparkSession, source_dir: str, batches: int = 6) -> DataFrame:
+    """Turnover per month and currency as known after each of the feed's ``batches``; 0 is before the first.
+
+    An image of a trade holds from the batch that brings it until the next one
+    that names the trade.  Images are added up by that interval first, and only
+    these sums, whose number does not depend on that of the trades, are
+    repeated for every batch in between.
+    """
+    trades = stage_trades(table(spark, source_dir, "trades"))
+    feed = (stage_trade_increments(table(spark, source_dir, "trade_increments"))
+            .where(F.col("batch_id").between(1, batches)).dropDuplicates(["trade_id", "batch_id"]))
+    changed = feed.groupBy("trade_id").agg(F.min("batch_id").alias("until"))
+    following = F.lead("batch_id").over(Window.partitionBy("trade_id").orderBy("batch_id"))
+    images = (trades.join(changed, "trade_id", "left").withColumn("batch_id", F.lit(0))
+              .unionByName(feed.withColumn("until", following)).where("trade_date is not null"))
+    month = F.trunc("trade_date", "month")
+    sums = images.groupBy("security_id", month.alias("month"), "batch_id", F.coalesce("until", F.lit(batches + 1)).alias("until")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("gross_amount").alias("gross_amount"))
+    currencies = table(spark, source_dir, "securities").select("security_id", "currency")
+    return (sums.join(currencies, "security_id", "left")
+            .withColumn("batch_id", F.explode(F.sequence("batch_id", F.col("until") - 1)))
+            .groupBy("batch_id", F.date_format("month", "yyyy-MM").alias("month"), "currency")
+            .agg(F.sum("trades").alias("trades"), F.sum("gross_amount").alias("gross_amount")))
+
+
 def fact_trades_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the fact in full from the current source, ignoring the mark."""
     loader = fact_loader(spark, source_dir, storage.new_run_folder(spark, "fact_trades_full_refresh"))
@@ -202,6 +227,18 @@ incremental as (
   from src s)
 """
 
+TURNOVER_RESTATEMENTS_SQL = """
+with b as (select cast(unnest(range(0, 7)) as integer) as batch_id),
+images as (
+  select trade_id, 0 as brought, security_id, quantity * price as gross, make_timestamp(trade_timestamp) as ts from trades
+  union all
+  select distinct trade_id, batch_id, security_id, quantity * price, trade_timestamp from trade_increments),
+known as (select b.batch_id, i.* from b join images i on i.brought <= b.batch_id
+          qualify i.brought = max(i.brought) over (partition by b.batch_id, i.trade_id))
+select batch_id, strftime(ts, '%Y-%m') as month, currency, count(*) as trades, sum(gross) as gross_amount
+from known left join securities using (security_id) where ts is not null group by all
+"""
+
 FACT_TRADES_INCREMENTAL_SQL = _INCREMENTAL_SQL + "select * from incremental"
 
 INCREMENTAL_LOAD_AUDIT_SQL = _INCREMENTAL_SQL.replace("incremental as (", "unused as (") + """

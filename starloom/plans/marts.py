@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import date_key
 from starloom.operators import dimensions as dims
+from starloom.operators.placeholders import complete_key, missing_keys, with_placeholders
 from starloom.operators.staging import (
     stage_accounts,
     stage_customer_history,
@@ -64,6 +66,28 @@ def fact_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stored(spark, build_fact_trades(spark, source_dir), "fact_trades")
 
 
+def add_missing_dimension_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a star in which every trade finds its account and security, and list the placeholders that it took.
+
+    Both dimensions get a row for each key that trades name but the source
+    lacks.  As every key is then present, the fact computes its keys and joins
+    nothing.
+    """
+    root = storage.new_run_folder(spark, "complete_star")
+    trades = _stage_trades(table(spark, source_dir, "trades"))
+    listed = []
+    for name, key, source, dimension in (("account", "account_id", "accounts", build_dim_account(spark, source_dir)),
+                                         ("security", "security_id", "securities", build_dim_security(spark, source_dir))):
+        missing = materialize_table(missing_keys(trades, key, table(spark, source_dir, source)), f"{root}/missing_{source}")
+        materialize_table(with_placeholders(dimension, missing, f"{name}_bk", f"{name}_sk"), f"{root}/dim_{name}")
+        listed.append(missing.select(F.lit(f"dim_{name}").alias("dimension"), "business_key", "surrogate_key",
+                                     F.col("facts").alias("trades")))
+    keyed = {"trade_bk": F.col("trade_id"), "account_sk": complete_key("account_id"),
+             "security_sk": complete_key("security_id"), "date_sk": date_key("trade_date")}
+    materialize_table(trades.withColumns(keyed).select(*dims.FACT_COLUMNS), f"{root}/fact_trades")
+    return listed[0].unionByName(listed[1])
+
+
 def stage_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trades staged: six columns, gross amount, decoded time and date."""
     return _stage_trades(table(spark, source_dir, "trades"))
@@ -125,6 +149,15 @@ select t.trade_id as trade_bk,
 from trades t
 """
 
+ADD_MISSING_DIMENSION_ROWS_SQL = """
+select 'dim_account' as dimension, account_id as business_key,
+       md5(coalesce(cast(account_id as varchar), '')) as surrogate_key, count(*) as trades
+from trades t where not exists (select 1 from accounts a where a.account_id = t.account_id) group by account_id
+union all
+select 'dim_security', security_id, md5(coalesce(cast(security_id as varchar), '')), count(*)
+from trades t where not exists (select 1 from securities s where s.security_id = t.security_id) group by security_id
+"""
+
 STAGE_TRADES_SQL = """
 select trade_id, account_id, security_id, trade_type, quantity, price,
        quantity * price as gross_amount,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.incremental import IncrementalFactLoad
 from starloom.operators.staging import stage_trades
+from starloom.plans.analytics import net_positions
 from starloom.plans.checks import _reasons
 from starloom.plans.common import table
 from starloom.plans.incremental import fact_loader
 from starloom.sources import storage
 from starloom.sources.catalog import locate
+from starloom.sources.publish import materialize_table
 from starloom.streaming import feeds
 
 
@@ -72,6 +74,29 @@ def stream_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
     return feeds.lateness_stream(spark, feed_path(spark, source_dir), f"{root}/out", f"{root}/_checkpoint")
 
 
+def stream_oversold_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of more units than the account held, found as a stream."""
+    root = storage.new_run_folder(spark, "stream_oversold")
+    opening = materialize_table(net_positions(spark, source_dir), f"{root}/opening")
+    return feeds.oversold_alerts(spark, feed_path(spark, source_dir), table(spark, source_dir, "trades"), opening,
+                                 root, f"{root}/_checkpoint")
+
+
+STREAM_OVERSOLD_ALERTS_SQL = """
+with p as (select account_id, security_id, sum(case trade_type when 'BUY' then quantity else -quantity end) as opening
+           from trades where trade_type in ('BUY', 'SELL') group by all),
+f as (select distinct * from trade_increments i where trade_id not in (select trade_id from trades)
+      and not exists (select 1 from trade_increments e where e.trade_id = i.trade_id and e.batch_id < i.batch_id)),
+r as (select f.*, coalesce(opening, 0) + coalesce(sum(case f.trade_type when 'BUY' then quantity else -quantity end) over (
+               partition by f.account_id, f.security_id order by batch_id, trade_timestamp, trade_id
+               rows between unbounded preceding and 1 preceding), 0) as held
+      from f left join p on p.account_id = f.account_id and p.security_id = f.security_id
+      where f.account_id is not null and f.security_id is not null and trade_timestamp is not null
+        and f.trade_type in ('BUY', 'SELL') and quantity > 0)
+select trade_id, batch_id, account_id, security_id, quantity, cast(held as bigint) as units_held
+from r where trade_type = 'SELL' and quantity > held
+"""
+
 STREAM_TRADE_INCREMENTS_UPSERT_SQL = """
 select trade_id, account_id, security_id, trade_type, quantity, price, trade_timestamp, batch_id
 from trade_increments

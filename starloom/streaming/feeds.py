@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.operators.merge import UpsertTable
 from starloom.operators.staging import stage_trade_increments
+from starloom.operators.windows import hour_chunk, running_total
 from starloom.sources import storage
 from starloom.sources.publish import PublishedTable
 from starloom.sources.schemas import TRADE_INCREMENTS
@@ -174,3 +175,63 @@ def lateness_stream(spark: SparkSession, feed_path: str, out_root: str, checkpoi
         F.max(F.when(late, F.datediff(month_start, d))).alias("max_lag_days"),
         F.count(F.when(F.col("trade_timestamp").isNull(), 1)).alias("null_times"))
     return publish_totals(spark, per_batch, out_root, checkpoint)
+
+
+OVERSOLD = "trade_id long, batch_id int, account_id long, security_id long, quantity int, units_held long"
+HOLDING = ["account_id", "security_id"]
+
+
+def oversold_sales(opening: DataFrame, trades: DataFrame) -> DataFrame:
+    """Sales among ``trades`` of more units than were held just before.
+
+    Trades apply in order of batch, time and ID to the ``opening`` units
+    (account_id, security_id, net_quantity), which come before all of them.
+    """
+    units = F.col("quantity").cast("long")
+    moves = trades.select(*FEED_COLUMNS, F.when(F.col("trade_type") == "BUY", units).otherwise(-units).alias("change"))
+    start = opening.select(*HOLDING, F.col("net_quantity").alias("change"))
+    # Rows without a time, which only the opening ones are, make the first chunk.
+    chunk = F.col("batch_id") * F.lit(100_000_000) + hour_chunk("trade_timestamp")
+    held = running_total(moves.unionByName(start, allowMissingColumns=True), HOLDING,
+                         ["batch_id", "trade_timestamp", "trade_id"], "change", chunk, "left_over", null_keys=False)
+    return held.where("trade_type = 'SELL' and left_over < 0").select(
+        "trade_id", "batch_id", *HOLDING, "quantity", (F.col("left_over") + F.col("quantity")).alias("units_held"))
+
+
+def oversold_alerts(spark: SparkSession, feed_path: str, trades: DataFrame, opening: DataFrame, out_root: str,
+                    checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the units held through the feed and return the sales that exceed them.
+
+    A feed row whose trade is in ``trades`` or in an earlier feed batch is a
+    correction and moves no units.  Rows may arrive in any order: each
+    micro-batch is kept, and the holdings that it can change are worked out
+    again, which corrects or withdraws alerts that a late row proves wrong.
+    """
+    alerts = PublishedTable(spark, f"{out_root}/alerts", spark.createDataFrame([], OVERSOLD).schema)
+    kept = f"{out_root}/feed"
+
+    def follow(df: DataFrame, epoch_id: int) -> None:
+        done = alerts.current()
+        if done is not None and done.meta["epoch"] >= epoch_id:
+            return
+        rows = df.select(*FEED_COLUMNS)
+        # Only the few trades that the feed repeats are left to compare, so the large table is not shuffled.
+        known = trades.select("trade_id").join(rows.select("trade_id"), "trade_id", "left_semi")
+        rows.join(known, "trade_id", "left_anti").select(*FEED_COLUMNS).write.mode("overwrite").parquet(f"{kept}/epoch={epoch_id}")
+
+        first = F.min("batch_id").over(Window.partitionBy("trade_id"))
+        so_far = spark.read.parquet(kept).withColumn("first", first)
+        arrived = spark.read.parquet(f"{kept}/epoch={epoch_id}").select("trade_id")
+        touched = so_far.join(arrived, "trade_id", "left_semi").select(*HOLDING).distinct()
+        counted = so_far.where("batch_id = first and account_id is not null and security_id is not null "
+                               "and trade_timestamp is not null and trade_type in ('BUY', 'SELL') and quantity > 0")
+        found = oversold_sales(opening.join(touched, HOLDING, "left_semi"), counted.join(touched, HOLDING, "left_semi"))
+        if done is not None:
+            found = alerts.read(done).join(touched, HOLDING, "left_anti").select(*found.columns).unionByName(found)
+        alerts.publish(found, meta={"epoch": epoch_id})
+
+    q = (feed_stream(spark, feed_path, max_files_per_trigger).writeStream.foreachBatch(follow)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(q)
+    stored = alerts.read()
+    return spark.createDataFrame([], OVERSOLD) if stored is None else stored

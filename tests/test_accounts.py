@@ -8,6 +8,8 @@ from tests.compare import assert_matches
 CASES = [
     (A.account_lifecycle, A.ACCOUNT_LIFECYCLE_SQL),
     (A.month_end_account_values, A.MONTH_END_ACCOUNT_VALUES_SQL),
+    (A.monthly_account_returns, A.MONTHLY_ACCOUNT_RETURNS_SQL),
+    (A.account_value_at_risk, A.ACCOUNT_VALUE_AT_RISK_SQL),
     (A.securities_bought_together, A.SECURITIES_BOUGHT_TOGETHER_SQL),
 ]
 
@@ -70,3 +72,35 @@ def test_positions_are_carried_until_they_close(spark, small_tables):
 def test_accounts_of_one_customer_count_together(spark, small_tables):
     got = {(r.security_a, r.security_b): tuple(r[2:]) for r in A.securities_bought_together(spark, small_tables).collect()}
     assert got == {(1, 2): (1, 1, 1, 1.0), (1, 9): (1, 1, 1, 1.0), (2, 9): (1, 1, 1, 1.0)}
+
+
+@pytest.fixture
+def priced_trades(spark, small_tables, tmp_path):
+    """Writes made-up trades beside the small tables' securities."""
+    def write(rows):
+        spark.read.parquet(f"{small_tables}/securities.parquet").write.parquet(f"{tmp_path}/securities.parquet")
+        spark.createDataFrame([(i, *r[:-1], micros(r[-1])) for i, r in enumerate(rows)], TRADES).write.parquet(f"{tmp_path}/trades.parquet")
+        return str(tmp_path)
+    return write
+
+
+def test_money_put_in_is_no_growth(spark, priced_trades):
+    d = priced_trades([
+        (10, 1, "BUY", 10, 10.0, "2021-01-05T10:00:00"),
+        (10, 1, "BUY", 10, 10.0, "2021-04-15T10:00:00"),  # half of April follows
+        (None, 1, "TRANSFER", 1, 12.0, "2021-04-30T10:00:00"),
+        (10, 1, "SELL", 20, 12.0, "2021-05-31T10:00:00"),
+    ])
+    got = {str(r.month_end): (r.base, r.growth) for r in A.monthly_account_returns(spark, d).collect()}
+    assert got == {"2021-02-28": (100.0, 1.0), "2021-03-31": (100.0, 1.0), "2021-04-30": (150.0, pytest.approx(1 + 40 / 150)),
+                   "2021-05-31": (240.0, 1.0)}
+
+
+def test_value_at_risk_counts_equal_days_separately(spark, priced_trades):
+    prices = [100.0, 90.0] * 13  # thirteen falls of a tenth, twelve rises
+    days = [(dt.date(2026, 1, 1) + dt.timedelta(i)).isoformat() for i in range(26)]
+    d = priced_trades([(None, 1, "BUY", 1, p, f"{day}T09:00:00") for p, day in zip(prices, days)]
+                      + [(10, 1, "BUY", 10, None, "2024-01-01T00:00:00"), (11, 1, "SELL", 10, None, "2026-06-30T23:00:00"),
+                         (12, 2, "BUY", 1, None, "2025-01-01T00:00:00")])
+    got = {r.account_id: (r.value_at_risk, r.worst_loss) for r in A.account_value_at_risk(spark, d).collect()}
+    assert got == {10: (90.0, 90.0), 11: (0.0, 100.0)}

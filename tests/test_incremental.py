@@ -12,6 +12,7 @@ CASES = [
     (I.fact_trades_full_refresh, I.FACT_TRADES_FULL_REFRESH_SQL),
     (I.reconcile_incremental_with_full, I.RECONCILE_INCREMENTAL_WITH_FULL_SQL),
     (I.trade_corrections, I.TRADE_CORRECTIONS_SQL),
+    (I.turnover_restatements, I.TURNOVER_RESTATEMENTS_SQL),
 ]
 
 

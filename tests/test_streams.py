@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 
 import pytest
@@ -15,6 +16,7 @@ CASES = [
     (S.stream_batch_totals, S.STREAM_BATCH_TOTALS_SQL),
     (S.stream_trade_validation, S.STREAM_TRADE_VALIDATION_SQL),
     (S.stream_fact_trades_incremental, I.FACT_TRADES_INCREMENTAL_SQL),
+    (S.stream_oversold_alerts, S.STREAM_OVERSOLD_ALERTS_SQL),
     (S.stream_feed_lateness, A.FEED_LATENESS_BY_BATCH_SQL),
 ]
 
@@ -134,3 +136,25 @@ def test_streams_find_the_feed_like_batch_jobs(spark, small_dir):
     assert S.stream_trade_validation(spark, root).count() == S.stream_trade_validation(spark, small_dir).count() > 0
     with pytest.raises(FileNotFoundError):
         S.stream_feed_lateness(spark, tempfile.mkdtemp(prefix="empty-"))
+
+
+def test_late_rows_correct_alerts(spark, tmp_path):
+    feed = ("trade_id long, account_id long, security_id long, trade_type string, quantity int, price double, "
+            "trade_timestamp timestamp_ntz, batch_id int, extracted_at timestamp_ntz")
+    day = [dt.datetime(2026, 7, d) for d in range(1, 6)]
+    pieces = [  # made up: each list arrives as a file of its own
+        [(1, 10, 1, "SELL", 8, None, day[2], 1, None), (2, 10, 1, "SELL", 3, None, day[3], 1, None), (9, 10, 1, "SELL", 99, None, day[0], 1, None)],
+        [(4, 11, 1, "SELL", 2, None, day[0], 2, None), (5, 12, 1, "SELL", 1, None, day[0], 2, None)],
+        [(3, 10, 1, "BUY", 2, None, day[1], 1, None), (4, 12, 2, "BUY", 1, None, day[4], 1, None)],
+    ]
+    trades = spark.createDataFrame([(9,)], "trade_id long")
+    opening = spark.createDataFrame([(10, 1, 5)], "account_id long, security_id long, net_quantity long")
+    want = [
+        {(1, 5), (2, -3)},
+        {(1, 5), (2, -3), (4, 0), (5, 0)},
+        {(1, 7), (2, -1), (5, 0)},  # more was held, and trade 4 turns out to be a correction
+    ]
+    for rows, alerts in zip(pieces, want):
+        spark.createDataFrame(rows, feed).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        got = feeds.oversold_alerts(spark, f"{tmp_path}/feed", trades, opening, f"{tmp_path}/out", f"{tmp_path}/ck")
+        assert {(r.trade_id, r.units_held) for r in got.collect()} == alerts
