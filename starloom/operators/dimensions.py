@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -95,20 +95,30 @@ def dim_date_between(bounds: DataFrame, start_col: str, last_col: str) -> DataFr
     return calendar_from_days(date_spine_between(bounds, start_col, last_col), "date_day")
 
 
-def fact_trades(staged_trades: DataFrame, dim_acc: DataFrame, dim_sec: DataFrame) -> DataFrame:
+def month_key(day: str) -> Column:
+    """A day's month as the number yyyymm."""
+    return (F.year(day) * 100 + F.month(day)).cast("int")
+
+
+def fact_trades(staged_trades: DataFrame, dim_acc: DataFrame, dim_sec: DataFrame, spread: Column | None = None) -> DataFrame:
     """Trade fact: one row per staged trade, with looked-up account and security keys.
 
     ``date_sk`` is computed from the trade date, not looked up.  Orphan trades
     keep NULL keys; nothing is dropped or repaired.  Both dimensions hash
-    their business key, so only the business keys are looked up.
+    their business key, so only the business keys are looked up.  With
+    ``spread`` the rows are dealt out by its value, before their long
+    surrogate keys are computed.
     """
     keyed = lookup_surrogate_keys(staged_trades, [
-        KeyLookup("account_id", dim_acc, "account_bk", "account_sk", "account_sk", derive=surrogate_key),
-        KeyLookup("security_id", dim_sec, "security_bk", "security_sk", "security_sk", derive=surrogate_key),
+        KeyLookup("account_id", dim_acc, "account_bk", "account_sk", "__account", derive=lambda key: key),
+        KeyLookup("security_id", dim_sec, "security_bk", "security_sk", "__security", derive=lambda key: key),
     ])
+    if spread is not None:
+        keyed = keyed.withColumn("__spread", spread).hint("rebalance", "__spread")
     return keyed.select(
         F.col("trade_id").alias("trade_bk"),
-        "account_sk", "security_sk",
+        F.when(F.col("__account").isNotNull(), surrogate_key("__account")).alias("account_sk"),
+        F.when(F.col("__security").isNotNull(), surrogate_key("__security")).alias("security_sk"),
         date_key("trade_date").alias("date_sk"),
         "trade_type", "quantity", "price", "gross_amount", "trade_timestamp",
     )

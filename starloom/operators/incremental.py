@@ -8,10 +8,11 @@ time wait for a full refresh.
 
 The table is stored one folder per trade month.  An index of each month's keys
 tells which months can hold the trades that a batch replaces, so only those are
-searched.  A batch rewrites only the months that receive kept rows or lose
-replaced rows, and commits a manifest that points at the untouched months of
-the previous version, so the cost of a batch follows its size, not the size of
-the fact.  The mark, the row count and the batch's audit are committed in the
+searched.  A batch rewrites only the months that receive kept rows or lose a
+good part of their own, and commits a manifest that points at the other months
+of the previous version.  A month that loses only a few rows keeps its files;
+the keys of these rows are stored beside them and readers leave the rows out.
+So the cost of a batch follows its size, not the size of the fact.  The mark, the row count and the batch's audit are committed in the
 same manifest as the data: readers see the previous or the new version, never a
 mix, and a stopped run restarts from the last committed version.
 """
@@ -21,11 +22,12 @@ from __future__ import annotations
 import datetime as _dt
 import json
 from dataclasses import asdict, dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades
+from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades, month_key
 from starloom.operators.key_index import parts_with_keys, read_key_index, slices_for, write_key_index
 from starloom.operators.merge import DuplicateKeyError, merge_upsert
 from starloom.operators.staging import newer_than_mark
@@ -34,6 +36,10 @@ from starloom.sources.publish import PublishedTable, Version
 
 PARTITION = "trade_month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+#: A month is rewritten once it has lost one row in so many.
+REWRITE = 20
+#: Up to so many keys of replaced rows are sent to all tasks, so that readers need not shuffle the fact.
+BROADCAST = 2_000_000
 
 
 @dataclass
@@ -47,14 +53,22 @@ class BatchAudit:
     rows_skipped: int
 
 
+def _month() -> Column:
+    return (F.col("date_sk") / 100).cast("int")
+
+
 def _with_month(df: DataFrame) -> DataFrame:
-    return df.withColumn(PARTITION, (F.col("date_sk") / 100).cast("int"))
+    return df.withColumn(PARTITION, _month())
 
 
 def _part_name(month) -> str:
     return f"{PARTITION}={NULL_PARTITION if month is None else month}"
 
 
+def _month_of(part: str) -> str:
+    return part.rsplit("/", 1)[-1]
+
+
 def _ts_text(v: _dt.datetime | None) -> str | None:
     return None if v is None else v.isoformat(sep=" ", timespec="microseconds")
 
@@ -63,6 +77,31 @@ def _ts_parse(s: str | None) -> _dt.datetime | None:
     return None if s is None else _dt.datetime.fromisoformat(s)
 
 
+class FactTable(PublishedTable):
+    """The stored fact: its months' files, less the rows that later batches replaced."""
+
+    def __init__(self, spark, root: str):
+        super().__init__(spark, root, FACT_SCHEMA)
+
+    def read(self, version: Version | None = None, parts: list[str] | None = None) -> DataFrame | None:
+        """The fact as of ``version``, or else the current one; ``parts`` names some of its months."""
+        version = version or self.current()
+        if version is None:
+            return None
+        parts = version.parts if parts is None else parts
+        rows, removed = self._read_parts(parts), version.meta.get("removed")
+        if not removed or not {_month_of(p) for p in parts} & set(removed["rows"]):
+            return rows
+        gone = self.removed(version)
+        if sum(removed["rows"].values()) <= BROADCAST:
+            gone = F.broadcast(gone)
+        return rows.join(gone, (rows["trade_bk"] == gone["trade_bk"]) & _month().eqNullSafe(gone[PARTITION]), "left_anti")
+
+    def removed(self, version: Version) -> DataFrame:
+        """Keys of the replaced rows that are still in the files of ``version``, with their month."""
+        return self.spark.read.schema(f"{PARTITION} int, trade_bk long").parquet(version.meta["removed"]["path"])
+
+
 class IncrementalFactLoad:
     """Loads fact rows into the published table at ``root``.
 
@@ -75,7 +114,7 @@ class IncrementalFactLoad:
         self.root = root
         self.dim_account = dim_account
         self.dim_security = dim_security
-        self.table = PublishedTable(spark, root, FACT_SCHEMA)
+        self.table = FactTable(spark, root)
 
     def _facts(self, staged: DataFrame) -> DataFrame:
         return fact_trades(staged, self.dim_account, self.dim_security).select(*FACT_COLUMNS)
@@ -93,34 +132,40 @@ class IncrementalFactLoad:
     def full_build(self, staged_trades: DataFrame, kind: str = "full") -> Version:
         """Build the fact in full from staged trades and publish it as a new version."""
         obs = Observation(f"fact_{kind}")
-        observed = _with_month(self._facts(staged_trades)).observe(
+        facts = fact_trades(staged_trades, self.dim_account, self.dim_security, spread=month_key("trade_date"))
+        observed = _with_month(facts.select(*FACT_COLUMNS)).observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max("trade_timestamp").alias("mark"))
 
         def figures(parts: list[str]) -> dict:
             m = obs.get
-            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"]), "keys": self._index(parts, m["rows"])}
+            return {"rows": int(m["rows"]), "mark": _ts_text(m["mark"]), **self._index(parts, m["rows"])}
 
-        return self.table.publish(observed, partition_by=PARTITION,
+        return self.table.publish(observed, partition_by=PARTITION, spread=False,
                                   meta={"kind": kind, "audit": None}, finalize=figures)
 
-    def _index(self, parts: list[str], rows: int) -> dict[str, list[int]]:
-        """Index the keys of newly written months, beside them; months may hold twice the average."""
+    def _index(self, parts: list[str], rows: int) -> dict[str, dict]:
+        """``index`` the keys of newly written months, beside them, and count the rows of each (``sizes``).
+
+        Months may hold twice the average.
+        """
         if not parts:
-            return {}
+            return {"index": {}, "sizes": {}}
         folder = parts[0].rsplit("/", 1)[0]
-        month = F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION))
-        keys = _with_month(self.spark.read.schema(FACT_SCHEMA).parquet(*parts).select("trade_bk", "date_sk")).select(
-            F.concat(F.lit(f"{folder}/{PARTITION}="), month).alias("part"), F.col("trade_bk").alias("key"))
-        return write_key_index(keys, f"{folder}/_keys", slices_for(2 * rows // len(parts)))
+        month = F.coalesce(_month().cast("string"), F.lit(NULL_PARTITION))
+        written = self.spark.read.schema(FACT_SCHEMA).parquet(*parts).select(month.alias("part"), F.col("trade_bk").alias("key"))
+        prefix = f"{folder}/{PARTITION}="
+        return {"index": write_key_index(written, f"{folder}/_keys", slices_for(2 * rows // len(parts)), prefix),
+                "sizes": {prefix + r["part"]: r["count"] for r in written.groupBy("part").count().collect()}}
 
     def months_with(self, ids: DataFrame, version: Version) -> list[str]:
         """Folders of the months of ``version`` that may hold any of ``ids`` (trade_id)."""
-        bounds = version.meta["keys"]
+        bounds = version.meta.get("index", {})
+        unknown = [p for p in version.parts if p not in bounds]
         if not bounds:
-            return []
+            return unknown
         folders = sorted({p.rsplit("/", 1)[0] for p in bounds})
         index = read_key_index(self.spark, [f"{f}/_keys" for f in folders])
-        return parts_with_keys(ids.select(F.col("trade_id").alias("key")), index, bounds)
+        return unknown + parts_with_keys(ids.select(F.col("trade_id").alias("key")), index, bounds)
 
     def apply_batch(self, staged_batch: DataFrame, batch_id: int, mark: str | None = None,
                     meta: dict | None = None) -> BatchAudit:
@@ -140,7 +185,7 @@ class IncrementalFactLoad:
         seen, written = Observation("received"), Observation("written")
         count = F.count(F.lit(1)).alias("n")
         kept = newer_than_mark(staged_batch, "trade_timestamp", mark)
-        month = (F.year("trade_date") * 100 + F.month("trade_date")).cast("int")
+        month = month_key("trade_date")
 
         # One pass over the batch: sizes, duplicate test, new mark, months touched.
         stats = newer_than_mark(staged_batch.observe(seen, count), "trade_timestamp", mark).agg(
@@ -153,33 +198,54 @@ class IncrementalFactLoad:
 
         # Target rows that kept rows replace, counted in the months that can have any.
         searched = self.months_with(kept, base) if kept_n else []
-        hits = (_with_month(self.spark.read.schema(FACT_SCHEMA).parquet(*searched).select("trade_bk", "date_sk"))
-                .join(kept.select(F.col("trade_id").alias("trade_bk")), "trade_bk", "left_semi")
-                .groupBy(PARTITION).agg(F.count(F.lit(1)).alias("n")).collect()) if searched else []
-        replaced_n = sum(int(r["n"]) for r in hits)
-        months = {None if m == -1 else m for m in stats["months"]} | {r[PARTITION] for r in hits}
+        hits = (_with_month(self.table.read(base, searched).select("trade_bk", "date_sk"))
+                .join(kept.select(F.col("trade_id").alias("trade_bk")), "trade_bk", "left_semi")) if searched else None
+        lost = {r[PARTITION]: int(r["count"]) for r in hits.groupBy(PARTITION).count().collect()} if searched else {}
+        replaced_n = sum(lost.values())
+        months = {None if m == -1 else m for m in stats["months"]}
+        # Months that lose few rows, and get none, keep their files.
+        sizes = {_month_of(p): n for p, n in base.meta.get("sizes", {}).items()}
+        removed = dict((base.meta.get("removed") or {"rows": {}})["rows"])
+        for month, n in lost.items():
+            removed[name] = removed.get(name := _part_name(month), 0) + n
+            if removed[name] * REWRITE >= sizes.get(name, 0):
+                months.add(month)
 
         mark_after = max([m for m in (reached, stats["latest"]) if m is not None], default=None)
         audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
         meta = {**(meta or {}), "kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
-                "mark": _ts_text(mark_after), "keys": base.meta["keys"],
+                "mark": _ts_text(mark_after), **{"index": {}, "sizes": {}}, **{k: base.meta[k] for k in ("index", "sizes", "removed") if k in base.meta},
                 "audit": {**asdict(audit), "mark_before": _ts_text(mark), "mark_after": _ts_text(mark_after)}}
         if not months:
             self.table.recommit(base, meta)
             return audit
 
         names = {_part_name(m) for m in months}
-        old_parts = [p for p in base.parts if p.rsplit("/", 1)[-1] in names]
+        old_parts = [p for p in base.parts if _month_of(p) in names]
         content = self._facts(kept)
         if old_parts:
-            content = merge_upsert(self.spark.read.schema(FACT_SCHEMA).parquet(*old_parts), content, ["trade_bk"], check=False)
+            content = merge_upsert(self.table.read(base, old_parts), content, ["trade_bk"], check=False)
+        removed = {name: n for name, n in removed.items() if name not in names}
 
         def figures(parts: list[str]) -> dict:
-            return {"keys": {p: b for p, b in meta["keys"].items() if p not in old_parts} | self._index(parts, written.get["n"])}
+            new = {k: {p: x for p, x in meta[k].items() if p not in old_parts} | found
+                   for k, found in self._index(parts, written.get["n"]).items()}
+            return new | {"removed": self._store_removed(base, hits, removed, f"{parts[0].rsplit('/', 1)[0]}/_removed")}
 
         self.table.publish_partitions(_with_month(content).observe(written, count), PARTITION, names, base, meta, finalize=figures)
         return audit
 
+    def _store_removed(self, base: Version, hits: DataFrame | None, rows: dict[str, int], path: str) -> dict | None:
+        """Store the keys of all replaced rows in months that keep their files; ``rows`` counts them by month."""
+        if not rows:
+            return None
+        found = [] if hits is None else [hits.select(PARTITION, "trade_bk").distinct()]
+        if base.meta.get("removed"):
+            found.append(self.table.removed(base))
+        name = F.concat(F.lit(f"{PARTITION}="), F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION)))
+        reduce(DataFrame.unionByName, found).where(name.isin(*rows)).write.parquet(path)
+        return {"path": path, "rows": rows}
+
     def audits(self) -> list[dict]:
         """Audits of the committed batch versions, oldest first."""
         committed, _ = self.table._numbers()

@@ -1,11 +1,12 @@
 """An index of which keys each part of a stored table may hold.
 
 Finding the few parts that hold some keys would otherwise read the key column
-of the whole table.  The index has the smallest and largest key of every part
-and a Bloom filter: each key sets ``HASHES`` bits in one slice of its part's
-filter, and a part has enough slices for about ``BITS_PER_KEY`` bits a key.  A
+of the whole table.  The index is a Bloom filter for every part, stored as
+64-bit words: each key sets ``HASHES`` bits in one word, and a part has enough
+words for about ``BITS_PER_KEY`` bits a key.  Words are put together by a plain
+hash aggregation, so building an index neither sorts nor repeats the keys.  A
 filter never misses a key that is there, and takes one for present that is not
-in about one case in seventy (more often in a part of far more than its share).
+in about one case in fifty (more often in a part of far more than its share).
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Bits of a slice, which is what Spark's bitmap functions build.
-SLICE = 32_768
+#: Bits of a slice, the unit in which filters grow, and of a word.
+SLICE, WORD = 32_768, 64
 BITS_PER_KEY, HASHES = 16, 2
 
 
@@ -23,30 +24,34 @@ def slices_for(keys: int) -> int:
     return 1 << max(0, -(-keys * BITS_PER_KEY // SLICE) - 1).bit_length()
 
 
-def _slice(key: Column, slices: Column) -> Column:
-    return F.pmod(F.xxhash64(F.lit(0), key), slices)
+def _word(key: Column, slices: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(0), key), slices * (SLICE // WORD))
 
 
-def _bit(key: Column, i: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(i), key), F.lit(SLICE))
+def _mask(key: Column) -> Column:
+    """The bits that a key sets in its word."""
+    one, mask = F.lit(1).cast("long"), F.lit(0).cast("long")
+    for i in range(HASHES):
+        place = F.pmod(F.xxhash64(F.lit(i + 1), key), F.lit(WORD)).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one, place))
+    return mask
 
 
-def write_key_index(rows: DataFrame, path: str, slices: int) -> dict[str, list[int]]:
+def write_key_index(rows: DataFrame, path: str, slices: int, prefix: str = "") -> dict[str, list[int]]:
     """Store the index of ``rows`` (part, key) at ``path``; returns smallest key, largest key and slices by part.
 
-    NULL keys are left out, since nothing equals them.
+    NULL keys are left out, since nothing equals them.  ``prefix`` is put before
+    the names of the parts, which are best kept short in ``rows``.
     """
-    key = F.col("key")
-    bits = F.explode(F.array(*[_bit(key, i + 1) for i in range(HASHES)])).alias("bit")
-    placed = rows.where(key.isNotNull()).select("part", "key", _slice(key, F.lit(slices)).alias("slice"), bits)
-    placed.groupBy("part", F.lit(slices).alias("slices"), "slice").agg(
-        F.bitmap_construct_agg("bit").alias("bits"), F.min("key").alias("lo"), F.max("key").alias("hi")).write.parquet(path)
-    stored = read_key_index(rows.sparkSession, [path]).groupBy("part").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    return {r["part"]: [r["lo"], r["hi"], slices] for r in stored.collect()}
+    keys = rows.where(F.col("key").isNotNull())
+    (keys.groupBy("part", _word(F.col("key"), F.lit(slices)).alias("word")).agg(F.bit_or(_mask(F.col("key"))).alias("bits"))
+     .select(F.concat(F.lit(prefix), "part").alias("part"), F.lit(slices).alias("slices"), "word", "bits").write.parquet(path))
+    bounds = keys.groupBy("part").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).collect()
+    return {prefix + r["part"]: [r["lo"], r["hi"], slices] for r in bounds}
 
 
 def read_key_index(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema("part string, slices int, slice long, bits binary, lo long, hi long").parquet(*paths)
+    return spark.read.schema("part string, slices int, word long, bits long").parquet(*paths)
 
 
 def parts_with_keys(keys: DataFrame, index: DataFrame, bounds: dict[str, list[int]]) -> list[str]:
@@ -55,13 +60,10 @@ def parts_with_keys(keys: DataFrame, index: DataFrame, bounds: dict[str, list[in
         return []
     key, sizes = F.col("key"), sorted({b[2] for b in bounds.values()})
     probes = (keys.where(key.between(min(b[0] for b in bounds.values()), max(b[1] for b in bounds.values())))
-              .select("key", F.explode(F.array(*map(F.lit, sizes))).alias("slices"))
-              .withColumn("slice", _slice(key, F.col("slices"))))
+              .select("key", _mask(key).alias("mask"), F.explode(F.array(*map(F.lit, sizes))).alias("slices"))
+              .withColumn("word", _word(key, F.col("slices"))))
     limits = F.create_map(*[x for part, b in bounds.items() for x in (F.lit(part), F.array(*[F.lit(v).cast("long") for v in b[:2]]))])
-    found = index.where(F.col("part").isin(*bounds)).join(probes, ["slices", "slice"])
-    found = found.where(key.between(limits[F.col("part")][0], limits[F.col("part")][1]))
-    for i in range(HASHES):
-        bit = _bit(key, i + 1)
-        byte = F.conv(F.hex(F.substr("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-        found = found.where(F.getbit(byte, (bit % 8).cast("int")) == 1)
+    found = index.where(F.col("part").isin(*bounds)).join(probes, ["slices", "word"])
+    found = found.where((F.col("bits").bitwiseAND(F.col("mask")) == F.col("mask"))
+                        & key.between(limits[F.col("part")][0], limits[F.col("part")][1]))
     return [r["part"] for r in found.select("part").distinct().collect()]

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starloom.operators import dimensions as dims
-from starloom.operators.dimensions import FACT_SCHEMA
-from starloom.operators.incremental import IncrementalFactLoad
+from starloom.operators.incremental import FactTable, IncrementalFactLoad
 from starloom.operators.staging import (stage_accounts, stage_customer_history, stage_customers,
                                         stage_securities, stage_trades)
 from starloom.sources import ingest, storage
@@ -77,8 +76,8 @@ def read_warehouse(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """
     marts = {}
     for name in MARTS:
-        t = PublishedTable(spark, f"{out.rstrip('/')}/{name}", FACT_SCHEMA if name == "fact_trades" else None)
-        df = t.read()
+        root = f"{out.rstrip('/')}/{name}"
+        df = (FactTable(spark, root) if name == "fact_trades" else PublishedTable(spark, root)).read()
         if df is None:
             raise FileNotFoundError(f"no stored {name} under {out}")
         marts[name] = df

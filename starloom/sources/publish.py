@@ -137,13 +137,13 @@ class PublishedTable:
         _committed.add(commit)
         return Version(n, parts, meta)
 
-    def _write(self, df: DataFrame, folder: str, partition_by: str | None) -> None:
-        if partition_by:
+    def _write(self, df: DataFrame, folder: str, partition_by: str | None, spread: bool = True) -> None:
+        if partition_by and spread:
             # Group rows of a partition into few tasks; adaptive execution
             # splits a large partition and merges small ones, so each folder
             # gets files of a sensible size instead of one per task.
             df = df.hint("rebalance", partition_by)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         try:
@@ -153,7 +153,8 @@ class PublishedTable:
             raise
 
     def publish(self, df: DataFrame, partition_by: str | None = None,
-                meta: dict | None = None, finalize: Callable[[list[str]], dict] | None = None) -> Version:
+                meta: dict | None = None, finalize: Callable[[list[str]], dict] | None = None,
+                spread: bool = True) -> Version:
         """Write ``df`` as the whole new version.
 
         With ``partition_by`` the data is written one folder per value and the
@@ -161,18 +162,19 @@ class PublishedTable:
         partitions.  The partition column is dropped from the files, so it
         must be derivable from the other columns.  ``finalize`` is called
         with the written folders before the commit; what it returns is merged
-        into the manifest (for figures observed during the write).
+        into the manifest (for figures observed during the write).  ``spread``
+        is false when the rows of a partition already are in few tasks.
         """
         storage.mkdirs(self.spark, self.root)
-        return self._publish(df, partition_by, [], meta, finalize)
+        return self._publish(df, partition_by, [], meta, finalize, spread)
 
     def _publish(self, df: DataFrame, partition_by: str | None, kept: list[str], meta: dict | None,
-                 finalize: Callable[[list[str]], dict] | None) -> Version:
+                 finalize: Callable[[list[str]], dict] | None, spread: bool = True) -> Version:
         """Write ``df`` and commit a version of its folders and the ``kept`` ones."""
         n = self._next_number()
         folder = self._new_folder(n)
         try:
-            self._write(df, folder, partition_by)
+            self._write(df, folder, partition_by, spread)
             parts = sorted(f"{folder}/{p}" for p in storage.list_names(self.spark, folder)
                            if p.startswith(partition_by + "=")) if partition_by else [folder]
             order = sorted if partition_by else list

@@ -215,3 +215,24 @@ def test_reports_of_the_load_agree_with_the_load(spark):
     assert {r.rows_loaded for r in I.incremental_load_audit(spark, undated).collect()} == {0}
     with pytest.raises(DuplicateKeyError):
         I.incremental_load_audit(spark, _source(spark, trades, [*feed, (1, 2.0, day(1), 1)]))
+
+
+def test_a_month_that_loses_few_rows_keeps_its_files(spark):
+    trades = [(i, 10.0, dt.datetime(2026, 1 + i % 3, 5)) for i in range(300)] + [(300, 1.0, dt.datetime(2026, 1, 9)), (300, 2.0, dt.datetime(2026, 1, 9)), (999, 1.0, MARK)]
+    day = lambda n: MARK + dt.timedelta(days=n)
+    # Trade 300, which occurs twice in January, moves to July and then on to August.
+    feed = [(300, 3.0, day(1), 1), (1, 3.0, day(2), 1), (500, 1.0, day(3), 1), (300, 4.0, day(40), 2), (2, 4.0, day(41), 2)]
+    d = _source(spark, trades, feed)
+    loader = I.fact_loader(spark, d, storage.new_run_folder(spark, "few"))
+    audits = I.run_incremental_load(spark, d, loader)
+    assert [a.rows_replaced for a in audits] == [3, 2]
+    first, *_, last = loader.table.versions()
+    old = {p for p in first.parts if "2026" in p}
+    assert old <= set(last.parts)
+    moved = {300, 1, 2}
+    want = sorted([t for t in trades if t[0] not in moved] + [(1, 3.0, day(2)), (500, 1.0, day(3)), (300, 4.0, day(40)), (2, 4.0, day(41))])
+    assert _rows(loader.read()) == want and last.meta["rows"] == len(want)
+    # Versions in between stay as they were, and clearing them leaves the current one whole.
+    assert loader.read(first).count() == len(trades)
+    loader.table.expire()
+    assert _rows(loader.read()) == want
