@@ -47,6 +47,16 @@ def _units() -> Column:
     return F.when(F.col("trade_type") == "BUY", F.col("quantity")).when(F.col("trade_type") == "SELL", -F.col("quantity"))
 
 
+#: A task gets the accounts of about so many trades, since it holds a row for each of their periods or days.
+TASK_TRADES = 200_000
+
+
+def _by_account(positions: DataFrame, trades: int) -> DataFrame:
+    """Deal positions out by account, to a number of tasks that follows that of the ``trades``."""
+    tasks = max(positions.sparkSession.sparkContext.defaultParallelism, -(-trades // TASK_TRADES))
+    return positions.repartition(tasks, "account_id")
+
+
 def _last_prices(trades: DataFrame, period: str) -> DataFrame:
     """The latest price of each security in every period that has one."""
     return (trades.where("price is not null").groupBy("security_id", period)
@@ -157,9 +167,10 @@ def account_value_at_risk(spark: SparkSession, source_dir: str, last_day: dt.dat
                           days: int = 250, nth_worst: int = 13) -> DataFrame:
     """What each account could lose in a day, had it held today's positions on each of the last ``days``.
 
-    A security's price moves form one array.  Positions are dealt out by
-    account before they meet these arrays, so the arrays of an account, at most
-    one per security, are added up where they are and never shuffled.
+    A security's price moves form one array, and these arrays go to all tasks.
+    Positions are dealt out by account before they meet them.  Every day has a
+    running sum, so a task holds one number per day for each of its accounts
+    and never an array for each position.
     """
     day = F.datediff("trade_date", F.lit(last_day)) + days
     trades = (trades_timed(spark, source_dir).where(day <= days).withColumn("day", F.greatest(day, F.lit(0))))
@@ -172,17 +183,16 @@ def account_value_at_risk(spark: SparkSession, source_dir: str, last_day: dt.dat
                                          F.max_by("price", "day").alias("price"))
              .select("security_id", "price", all_days.alias("moves"))
              .join(table(spark, source_dir, "securities").select("security_id", "currency"), "security_id"))
-    positions = (trades.where("account_id is not null").groupBy("account_id", "security_id")
-                 .agg(F.sum(_units().cast("long")).alias("units")).where("units <> 0").repartition("account_id"))
+    positions = _by_account(
+        trades.where("account_id is not null").groupBy("account_id", "security_id")
+        .agg(F.sum(_units().cast("long")).alias("units")).where("units <> 0"), table(spark, source_dir, "trades").count())
     worth = F.col("units") * F.col("price")
-    changes = F.aggregate("each", F.array_repeat(F.lit(0.0), days), lambda total, x: F.zip_with(total, x, lambda a, b: a + b))
+    changes = F.array(*(F.sum(F.col("worth") * F.col("moves")[day]) for day in range(days)))
     # Adding zero turns a negative zero into a plain one.
     loss = {name: F.round(-F.col("changes")[place], 2) + 0.0 for name, place in (("value_at_risk", nth_worst - 1), ("worst_loss", 0))}
-    return (positions.join(moves, "security_id")
+    return (positions.join(F.broadcast(moves), "security_id")
             .select("account_id", "currency", worth.alias("worth"), "moves")
-            .withColumn("moves", F.transform("moves", lambda m: m * F.col("worth")))
-            .groupBy("account_id", "currency").agg(F.collect_list("moves").alias("each"))
-            .select("account_id", "currency", F.sort_array(changes).alias("changes"))
+            .groupBy("account_id", "currency").agg(F.sort_array(changes).alias("changes"))
             .select("account_id", "currency", *(column.alias(name) for name, column in loss.items())))
 
 

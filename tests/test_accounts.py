@@ -104,3 +104,14 @@ def test_value_at_risk_counts_equal_days_separately(spark, priced_trades):
                          (12, 2, "BUY", 1, None, "2025-01-01T00:00:00")])
     got = {r.account_id: (r.value_at_risk, r.worst_loss) for r in A.account_value_at_risk(spark, d).collect()}
     assert got == {10: (90.0, 90.0), 11: (0.0, 100.0)}
+
+
+def test_value_at_risk_keeps_running_sums_and_no_lists_of_moves(spark, small_dir):
+    plan = A.account_value_at_risk(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list(moves" not in plan and "sum((worth" in plan
+
+
+def test_tasks_follow_the_number_of_trades(spark):
+    rows = spark.range(10).withColumnRenamed("id", "account_id")
+    few = spark.sparkContext.defaultParallelism
+    assert [A._by_account(rows, n).rdd.getNumPartitions() for n in (0, 100 * A.TASK_TRADES)] == [few, 100]
