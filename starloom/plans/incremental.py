@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from starloom.operators.staging import stage_trade_increments, stage_trades
 from starloom.plans import marts
 from starloom.plans.common import table
 from starloom.sources import storage
-from starloom.sources.publish import PublishedTable
+from starloom.sources.publish import PublishedTable, materialize_table
 
 TRADE_COLUMNS = ["trade_id", "account_id", "security_id", "trade_type", "quantity", "price",
                  "trade_timestamp"]
@@ -126,22 +127,42 @@ def skipped_increment_rows(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("trade_id", "batch_id", "trade_timestamp", "mark", known.alias("known")))
 
 
-def current_source_trades(spark: SparkSession, source_dir: str, until: int | None = None) -> DataFrame:
+def _trades_and_feed(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Raw trades with their time decoded, and the feed's images of trades with their batch."""
+    t = table(spark, source_dir, "trades")
+    t = t.select(*TRADE_COLUMNS[:-1],
+                 trade_time("trade_timestamp", t.schema["trade_timestamp"].dataType).alias("trade_timestamp"))
+    return t, table(spark, source_dir, "trade_increments").select(*TRADE_COLUMNS, "batch_id")
+
+
+def current_source_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trades with every feed change applied: the source's current state.
 
     Trades untouched by the feed stay as they are (repeats kept); every
-    trade in the feed takes its image from the greatest batch.  With ``until``
-    the feed counts up to that batch only, which gives the state known then.
+    trade in the feed takes its image from the greatest batch.
     """
-    t = table(spark, source_dir, "trades")
-    t = t.select(*TRADE_COLUMNS[:-1],
-                 trade_time("trade_timestamp", t.schema["trade_timestamp"].dataType).alias("trade_timestamp"))
-    f = table(spark, source_dir, "trade_increments").select(*TRADE_COLUMNS, "batch_id")
-    if until is not None:
-        f = f.where(F.col("batch_id") <= until)
+    t, f = _trades_and_feed(spark, source_dir)
     return merge_upsert(t, latest_images(f, "trade_id", "batch_id"), ["trade_id"], check=False)
 
 
+def source_trades_by_batch(spark: SparkSession, source_dir: str, root: str) -> Callable[[int], DataFrame]:
+    """The source's state as known after any feed batch, as a function of that batch.
+
+    Trades meet the feed once: they are stored under ``root`` with the first
+    batch that changes them, and each state is then picked without a join.
+    """
+    t, f = _trades_and_feed(spark, source_dir)
+    changed = f.groupBy("trade_id").agg(F.min("batch_id").alias("changed"))
+    marked = materialize_table(t.join(changed, "trade_id", "left"), f"{root}/marked")
+
+    def known(batch: int) -> DataFrame:
+        images = latest_images(f.where(F.col("batch_id") <= batch), "trade_id", "batch_id")
+        return (marked.where(F.col("changed").isNull() | (F.col("changed") > batch)).select(*TRADE_COLUMNS)
+                .unionByName(images.select(*TRADE_COLUMNS)))
+
+    return known
+
+
 def current_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert every feed change into the raw trades and store the merged table."""
     root = storage.new_run_folder(spark, "current_trades")

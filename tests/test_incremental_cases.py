@@ -236,3 +236,12 @@ def test_a_month_that_loses_few_rows_keeps_its_files(spark):
     assert loader.read(first).count() == len(trades)
     loader.table.expire()
     assert _rows(loader.read()) == want
+
+
+def test_states_by_batch_are_picked_without_a_join(spark, tmp_path):
+    trades = [(1, 1.0, MARK), (1, 1.0, MARK), (2, 2.0, MARK), (3, 3.0, None)]
+    feed = [(2, 2.5, MARK, 1), (4, 4.0, MARK, 2), (1, 1.5, MARK, 3), (2, 2.9, None, 3)]
+    known = I.source_trades_by_batch(spark, _source(spark, trades, feed), str(tmp_path))
+    want = [[1.0, 1.0, 2.0, 3.0], [1.0, 1.0, 2.5, 3.0], [1.0, 1.0, 2.5, 3.0, 4.0], [1.5, 2.9, 3.0, 4.0]]
+    assert [sorted(r.price for r in known(batch).collect()) for batch in range(4)] == want
+    assert "Join" not in known(3)._jdf.queryExecution().optimizedPlan().toString()
