@@ -71,7 +71,8 @@ def month_end_account_values(spark: SparkSession, source_dir: str, first_year: i
     Trades are first summed per account, security and month, so that an
     account then has at most one row per security and month however much it
     trades.  Those rows are dealt out by account once; carrying positions
-    forward and adding them up needs no other shuffle.
+    forward and adding them up needs no other shuffle, as the prices, one per
+    security and month, go to all tasks.
     """
     month = F.year("trade_date") * 12 + F.month("trade_date") - (first_year * 12 + 1)
     trades = (trades_timed(spark, source_dir).where((month < months) & F.col("ts").isNotNull())
@@ -80,13 +81,13 @@ def month_end_account_values(spark: SparkSession, source_dir: str, first_year: i
 
     prices = _last_prices(trades, "month")
     held = Window.partitionBy("account_id", "security_id").orderBy("month")
-    positions = (trades.where("account_id is not null").groupBy("account_id", "security_id", "month")
-                 .agg(F.sum(_units().cast("long")).alias("change")).where("change <> 0")
-                 .join(listed, "security_id").repartition("account_id")
+    changes = (trades.where("account_id is not null").groupBy("account_id", "security_id", "month")
+               .agg(F.sum(_units().cast("long")).alias("change")).where("change <> 0").join(listed, "security_id"))
+    positions = (_by_account(changes, table(spark, source_dir, "trades").count())
                  .withColumn("units", F.sum("change").over(held)).drop("change"))
     worth = F.col("units") * F.col("price")
     return (_until_next(positions, ["account_id", "security_id"], months).where("units <> 0")
-            .join(_until_next(prices, ["security_id"], months), ["security_id", "month"])
+            .join(F.broadcast(_until_next(prices, ["security_id"], months)), ["security_id", "month"])
             .groupBy("month", "account_id", "currency").agg(
                 F.count("*").alias("positions"),
                 F.sum(F.when(F.col("units") > 0, worth).otherwise(0.0)).alias("held_value"),

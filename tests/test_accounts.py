@@ -115,3 +115,11 @@ def test_tasks_follow_the_number_of_trades(spark):
     rows = spark.range(10).withColumnRenamed("id", "account_id")
     few = spark.sparkContext.defaultParallelism
     assert [A._by_account(rows, n).rdd.getNumPartitions() for n in (0, 100 * A.TASK_TRADES)] == [few, 100]
+
+
+def test_month_end_values_are_dealt_out_by_the_number_of_trades(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(A, "TASK_TRADES", 100)
+    trades = spark.read.parquet(f"{small_dir}/trades.parquet").count()
+    for report in (A.month_end_account_values,):
+        plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression [account_id" in plan and f", {-(-trades // 100)}" in plan
