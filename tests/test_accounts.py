@@ -120,6 +120,6 @@ def test_tasks_follow_the_number_of_trades(spark):
 def test_month_end_values_are_dealt_out_by_the_number_of_trades(spark, small_dir, monkeypatch):
     monkeypatch.setattr(A, "TASK_TRADES", 100)
     trades = spark.read.parquet(f"{small_dir}/trades.parquet").count()
-    for report in (A.month_end_account_values,):
+    for report in (A.month_end_account_values, A.monthly_account_returns):
         plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [account_id" in plan and f", {-(-trades // 100)}" in plan
