@@ -245,3 +245,15 @@ def test_states_by_batch_are_picked_without_a_join(spark, tmp_path):
     want = [[1.0, 1.0, 2.0, 3.0], [1.0, 1.0, 2.5, 3.0], [1.0, 1.0, 2.5, 3.0, 4.0], [1.5, 2.9, 3.0, 4.0]]
     assert [sorted(r.price for r in known(batch).collect()) for batch in range(4)] == want
     assert "Join" not in known(3)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_surrogate_keys_are_computed_after_rows_are_dealt_out(spark, small_dir):
+    from starloom.operators.dimensions import fact_trades, month_key
+    from starloom.operators.staging import stage_trades
+    from starloom.plans import marts
+    from starloom.plans.common import table
+
+    fact = fact_trades(stage_trades(table(spark, small_dir, "trades")), marts.build_dim_account(spark, small_dir),
+                       marts.build_dim_security(spark, small_dir), spread=month_key("trade_date"))
+    above, below = fact._jdf.queryExecution().optimizedPlan().toString().split("RebalancePartitions")
+    assert above.count("md5") == 2 and "md5" not in below
