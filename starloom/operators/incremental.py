@@ -6,9 +6,10 @@ the target rows that share their ``trade_bk`` and inserts them.  Rows at or
 before the mark are skipped, so late arrivals and corrections that keep their
 time wait for a full refresh.
 
-The table is stored one folder per trade month.  An index of each month's keys
-tells which months can hold the trades that a batch replaces, so only those are
-searched.  A batch rewrites only the months that receive kept rows or lose a
+The table is stored one folder per trade month.  For a small batch, an index of
+each month's keys tells which months can hold the trades that it replaces, so
+only those are searched.  The keys of a larger one go to all tasks, so that
+searching the fact does not shuffle it.  A batch rewrites only the months that receive kept rows or lose a
 good part of their own, and commits a manifest that points at the other months
 of the previous version.  A month that loses only a few rows keeps its files;
 the keys of these rows are stored beside them and readers leave the rows out.
@@ -28,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.operators.dimensions import FACT_COLUMNS, FACT_SCHEMA, fact_trades, month_key
-from starloom.operators.key_index import parts_with_keys, read_key_index, slices_for, write_key_index
+from starloom.operators.key_index import TELLING, parts_with_keys, read_key_index, slices_for, write_key_index
 from starloom.operators.merge import DuplicateKeyError, merge_upsert
 from starloom.operators.staging import newer_than_mark
 from starloom.sources import storage
@@ -38,10 +39,14 @@ PARTITION = "trade_month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: A month is rewritten once it has lost one row in so many.
 REWRITE = 20
-#: Up to so many keys of replaced rows are sent to all tasks, so that readers need not shuffle the fact.
+#: Up to so many keys of new or replaced rows are sent to all tasks, so that the fact need not be shuffled to meet them.
 BROADCAST = 2_000_000
 
 
+def _sent(keys: DataFrame, n: int) -> DataFrame:
+    return F.broadcast(keys) if n <= BROADCAST else keys
+
+
 @dataclass
 class BatchAudit:
     batch_id: int
@@ -83,18 +88,18 @@ class FactTable(PublishedTable):
     def __init__(self, spark, root: str):
         super().__init__(spark, root, FACT_SCHEMA)
 
-    def read(self, version: Version | None = None, parts: list[str] | None = None) -> DataFrame | None:
-        """The fact as of ``version``, or else the current one; ``parts`` names some of its months."""
+    def read(self, version: Version | None = None, parts: list[str] | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The fact as of ``version``, or else the current one; ``parts`` names some of its months, ``keys`` (trade_bk) its trades."""
         version = version or self.current()
         if version is None:
             return None
         parts = version.parts if parts is None else parts
         rows, removed = self._read_parts(parts), version.meta.get("removed")
+        if keys is not None:
+            rows = rows.join(keys, "trade_bk", "left_semi")
         if not removed or not {_month_of(p) for p in parts} & set(removed["rows"]):
             return rows
-        gone = self.removed(version)
-        if sum(removed["rows"].values()) <= BROADCAST:
-            gone = F.broadcast(gone)
+        gone = _sent(self.removed(version), sum(removed["rows"].values()))
         return rows.join(gone, (rows["trade_bk"] == gone["trade_bk"]) & _month().eqNullSafe(gone[PARTITION]), "left_anti")
 
     def removed(self, version: Version) -> DataFrame:
@@ -197,43 +202,51 @@ class IncrementalFactLoad:
             raise DuplicateKeyError(f"batch {batch_id} repeats a trade_id among its kept rows")
 
         # Target rows that kept rows replace, counted in the months that can have any.
-        searched = self.months_with(kept, base) if kept_n else []
-        hits = (_with_month(self.table.read(base, searched).select("trade_bk", "date_sk"))
-                .join(kept.select(F.col("trade_id").alias("trade_bk")), "trade_bk", "left_semi")) if searched else None
-        lost = {r[PARTITION]: int(r["count"]) for r in hits.groupBy(PARTITION).count().collect()} if searched else {}
-        replaced_n = sum(lost.values())
-        months = {None if m == -1 else m for m in stats["months"]}
-        # Months that lose few rows, and get none, keep their files.
-        sizes = {_month_of(p): n for p, n in base.meta.get("sizes", {}).items()}
-        removed = dict((base.meta.get("removed") or {"rows": {}})["rows"])
-        for month, n in lost.items():
-            removed[name] = removed.get(name := _part_name(month), 0) + n
-            if removed[name] * REWRITE >= sizes.get(name, 0):
-                months.add(month)
-
-        mark_after = max([m for m in (reached, stats["latest"]) if m is not None], default=None)
-        audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
-        meta = {**(meta or {}), "kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
-                "mark": _ts_text(mark_after), **{"index": {}, "sizes": {}}, **{k: base.meta[k] for k in ("index", "sizes", "removed") if k in base.meta},
-                "audit": {**asdict(audit), "mark_before": _ts_text(mark), "mark_after": _ts_text(mark_after)}}
-        if not months:
-            self.table.recommit(base, meta)
+        searched, hits = base.parts if kept_n else [], None
+        if 0 < kept_n <= TELLING:
+            searched = self.months_with(kept, base)
+        if searched:
+            keys = _sent(kept.select(F.col("trade_id").alias("trade_bk")), kept_n)
+            # Counted here and stored below.
+            hits = _with_month(self.table.read(base, searched, keys)).select(PARTITION, "trade_bk").cache()
+        try:
+            lost = {r[PARTITION]: int(r["count"]) for r in hits.groupBy(PARTITION).count().collect()} if searched else {}
+            replaced_n = sum(lost.values())
+            months = {None if m == -1 else m for m in stats["months"]}
+            # Months that lose few rows, and get none, keep their files.
+            sizes = {_month_of(p): n for p, n in base.meta.get("sizes", {}).items()}
+            removed = dict((base.meta.get("removed") or {"rows": {}})["rows"])
+            for month, n in lost.items():
+                removed[name] = removed.get(name := _part_name(month), 0) + n
+                if removed[name] * REWRITE >= sizes.get(name, 0):
+                    months.add(month)
+
+            mark_after = max([m for m in (reached, stats["latest"]) if m is not None], default=None)
+            audit = BatchAudit(batch_id, mark, mark_after, received, kept_n, replaced_n, received - kept_n)
+            meta = {**(meta or {}), "kind": "batch", "rows": int(base.meta.get("rows", 0)) - replaced_n + kept_n,
+                    "mark": _ts_text(mark_after), **{"index": {}, "sizes": {}}, **{k: base.meta[k] for k in ("index", "sizes", "removed") if k in base.meta},
+                    "audit": {**asdict(audit), "mark_before": _ts_text(mark), "mark_after": _ts_text(mark_after)}}
+            if not months:
+                self.table.recommit(base, meta)
+                return audit
+
+            names = {_part_name(m) for m in months}
+            old_parts = [p for p in base.parts if _month_of(p) in names]
+            content = self._facts(kept)
+            if old_parts:
+                content = merge_upsert(self.table.read(base, old_parts), content, ["trade_bk"], check=False)
+            removed = {name: n for name, n in removed.items() if name not in names}
+
+            def figures(parts: list[str]) -> dict:
+                new = {k: {p: x for p, x in meta[k].items() if p not in old_parts} | found
+                       for k, found in self._index(parts, written.get["n"]).items()}
+                return new | {"removed": self._store_removed(base, hits, removed, f"{parts[0].rsplit('/', 1)[0]}/_removed")}
+
+            self.table.publish_partitions(_with_month(content).observe(written, count), PARTITION, names, base, meta, finalize=figures)
             return audit
-
-        names = {_part_name(m) for m in months}
-        old_parts = [p for p in base.parts if _month_of(p) in names]
-        content = self._facts(kept)
-        if old_parts:
-            content = merge_upsert(self.table.read(base, old_parts), content, ["trade_bk"], check=False)
-        removed = {name: n for name, n in removed.items() if name not in names}
-
-        def figures(parts: list[str]) -> dict:
-            new = {k: {p: x for p, x in meta[k].items() if p not in old_parts} | found
-                   for k, found in self._index(parts, written.get["n"]).items()}
-            return new | {"removed": self._store_removed(base, hits, removed, f"{parts[0].rsplit('/', 1)[0]}/_removed")}
-
-        self.table.publish_partitions(_with_month(content).observe(written, count), PARTITION, names, base, meta, finalize=figures)
-        return audit
+        finally:
+            if hits is not None:
+                hits.unpersist()
 
     def _store_removed(self, base: Version, hits: DataFrame | None, rows: dict[str, int], path: str) -> dict | None:
         """Store the keys of all replaced rows in months that keep their files; ``rows`` counts them by month."""

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 #: Bits of a slice, the unit in which filters grow, and of a word.
 SLICE, WORD = 32_768, 64
 BITS_PER_KEY, HASHES = 16, 2
+#: Of more keys than this, some pass nearly every part's filter by chance, so the index tells nothing.
+TELLING = 200
 
 
 def slices_for(keys: int) -> int:

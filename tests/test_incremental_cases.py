@@ -176,6 +176,20 @@ def test_batch_searches_only_months_that_can_hold_its_keys(spark, monkeypatch):
     assert [p.rsplit("=", 1)[-1] for p in months_with(ids, loader.current())] == ["202607"]
 
 
+def test_a_large_batch_goes_to_the_fact_without_the_index(spark, monkeypatch):
+    trades = [(i, 10.0, dt.datetime(2026, 1 + i % 5, 5)) for i in range(500)] + [(999, 1.0, MARK)]
+    day = lambda n: MARK + dt.timedelta(days=n)
+    feed = [(i if i < 4 else 1000 + i, 2.0, day(1), 1) for i in range(key_index.TELLING + 1)] + [(0, 3.0, day(2), 2), (4, 3.0, day(2), 2)]
+    d = _source(spark, trades, feed)
+    loader = I.fact_loader(spark, d, storage.new_run_folder(spark, "large"))
+    asked, months_with = [], loader.months_with
+    monkeypatch.setattr(loader, "months_with", lambda *a: asked.append(a) or months_with(*a))
+    assert [a.rows_replaced for a in I.run_incremental_load(spark, d, loader)] == [4, 2]
+    assert len(asked) == 1  # for the second batch
+    newest = {t[0]: t[:3] for t in trades + feed}
+    assert _rows(loader.read()) == sorted(newest.values())
+
+
 def test_index_never_misses_a_key(spark, tmp_path):
     rows = spark.range(0, 60_000, 3).selectExpr("concat('p', id % 7) part", "id * 7919 key").unionByName(
         spark.createDataFrame([("p0", None), ("small", 5), (None, 1)], "part string, key bigint").where("part is not null"))
