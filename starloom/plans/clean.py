@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.dimensions import dim_date
-from starloom.operators.quality import WAREHOUSE_RULES, tag_broken
+from starloom.operators.quality import WAREHOUSE_RULES, Rule, tag_broken
 from starloom.plans import marts
 from starloom.plans.pipeline import MARTS
 from starloom.sources import storage
@@ -20,9 +20,22 @@ EMPTY_INTERVAL = "empty_interval"
 
 
 def _checked(name: str, mart: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
-    """Distinct rows of a mart with ``copies``, how often each occurs, and the ``rule`` that it breaks."""
+    """Distinct rows of a mart with ``copies``, how often each occurs, and the ``rule`` that it breaks.
+
+    Only rows without a key of their own can be copies or share a value that
+    must be unique, so the others are neither grouped nor compared.
+    """
     rules = [r for r in WAREHOUSE_RULES if r.table == name]
-    rows = mart.groupBy(*mart.columns).agg(F.count("*").alias("copies"))
+    key, = (r.column for r in rules if r.check == "unique")
+    repeated = mart.groupBy(key).count().where("count > 1").select(key)
+    single = mart.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(*mart.columns, F.lit(1).cast("long").alias("copies"))
+    others = mart.join(repeated, key, "left_semi").select(*mart.columns).unionByName(mart.where(F.col(key).isNull()))
+    others = others.groupBy(*mart.columns).agg(F.count("*").alias("copies"))
+    return (_tagged(name, single, [r for r in rules if r.check != "unique"], published)
+            .unionByName(_tagged(name, others, rules, published)))
+
+
+def _tagged(name: str, rows: DataFrame, rules: list[Rule], published: dict[str, DataFrame]) -> DataFrame:
     if name != "dim_customer":
         return tag_broken(rows, rules, published)
     # A version replaced on its first day was never in force; it doesn't count against the uniqueness of others.

@@ -27,3 +27,16 @@ def test_published_marts_pass_and_survive_a_failed_run(spark, small_dir, monkeyp
     with pytest.raises(Exception):
         clean.publish_clean(spark, {**published, "fact_trades": published["fact_trades"].drop("trade_bk")}, folders[0])
     assert clean.read_clean(spark, folders[0])[0]["dim_account"].count() == counts["dim_account"]["published"]
+
+
+def test_only_rows_without_a_key_of_their_own_are_compared(spark):
+    rows = [("a", 1), ("b", 2), ("b", 2), ("c", 3), ("c", 4), (None, 5), (None, 5), ("d", None)]
+    mart = spark.createDataFrame([(k, b, "T", "n", "Equity", "s", "GBP") for k, b in rows],
+                                 "security_sk string, security_bk long, ticker string, security_name string, "
+                                 "asset_class string, sector string, currency string")
+    checked = clean._checked("dim_security", mart, {})
+    shared, empty = "security_sk_unique", "security_sk_not_null"
+    assert {(r.security_sk, r.security_bk, r.copies, r.rule) for r in checked.collect()} == {
+        ("a", 1, 1, None), ("b", 2, 2, None), ("c", 3, 1, shared), ("c", 4, 1, shared), (None, 5, 2, empty),
+        ("d", None, 1, "security_bk_not_null")}
+    assert "Join LeftAnti" in checked._jdf.queryExecution().optimizedPlan().toString()
