@@ -51,16 +51,23 @@ def _units() -> Column:
 TASK_TRADES = 200_000
 
 
-def _by_account(positions: DataFrame, trades: int) -> DataFrame:
-    """Deal positions out by account, to a number of tasks that follows that of the ``trades``."""
+def _by_account(positions: DataFrame, trades: int, *more: str) -> DataFrame:
+    """Deal positions out by account (and ``more``), to a number of tasks that follows that of the ``trades``."""
     tasks = max(positions.sparkSession.sparkContext.defaultParallelism, -(-trades // TASK_TRADES))
-    return positions.repartition(tasks, "account_id")
+    return positions.repartition(tasks, "account_id", *more)
 
 
 def _last_prices(trades: DataFrame, period: str) -> DataFrame:
-    """The latest price of each security in every period that has one."""
-    return (trades.where("price is not null").groupBy("security_id", period)
-            .agg(F.max(F.struct("ts", "trade_id", "price")).alias("latest"))
+    """The latest price of each security in every period that has one.
+
+    The latest times, one per security and period, are found first and go to
+    all tasks, so that only trades at these times are compared by ID and price.
+    """
+    priced = trades.where("price is not null and security_id is not null")
+    latest = priced.groupBy(F.col("security_id").alias("__security"), F.col(period).alias("__period")).agg(F.max("ts").alias("__ts"))
+    same = (F.col("security_id") == F.col("__security")) & (F.col(period) == F.col("__period")) & (F.col("ts") == F.col("__ts"))
+    return (priced.join(F.broadcast(latest), same, "left_semi").groupBy("security_id", period)
+            .agg(F.max(F.struct("trade_id", "price")).alias("latest"))
             .select("security_id", period, "latest.price"))
 
 
@@ -70,7 +77,8 @@ def month_end_account_values(spark: SparkSession, source_dir: str, first_year: i
 
     Trades are first summed per account, security and month, so that an
     account then has at most one row per security and month however much it
-    trades.  Those rows are dealt out by account once; carrying positions
+    trades.  They are dealt out for that first, as a task that sums what it
+    reads would hold a row for nearly every trade in its part of the file.  The sums are dealt out by account once; carrying positions
     forward and adding them up needs no other shuffle, as the prices, one per
     security and month, go to all tasks.
     """
@@ -81,9 +89,11 @@ def month_end_account_values(spark: SparkSession, source_dir: str, first_year: i
 
     prices = _last_prices(trades, "month")
     held = Window.partitionBy("account_id", "security_id").orderBy("month")
-    changes = (trades.where("account_id is not null").groupBy("account_id", "security_id", "month")
-               .agg(F.sum(_units().cast("long")).alias("change")).where("change <> 0").join(listed, "security_id"))
-    positions = (_by_account(changes, table(spark, source_dir, "trades").count())
+    n = table(spark, source_dir, "trades").count()
+    moves = trades.where("account_id is not null").select("account_id", "security_id", "month", _units().cast("long").alias("units"))
+    changes = (_by_account(moves, n, "security_id", "month").groupBy("account_id", "security_id", "month")
+               .agg(F.sum("units").alias("change")).where("change <> 0").join(listed, "security_id"))
+    positions = (_by_account(changes, n)
                  .withColumn("units", F.sum("change").over(held)).drop("change"))
     worth = F.col("units") * F.col("price")
     return (_until_next(positions, ["account_id", "security_id"], months).where("units <> 0")

@@ -123,3 +123,17 @@ def test_month_end_values_are_dealt_out_by_the_number_of_trades(spark, small_dir
     for report in (A.month_end_account_values, A.monthly_account_returns):
         plan = report(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [account_id" in plan and f", {-(-trades // 100)}" in plan
+
+
+def test_last_price_of_trades_at_one_time_is_that_of_the_greatest_id(spark):
+    t = dt.datetime(2026, 1, 5, 12)
+    rows = [(1, 1, 1, t, 1.0), (2, 1, 1, t, 2.0), (2, 1, 1, t, 3.0), (9, 1, 1, t - dt.timedelta(1), 4.0), (10, 1, 1, t, None), (3, 1, 2, t, 5.0)]
+    prices = A._last_prices(spark.createDataFrame(rows, "trade_id long, security_id long, month int, ts timestamp_ntz, price double"), "month")
+    assert sorted(map(tuple, prices.collect())) == [(1, 1, 3.0), (1, 2, 5.0)]
+    # Only the trades at the latest times are sorted.
+    assert "Join LeftSemi" in prices._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_trades_are_dealt_out_before_they_are_summed(spark, small_dir):
+    plan = A.month_end_account_values(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [account_id" in plan.split("sum(units", 1)[1]
