@@ -8,9 +8,10 @@ time wait for a full refresh.
 
 The table is stored one folder per trade month.  For a small batch, an index of
 each month's keys tells which months can hold the trades that it replaces, so
-only those are searched.  The keys of a larger one go to all tasks, so that
-searching the fact does not shuffle it.  A batch rewrites only the months that receive kept rows or lose a
-good part of their own, and commits a manifest that points at the other months
+only those are searched.  For larger batches that come one after another, the
+stored fact is searched once for the trades of all of them; each batch then
+searches only the months that were written since.  A batch rewrites only the months
+that receive kept rows or lose a good part of their own, and commits a manifest that points at the other months
 of the previous version.  A month that loses only a few rows keeps its files;
 the keys of these rows are stored beside them and readers leave the rows out.
 So the cost of a batch follows its size, not the size of the fact.  The mark, the row count and the batch's audit are committed in the
@@ -22,6 +23,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 
@@ -70,6 +73,11 @@ def _part_name(month) -> str:
     return f"{PARTITION}={NULL_PARTITION if month is None else month}"
 
 
+def _part_column(month: Column) -> Column:
+    """The folder names (:func:`_part_name`) of a column of months."""
+    return F.concat(F.lit(f"{PARTITION}="), F.coalesce(month.cast("string"), F.lit(NULL_PARTITION)))
+
+
 def _month_of(part: str) -> str:
     return part.rsplit("/", 1)[-1]
 
@@ -94,9 +102,14 @@ class FactTable(PublishedTable):
         if version is None:
             return None
         parts = version.parts if parts is None else parts
-        rows, removed = self._read_parts(parts), version.meta.get("removed")
+        rows = self._read_parts(parts)
         if keys is not None:
             rows = rows.join(keys, "trade_bk", "left_semi")
+        return self.remaining(rows, version, parts)
+
+    def remaining(self, rows: DataFrame, version: Version, parts: list[str]) -> DataFrame:
+        """``rows`` (trade_bk, date_sk and any others) from the files of ``parts``, less those replaced by the time of ``version``."""
+        removed = version.meta.get("removed")
         if not removed or not {_month_of(p) for p in parts} & set(removed["rows"]):
             return rows
         gone = _sent(self.removed(version), sum(removed["rows"].values()))
@@ -120,6 +133,8 @@ class IncrementalFactLoad:
         self.dim_account = dim_account
         self.dim_security = dim_security
         self.table = FactTable(spark, root)
+        self._coming: tuple[DataFrame, int] | None = None
+        self._found: tuple[set[str], DataFrame] | None = None
 
     def _facts(self, staged: DataFrame) -> DataFrame:
         return fact_trades(staged, self.dim_account, self.dim_security).select(*FACT_COLUMNS)
@@ -172,6 +187,39 @@ class IncrementalFactLoad:
         index = read_key_index(self.spark, [f"{f}/_keys" for f in folders])
         return unknown + parts_with_keys(ids.select(F.col("trade_id").alias("key")), index, bounds)
 
+    @contextmanager
+    def expecting(self, ids: DataFrame) -> Iterator[None]:
+        """Search the stored fact once for ``ids`` (trade_id), the trades of all batches applied inside the ``with`` block.
+
+        The search waits for the first batch that is too large for the index.
+        Each batch searches for itself if its own keys can be sent to all tasks
+        and those of all batches cannot: that spares shuffling the fact.
+        """
+        self._coming = ids.select(F.col("trade_id").alias("trade_bk")), ids.count()
+        try:
+            yield
+        finally:
+            if self._found is not None:
+                self._found[1].unpersist()
+            self._coming = self._found = None
+
+    def _held(self, base: Version, parts: list[str], kept: DataFrame, n: int) -> DataFrame:
+        """Month and key of the rows in ``parts`` of ``base`` that the ``n`` rows of a batch replace."""
+        ids, expected = self._coming or (None, 0)
+        if ids is not None and self._found is None and n > TELLING and (expected <= BROADCAST or n > BROADCAST):
+            rows = self.table._read_parts(base.parts).select("trade_bk", "date_sk")
+            self._found = set(base.parts), rows.join(_sent(ids, expected), "trade_bk", "left_semi").cache()
+        keys = _sent(kept.select(F.col("trade_id").alias("trade_bk")), n)
+        searched, found = self._found or (set(), None)
+        known, written = [p for p in parts if p in searched], [p for p in parts if p not in searched]
+        held = []
+        if known:
+            rows = found.where(_part_column(_month()).isin(*map(_month_of, known))).join(keys, "trade_bk", "left_semi")
+            held.append(self.table.remaining(rows, base, known))
+        if written:
+            held.append(self.table.read(base, written, keys))
+        return reduce(DataFrame.unionByName, [_with_month(rows).select(PARTITION, "trade_bk") for rows in held])
+
     def apply_batch(self, staged_batch: DataFrame, batch_id: int, mark: str | None = None,
                     meta: dict | None = None) -> BatchAudit:
         """Apply one batch of staged feed rows and return its audit.
@@ -206,9 +254,8 @@ class IncrementalFactLoad:
         if 0 < kept_n <= TELLING:
             searched = self.months_with(kept, base)
         if searched:
-            keys = _sent(kept.select(F.col("trade_id").alias("trade_bk")), kept_n)
             # Counted here and stored below.
-            hits = _with_month(self.table.read(base, searched, keys)).select(PARTITION, "trade_bk").cache()
+            hits = self._held(base, searched, kept, kept_n).cache()
         try:
             lost = {r[PARTITION]: int(r["count"]) for r in hits.groupBy(PARTITION).count().collect()} if searched else {}
             replaced_n = sum(lost.values())
@@ -255,8 +302,7 @@ class IncrementalFactLoad:
         found = [] if hits is None else [hits.select(PARTITION, "trade_bk").distinct()]
         if base.meta.get("removed"):
             found.append(self.table.removed(base))
-        name = F.concat(F.lit(f"{PARTITION}="), F.coalesce(F.col(PARTITION).cast("string"), F.lit(NULL_PARTITION)))
-        reduce(DataFrame.unionByName, found).where(name.isin(*rows)).write.parquet(path)
+        reduce(DataFrame.unionByName, found).where(_part_column(F.col(PARTITION)).isin(*rows)).write.parquet(path)
         return {"path": path, "rows": rows}
 
     def audits(self) -> list[dict]:

@@ -42,10 +42,11 @@ def run_incremental_load(spark: SparkSession, source_dir: str, loader: Increment
     batch_ids = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect()
                        if r["batch_id"] is not None)
     audits = []
-    for b in batch_ids:
-        audits.append(loader.apply_batch(feed.where(F.col("batch_id") == b), b))
-        if stop_after is not None and b >= stop_after:
-            break
+    with loader.expecting(feed.select("trade_id")):
+        for b in batch_ids:
+            audits.append(loader.apply_batch(feed.where(F.col("batch_id") == b), b))
+            if stop_after is not None and b >= stop_after:
+                break
     return audits
 
 

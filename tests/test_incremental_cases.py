@@ -190,6 +190,24 @@ def test_a_large_batch_goes_to_the_fact_without_the_index(spark, monkeypatch):
     assert _rows(loader.read()) == sorted(newest.values())
 
 
+def test_large_batches_search_the_stored_months_once(spark, monkeypatch):
+    trades = [(i, 10.0, dt.datetime(2026, 1 + i % 5, 5)) for i in range(500)] + [(7, 11.0, dt.datetime(2026, 3, 9)), (998, 1.0, None), (999, 1.0, MARK)]
+    day = lambda n: MARK + dt.timedelta(days=n)
+    many = key_index.TELLING + 1
+    # Trade 7 occurs twice and moves with every batch, 998 has no time at first, and 2000 comes with the first batch.
+    feed = [(1000 * b + i, 2.0, day(40 * b), b) for b in (1, 2, 3) for i in range(many)] + [
+        (t, float(b), day(40 * b + 1), b) for t, b in [(7, 1), (7, 2), (7, 3), (8, 2), (998, 2), (1000, 3), (2001, 3)]]
+    d = _source(spark, trades, feed)
+    loader = I.fact_loader(spark, d, storage.new_run_folder(spark, "once"))
+    searched, read = [], loader.table.read
+    monkeypatch.setattr(loader.table, "read", lambda version=None, parts=None, keys=None: (
+        searched.extend(parts if keys is not None else []), read(version, parts, keys))[1])
+    assert [a.rows_replaced for a in I.run_incremental_load(spark, d, loader)] == [2, 3, 3]
+    assert searched and not set(searched) & set(loader.table.versions()[0].parts)
+    newest = {t[0]: t[:3] for t in trades + feed}
+    assert sorted(_rows(loader.read())) == sorted(newest.values())
+
+
 def test_index_never_misses_a_key(spark, tmp_path):
     rows = spark.range(0, 60_000, 3).selectExpr("concat('p', id % 7) part", "id * 7919 key").unionByName(
         spark.createDataFrame([("p0", None), ("small", 5), (None, 1)], "part string, key bigint").where("part is not null"))
