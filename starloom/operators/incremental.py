@@ -42,7 +42,7 @@ PARTITION = "trade_month"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 #: A month is rewritten once it has lost one row in so many.
 REWRITE = 20
-#: Up to so many keys of new or replaced rows are sent to all tasks, so that the fact need not be shuffled to meet them.
+#: Up to so many keys of dimensions, new rows or replaced rows are sent to all tasks, so that trades need not be shuffled to meet them.
 BROADCAST = 2_000_000
 
 
@@ -152,7 +152,8 @@ class IncrementalFactLoad:
     def full_build(self, staged_trades: DataFrame, kind: str = "full") -> Version:
         """Build the fact in full from staged trades and publish it as a new version."""
         obs = Observation(f"fact_{kind}")
-        facts = fact_trades(staged_trades, self.dim_account, self.dim_security, spread=month_key("trade_date"))
+        accounts, securities = (_sent(dim, dim.count()) for dim in (self.dim_account, self.dim_security))
+        facts = fact_trades(staged_trades, accounts, securities, spread=month_key("trade_date"))
         observed = _with_month(facts.select(*FACT_COLUMNS)).observe(
             obs, F.count(F.lit(1)).alias("rows"), F.max("trade_timestamp").alias("mark"))
 

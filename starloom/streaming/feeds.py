@@ -135,19 +135,20 @@ def fact_stream(spark: SparkSession, feed_path: str, loader, checkpoint: str,
             staged.select("trade_id", "batch_id").write.mode("overwrite").parquet(f"{sent}/epoch={epoch_id}")
             ids = sorted(r["batch_id"] for r in staged.select("batch_id").distinct().collect()
                          if r["batch_id"] is not None)
-            for b in ids:
-                meta = loader.current().meta
-                marks = {int(k): v for k, v in meta.get("feed_marks", {}).items()}
-                if meta.get("feed_part", [-1, 0]) >= [epoch_id, b]:
-                    continue
-                rows = staged.where(F.col("batch_id") == b)
-                later = [k for k in marks if k > b]
-                if later:
-                    newer = spark.read.parquet(sent).where(F.col("batch_id") > b).select("trade_id").distinct()
-                    rows = rows.join(newer, "trade_id", "left_anti").select(*rows.columns)
-                mark = marks.get(b, marks[min(later)] if later else meta.get("mark"))
-                loader.apply_batch(rows, b, mark=mark, meta={
-                    "feed_marks": {**marks, b: mark}, "feed_part": [epoch_id, b]})
+            with loader.expecting(staged.select("trade_id")):
+                for b in ids:
+                    meta = loader.current().meta
+                    marks = {int(k): v for k, v in meta.get("feed_marks", {}).items()}
+                    if meta.get("feed_part", [-1, 0]) >= [epoch_id, b]:
+                        continue
+                    rows = staged.where(F.col("batch_id") == b)
+                    later = [k for k in marks if k > b]
+                    if later:
+                        newer = spark.read.parquet(sent).where(F.col("batch_id") > b).select("trade_id").distinct()
+                        rows = rows.join(newer, "trade_id", "left_anti").select(*rows.columns)
+                    mark = marks.get(b, marks[min(later)] if later else meta.get("mark"))
+                    loader.apply_batch(rows, b, mark=mark, meta={
+                        "feed_marks": {**marks, b: mark}, "feed_part": [epoch_id, b]})
         finally:
             staged.unpersist()
 

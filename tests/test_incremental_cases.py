@@ -208,6 +208,19 @@ def test_large_batches_search_the_stored_months_once(spark, monkeypatch):
     assert sorted(_rows(loader.read())) == sorted(newest.values())
 
 
+def test_first_build_does_not_shuffle_trades_to_look_up_their_keys(spark, small_dir, monkeypatch):
+    loader = I.fact_loader(spark, small_dir, storage.new_run_folder(spark, "sent"))
+    plans, publish_whole = [], loader.table.publish
+    monkeypatch.setattr(loader.table, "publish", lambda df, **k: plans.append(df._jdf.queryExecution().executedPlan().toString()) or publish_whole(df, **k))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        I.run_incremental_load(spark, small_dir, loader, stop_after=1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans[0].count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plans[0]
+
+
 def test_index_never_misses_a_key(spark, tmp_path):
     rows = spark.range(0, 60_000, 3).selectExpr("concat('p', id % 7) part", "id * 7919 key").unionByName(
         spark.createDataFrame([("p0", None), ("small", 5), (None, 1)], "part string, key bigint").where("part is not null"))
